@@ -71,7 +71,8 @@ def upsert(
     key = list(key)
     order = list(order or [])
     cols = list(columns) if columns is not None else [c for c in updates.columns if c not in key and c not in order]
-    latest = latest_per_key(updates.select(*key, *cols, *order), key, order, columns=[*cols, *order])
+    carried = list(dict.fromkeys([*cols, *order]))
+    latest = latest_per_key(updates.select(*key, *carried), key, order, columns=carried)
     marked = latest.select(*key, *[F.col(c).alias(f"_new_{c}") for c in cols]).withColumn("_matched", F.lit(True))
     merged = target.join(marked, on=key, how="full_outer")
     matched = F.coalesce(F.col("_matched"), F.lit(False))
@@ -97,7 +98,7 @@ def copy_rows(
 ) -> DataFrame:
     """Upsert a filtered projection of ``source`` into ``target``."""
     rows = source.where(where) if where is not None else source
-    return upsert(target, rows.select(*columns), key, [c for c in columns if c not in key and c not in (order or [])], order)
+    return upsert(target, rows.select(*columns), key, [c for c in columns if c not in key], order)
 
 
 def upsert_nested(
