@@ -122,3 +122,50 @@ def video_activity_grouped_join(spark: SparkSession, folder: str) -> DataFrame:
         out_a="rating_users",
         out_b="playlist_users",
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+RATING_ORPHANS_SQL = """
+SELECT r.video_id, r.user_id, r.rating, r.rated_at FROM ratings_by_video r
+WHERE NOT EXISTS (SELECT 1 FROM videos v WHERE v.video_id = r.video_id)"""
+
+PLAYLIST_ORPHANS_SQL = """
+SELECT p.user_id, p.playlist_name, p.movie_id, p.release_year, p.title FROM playlists_by_user p
+WHERE NOT EXISTS (SELECT 1 FROM movies m WHERE m.movie_id = p.movie_id)"""
+
+PLAYLIST_GENRE_BACKFILL_SQL = """
+SELECT p.user_id, p.playlist_name, p.movie_id, p.release_year, p.title,
+  CASE WHEN m.movie_id IS NOT NULL THEN m.genres ELSE p.genres END AS genres,
+  CASE WHEN m.movie_id IS NOT NULL THEN m.rating ELSE p.rating END AS rating
+FROM playlists_by_user p LEFT JOIN movies m ON p.movie_id = m.movie_id"""
+
+RATINGS_PER_VIDEO_MEAN_SQL = """
+SELECT r.video_id, v.title, count(r.rating) AS n_ratings, avg(CAST(r.rating AS DOUBLE)) AS mean_rating
+FROM ratings_by_video r JOIN videos v ON r.video_id = v.video_id GROUP BY r.video_id, v.title"""
+
+RATINGS_TABLE_SUMMARY_SQL = """
+SELECT count(*) AS n_rows, CAST(coalesce(sum(rating), 0) AS BIGINT) AS rating_sum FROM ratings_by_video"""
+
+RATINGS_FIRST_ROW_SQL = """
+SELECT video_id, user_id, rating, rated_at FROM ratings_by_video
+ORDER BY video_id, user_id, rated_at, rating NULLS FIRST LIMIT 1"""
+
+_ACTIVITY = """
+  SELECT video_id, user_id, 'rating' AS source FROM ratings_by_video
+  UNION ALL
+  SELECT movie_id AS video_id, user_id, 'playlist' AS source FROM playlists_by_user"""
+
+VIDEO_ACTIVITY_UNION_ALL_SQL = _ACTIVITY
+
+VIDEO_ACTIVITY_SHARED_KEYS_SQL = f"""
+WITH activity AS ({_ACTIVITY})
+SELECT * FROM activity
+WHERE video_id IN (SELECT video_id FROM ratings_by_video)
+  AND video_id IN (SELECT movie_id FROM playlists_by_user)"""
+
+VIDEO_ACTIVITY_GROUPED_JOIN_SQL = """
+WITH r AS (SELECT video_id, list_sort(list(user_id)) AS rating_users FROM ratings_by_video GROUP BY video_id),
+     p AS (SELECT movie_id AS video_id, list_sort(list(user_id)) AS playlist_users
+           FROM playlists_by_user GROUP BY movie_id)
+SELECT r.video_id, r.rating_users, p.playlist_users FROM r JOIN p ON r.video_id = p.video_id"""

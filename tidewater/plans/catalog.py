@@ -286,3 +286,128 @@ def favorite_nested_upsert(spark: SparkSession, folder: str) -> DataFrame:
 def videos_clustered_by_release_date(spark: SparkSession, folder: str, partitions: int | None = None) -> DataFrame:
     """The catalogue hash-placed by release_date and cached for repeated grouping and joining."""
     return cluster_by_key(videos(spark, folder), ["release_date"], partitions, cache=True).select(*VIDEO_COLUMNS)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Independent statements of what the jobs above return, for DuckDB over the same tables.
+
+_ACTOR = "'Marlow Quennick'"
+_LABEL = "title || ' (' || added_date || ') [' || coalesce(description, 'No description') || ']'"
+
+VIDEOS_OF_YEAR_SQL = """
+SELECT video_id, title, release_year, release_date, type, genres, avg_rating, mpaa_rating
+FROM videos WHERE release_year = 2014"""
+
+VIDEOS_WITH_GENRE_SQL = """
+SELECT video_id, title, release_year, genres FROM videos WHERE list_contains(genres, 'Comedy')"""
+
+MOVIE_TITLES_LOOKUP_SQL = """
+SELECT video_id, coalesce(title, '0.0') AS title FROM videos WHERE type = 'Movie'"""
+
+RATED_ACTOR_TITLES_SQL = """
+SELECT actor, added_date, title, release_year, rating FROM videos_by_actor WHERE rating IS NOT NULL"""
+
+ACTOR_TITLE_SEARCH_LABELS_SQL = f"""
+SELECT title, added_date, {_LABEL} AS label
+FROM videos_by_actor WHERE actor = {_ACTOR} AND contains(lower(title), 'river')"""
+
+FORMAT_VIDEO_LABELS_SQL = f"""
+SELECT actor, added_date, title, {_LABEL} AS label FROM videos_by_actor"""
+
+ACTOR_ROWS_TYPED_SQL = f"""
+SELECT added_date AS addedDate, title, description FROM videos_by_actor WHERE actor = {_ACTOR}"""
+
+COMEDY_SHARE_BY_YEAR_SQL = """
+SELECT release_year, count(*) AS total,
+  count(*) FILTER (WHERE coalesce(list_contains(genres, 'Comedy'), false)) AS comedies,
+  CAST(100 AS DOUBLE) * count(*) FILTER (WHERE coalesce(list_contains(genres, 'Comedy'), false)) / count(*) AS pct
+FROM videos WHERE release_year IN (2014, 2013) GROUP BY release_year"""
+
+CATALOG_MEAN_RATING_TEXT_SQL = r"""
+WITH trimmed AS (
+  SELECT regexp_replace(avg_rating, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS t
+  FROM videos WHERE avg_rating IS NOT NULL
+), checked AS (
+  SELECT t, regexp_full_match(t, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') AS ok FROM trimmed
+), totals AS (
+  SELECT count(*) FILTER (WHERE ok) AS n_valid, count(*) FILTER (WHERE NOT ok) AS n_bad,
+         coalesce(sum(CASE WHEN ok THEN CAST(t AS DOUBLE) END), 0) AS sum_rating
+  FROM checked
+)
+SELECT n_valid, n_bad, sum_rating,
+  CASE WHEN n_valid > 0 THEN sum_rating / n_valid END AS mean_rating,
+  CASE WHEN n_valid > 0 THEN printf('%.1f', round(sum_rating / n_valid, 1)) END AS mean_label
+FROM totals"""
+
+VIDEOS_PER_RELEASE_DATE_SQL = """
+SELECT release_date, count(*) AS n FROM videos GROUP BY release_date"""
+
+VIDEOS_GROUPED_BY_RELEASE_DATE_SQL = """
+SELECT release_date, count(*) AS n, list_sort(list(video_id)) AS video_ids FROM videos GROUP BY release_date"""
+
+DUPLICATE_TITLES_SQL = """
+SELECT title, count(*) AS n, list_sort(list(video_id)) AS video_ids
+FROM videos WHERE title IS NOT NULL GROUP BY title HAVING count(*) >= 2"""
+
+DISTINCT_GENRES_SQL = """
+SELECT DISTINCT g AS genre FROM (SELECT unnest(genres) AS g FROM videos) WHERE g IS NOT NULL"""
+
+DISTINCT_GENRE_PAIRS_SQL = """
+WITH g AS (SELECT DISTINCT g AS genre FROM (SELECT unnest(genres) AS g FROM videos) WHERE g IS NOT NULL)
+SELECT a.genre AS genre_a, b.genre AS genre_b FROM g a JOIN g b ON a.genre <> b.genre"""
+
+ACTOR_TITLES_PER_ADDED_DATE_SQL = f"""
+SELECT added_date, count(*) AS n FROM videos_by_actor WHERE actor = {_ACTOR} GROUP BY added_date"""
+
+
+def _mean_rating_sql(keys: str, where: str) -> str:
+    return f"""
+SELECT {keys}, count(*) AS n, avg(CAST(rating AS DOUBLE)) AS mean_rating,
+  printf('%.1f', round(avg(CAST(rating AS DOUBLE)), 1)) AS mean_label
+FROM videos_by_actor WHERE rating IS NOT NULL {where} GROUP BY {keys}"""
+
+
+def _best_title_sql(keys: list[str], where: str) -> str:
+    cols = ", ".join(keys)
+    on = " AND ".join(f"c.{k} IS NOT DISTINCT FROM g.{k}" for k in keys)
+    return f"""
+WITH rated AS (
+  SELECT {cols}, title, rating FROM videos_by_actor WHERE rating IS NOT NULL {where}
+), candidates AS (
+  SELECT *, row_number() OVER (PARTITION BY {cols} ORDER BY rating DESC, title ASC) AS rn
+  FROM rated WHERE rating > 0 AND NOT isnan(rating)
+), groups AS (SELECT DISTINCT {cols} FROM rated)
+SELECT {", ".join(f"g.{k}" for k in keys)}, coalesce(c.title, '') AS best_title,
+       coalesce(c.rating, CAST(0 AS FLOAT)) AS best_rating
+FROM groups g LEFT JOIN candidates c ON {on} AND c.rn = 1"""
+
+
+ACTOR_YEARLY_MEAN_RATING_SQL = _mean_rating_sql("release_year", f"AND actor = {_ACTOR}")
+ALL_ACTORS_YEARLY_MEAN_RATING_SQL = _mean_rating_sql("actor, release_year", "")
+ACTOR_YEARLY_BEST_TITLE_SQL = _best_title_sql(["release_year"], f"AND actor = {_ACTOR}")
+ALL_ACTORS_YEARLY_BEST_TITLE_SQL = _best_title_sql(["actor", "release_year"], "")
+
+ACTOR_LATEST_FIVE_SQL = f"""
+SELECT rank, title, added_date FROM (
+  SELECT title, added_date, CAST(row_number() OVER (ORDER BY added_date DESC, title ASC) AS INTEGER) AS rank
+  FROM videos_by_actor WHERE actor = {_ACTOR}) WHERE rank <= 5"""
+
+LATEST_FIVE_PER_ACTOR_SQL = """
+SELECT actor, rank, title, added_date FROM (
+  SELECT actor, title, added_date,
+    CAST(row_number() OVER (PARTITION BY actor ORDER BY added_date DESC, title ASC) AS INTEGER) AS rank
+  FROM videos_by_actor) WHERE rank <= 5"""
+
+FEATURED_TITLE_SPLIT_SQL = """
+SELECT video_id, title,
+  CASE WHEN title IN (SELECT title FROM featured_titles) THEN 'favorite' ELSE 'other' END AS side
+FROM videos"""
+
+ACTOR_FAVORITES_COPY_SQL = f"""
+SELECT title, added_date, description FROM (
+  SELECT title, added_date, description,
+    row_number() OVER (PARTITION BY title ORDER BY added_date DESC, description DESC NULLS LAST) AS rn
+  FROM videos_by_actor WHERE actor = {_ACTOR}) WHERE rn = 1"""
+
+VIDEOS_CLUSTERED_BY_RELEASE_DATE_SQL = """
+SELECT video_id, title, release_year, release_date, type, genres, avg_rating, mpaa_rating FROM videos"""

@@ -81,3 +81,42 @@ def click_distinct_videos_approx(spark: SparkSession, folder: str, rsd: float =
     """
     clicks = stamped(click_feed(spark, folder)).where(F.col("error").isNull())
     return approx_distinct_by_key(clicks, [floor_to_seconds("arrived_at", DAY).alias("day_start")], "video_id", rsd)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+# Valid click lines with their lower-case id and version-1 click id: time fields from
+# arrived_at in 100 ns units since 1582-10-15, clock sequence and node from seq.
+STAMPED_CLICKS_SQL = """
+WITH stamped AS (
+  SELECT seq, arrived_at, value,
+    regexp_full_match(value, '[0-9A-Fa-f]{8}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{12}') AS ok,
+    epoch_us(arrived_at) * 10 + 122192928000000000 AS t
+  FROM click_feed
+), clicks AS (
+  SELECT seq, arrived_at, value, ok,
+    CASE WHEN ok THEN lower(value) END AS video_id,
+    CASE WHEN ok THEN printf('%08x-%04x-1%03x-%04x-%012x',
+      t & 4294967295, (t >> 32) & 65535, (t >> 48) & 4095,
+      ((seq >> 48) & 16383) | 32768, seq & 281474976710655) END AS click_id
+  FROM stamped
+)"""
+
+STAMP_CLICK_IDS_SQL = STAMPED_CLICKS_SQL + """
+SELECT seq, arrived_at, value, video_id, click_id, CASE WHEN NOT ok THEN 'video_id' END AS error FROM clicks"""
+
+CLICK_REJECTS_SQL = STAMPED_CLICKS_SQL + """
+SELECT seq, arrived_at, value FROM clicks WHERE NOT ok"""
+
+CLICK_COUNTS_BY_VIDEO_HOUR_SQL = STAMPED_CLICKS_SQL + """, once AS (
+  SELECT DISTINCT seq, arrived_at, video_id FROM clicks WHERE ok
+)
+SELECT video_id, make_timestamp(epoch_us(arrived_at) // 3600000000 * 3600000000) AS hour_start, count(*) AS n
+FROM once GROUP BY ALL"""
+
+VIDEO_CLICK_POPULARITY_SQL = STAMPED_CLICKS_SQL + """, once AS (
+  SELECT DISTINCT seq, arrived_at, video_id FROM clicks WHERE ok
+)
+SELECT o.video_id, v.title, v.release_year, count(*) AS n_clicks,
+       min(o.arrived_at) AS first_click, max(o.arrived_at) AS last_click
+FROM once o JOIN videos v ON o.video_id = v.video_id GROUP BY o.video_id, v.title, v.release_year"""

@@ -36,3 +36,17 @@ def feed_distinct_values_approx(spark: SparkSession, folder: str, rsd: float = 0
     rows = feed_lines(spark, folder)
     keys = [floor_to_seconds("arrived_at", 3600).alias("hour_start"), "channel"]
     return approx_distinct_by_key(rows, keys, "value", rsd)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+FEED_TOP_VALUES_PER_WINDOW_SQL = """
+WITH counts AS (
+  SELECT make_timestamp(epoch_us(arrived_at) // 60000000 * 60000000) AS window_start, value, count(*) AS n
+  FROM feed_lines WHERE channel = 9999 GROUP BY ALL
+), ranked AS (
+  SELECT window_start, CAST(row_number() OVER (PARTITION BY window_start ORDER BY n DESC, value ASC) AS INTEGER) AS rank,
+         value, n
+  FROM counts
+)
+SELECT * FROM ranked WHERE rank <= 3"""

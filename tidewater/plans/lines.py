@@ -39,3 +39,37 @@ def title_length_stats(spark: SparkSession, folder: str) -> DataFrame:
 def catalog_field_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Frequency of each comma field after the first in the raw catalogue export."""
     return A.count_fields(lines(spark, folder, "catalog_csv"), "value", ",", skip=1, out="field")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_KEPT_LINES = r"""
+WITH parts AS (
+  SELECT value, regexp_replace(value, ',+$', '') AS stripped FROM title_lines
+), last_field AS (
+  SELECT value, regexp_replace(regexp_extract(stripped, '[^,]*$'), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS t
+  FROM parts WHERE stripped <> '' OR value = ''
+)
+SELECT value FROM last_field
+WHERE regexp_full_match(t, '[+-]?[0-9]+') AND TRY_CAST(t AS INTEGER) = 2010"""
+
+TITLE_LINES_OF_YEAR_SQL = _KEPT_LINES
+
+YEAR_GENRE_PAIRS_SQL = f"""
+SELECT genre_a, genre_b FROM (VALUES ('Family', 'Animation'), ('Animation', 'Family')) AS t(genre_a, genre_b)
+WHERE EXISTS ({_KEPT_LINES})"""
+
+TITLE_LENGTH_STATS_SQL = """
+SELECT CAST(coalesce(sum(length(value) - 6), 0) AS BIGINT) AS total, count(*) AS n,
+  CASE WHEN count(*) > 0 THEN CAST(sum(length(value) - 6) // count(*) AS BIGINT) END AS truncated_mean,
+  CASE WHEN count(*) > 0 THEN CAST(sum(length(value) - 6) AS DOUBLE) / count(*) END AS mean
+FROM title_lines WHERE length(value) >= 6"""
+
+CATALOG_FIELD_COUNTS_SQL = """
+WITH split AS (
+  SELECT CASE WHEN value = '' THEN ['']
+              WHEN regexp_replace(value, ',+$', '') = '' THEN []::VARCHAR[]
+              ELSE string_split(regexp_replace(value, ',+$', ''), ',') END AS fields
+  FROM catalog_csv
+)
+SELECT field, count(*) AS n FROM (SELECT unnest(fields[2:]) AS field FROM split) GROUP BY field"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from tidewater.operators.records import stamp_clicks
+from tidewater.plans import clicks, telemetry
 from tidewater.session import run_folder
 from tidewater.sources.streams import stream_table
 from tidewater.sources.tables import read_table, table_path
@@ -52,9 +53,9 @@ def _schema(fields: list[tuple[str, object]]) -> StructType:
 # ---------------------------------------------------------------- ingest
 
 
-def telemetry_stream_ingest(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+def telemetry_stream_ingest(spark: SparkSession, folder: str, max_files: int | None = None, out: str | None = None) -> DataFrame:
     """Stream the device log into the readings table; equals the batch ingest."""
-    out = run_folder(spark, "telemetry_stream_ingest")
+    out = out or run_folder(spark, "telemetry_stream_ingest")
     stream = _source(spark, folder, "device_log", DEVICE_LOG_SCHEMA, max_files)
     query = ingest_telemetry(
         stream, f"{out}/readings", f"{out}/rejects", f"{out}/checkpoint", available_now=True
@@ -63,9 +64,9 @@ def telemetry_stream_ingest(spark: SparkSession, folder: str, max_files: int | N
     return read_readings(spark, f"{out}/readings")
 
 
-def click_stream_store(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+def click_stream_store(spark: SparkSession, folder: str, max_files: int | None = None, out: str | None = None) -> DataFrame:
     """Stream the click feed into a clicks table keyed by video id and time-based click id."""
-    out = run_folder(spark, "click_stream_store")
+    out = out or run_folder(spark, "click_stream_store")
     stream = _source(spark, folder, "click_feed", CLICK_FEED_SCHEMA, max_files)
     run_to_end(store_clicks(stream, f"{out}/clicks", f"{out}/rejects", f"{out}/checkpoint", available_now=True))
     return read_clicks(spark, f"{out}/clicks")
@@ -81,17 +82,21 @@ def running_click_counts(stream: DataFrame) -> DataFrame:
     return C.stream_running_counts(once, "video_id")
 
 
-def _run_complete(spark: SparkSession, result: DataFrame, name: str, schema: StructType) -> DataFrame:
-    out = run_folder(spark, name)
+def _run_complete(spark: SparkSession, result: DataFrame, name: str, schema: StructType, out: str | None) -> DataFrame:
+    out = out or run_folder(spark, name)
     run_to_end(start(result, batch_writer(f"{out}/result"), f"{out}/checkpoint", "complete", available_now=True))
     return read_last_batch(spark, f"{out}/result", schema)
 
 
-def click_running_counts(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+def click_running_counts(spark: SparkSession, folder: str, max_files: int | None = None, out: str | None = None) -> DataFrame:
     """Running click count per video over the click stream."""
     stream = _source(spark, folder, "click_feed", CLICK_FEED_SCHEMA, max_files)
     return _run_complete(
-        spark, running_click_counts(stream), "click_running_counts", _schema([("video_id", StringType()), ("n", LongType())])
+        spark,
+        running_click_counts(stream),
+        "click_running_counts",
+        _schema([("video_id", StringType()), ("n", LongType())]),
+        out,
     )
 
 
@@ -99,24 +104,26 @@ def main_feed(spark: SparkSession, folder: str, max_files: int | None, channel:
     return _source(spark, folder, "feed_lines", FEED_LINES_SCHEMA, max_files).where(F.col("channel") == channel)
 
 
-def feed_running_counts(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+def feed_running_counts(spark: SparkSession, folder: str, max_files: int | None = None, out: str | None = None) -> DataFrame:
     """Running count per line value on the main feed."""
     result = C.stream_running_counts(main_feed(spark, folder, max_files), "value")
-    return _run_complete(spark, result, "feed_running_counts", _schema([("value", StringType()), ("n", LongType())]))
+    return _run_complete(spark, result, "feed_running_counts", _schema([("value", StringType()), ("n", LongType())]), out)
 
 
-def feed_running_word_counts(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+def feed_running_word_counts(spark: SparkSession, folder: str, max_files: int | None = None, out: str | None = None) -> DataFrame:
     """Running count per word on the main feed."""
     words = C.split_words(main_feed(spark, folder, max_files).select("value"), "value", "word")
     result = C.stream_running_counts(words, "word")
-    return _run_complete(spark, result, "feed_running_word_counts", _schema([("word", StringType()), ("n", LongType())]))
+    return _run_complete(spark, result, "feed_running_word_counts", _schema([("word", StringType()), ("n", LongType())]), out)
 
 
 # ---------------------------------------------------------------- windowed counts (update mode)
 
 
-def _run_update(spark: SparkSession, result: DataFrame, name: str, schema: StructType, key: list[str]) -> DataFrame:
-    out = run_folder(spark, name)
+def _run_update(
+    spark: SparkSession, result: DataFrame, name: str, schema: StructType, key: list[str], out: str | None
+) -> DataFrame:
+    out = out or run_folder(spark, name)
     run_to_end(start(result, batch_writer(f"{out}/result"), f"{out}/checkpoint", "update", available_now=True))
     return read_upserted(spark, f"{out}/result", schema, key)
 
@@ -124,28 +131,28 @@ def _run_update(spark: SparkSession, result: DataFrame, name: str, schema: Struc
 WINDOW_VALUE_COUNTS = [("window_start", TimestampType()), ("value", StringType()), ("n", LongType())]
 
 
-def feed_value_counts(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+def feed_value_counts(spark: SparkSession, folder: str, max_files: int | None = None, out: str | None = None) -> DataFrame:
     """Occurrences of each line value on the main feed per 4-second window."""
     result = C.stream_count_values(main_feed(spark, folder, max_files), "value", "arrived_at")
-    return _run_update(spark, result, "feed_value_counts", _schema(WINDOW_VALUE_COUNTS), ["window_start", "value"])
+    return _run_update(spark, result, "feed_value_counts", _schema(WINDOW_VALUE_COUNTS), ["window_start", "value"], out)
 
 
-def feed_word_counts(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+def feed_word_counts(spark: SparkSession, folder: str, max_files: int | None = None, out: str | None = None) -> DataFrame:
     """Word counts on the main feed per 4-second window."""
     result = C.stream_word_count(main_feed(spark, folder, max_files), "value", "arrived_at")
     schema = _schema([("window_start", TimestampType()), ("word", StringType()), ("n", LongType())])
-    return _run_update(spark, result, "feed_word_counts", schema, ["window_start", "word"])
+    return _run_update(spark, result, "feed_word_counts", schema, ["window_start", "word"], out)
 
 
-def feed_stream_join_counts(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+def feed_stream_join_counts(spark: SparkSession, folder: str, max_files: int | None = None, out: str | None = None) -> DataFrame:
     """For values on both feeds in one 4-second window, the sum of both counts."""
     a = main_feed(spark, folder, max_files, MAIN_CHANNEL)
     b = main_feed(spark, folder, max_files, SECOND_CHANNEL)
     result = C.stream_join_counts(a, b, "value", "arrived_at")
-    return _run_update(spark, result, "feed_stream_join_counts", _schema(WINDOW_VALUE_COUNTS), ["window_start", "value"])
+    return _run_update(spark, result, "feed_stream_join_counts", _schema(WINDOW_VALUE_COUNTS), ["window_start", "value"], out)
 
 
-def feed_enriched_counts(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+def feed_enriched_counts(spark: SparkSession, folder: str, max_files: int | None = None, out: str | None = None) -> DataFrame:
     """Video ids on the main feed per 4-second window, with the video's title and year."""
     videos = read_table(spark, folder, "videos")
     result = C.stream_enrich_counts(
@@ -160,4 +167,45 @@ def feed_enriched_counts(spark: SparkSession, folder: str, max_files: int | None
             ("n", LongType()),
         ]
     )
-    return _run_update(spark, result, "feed_enriched_counts", schema, ["window_start", "video_id"])
+    return _run_update(spark, result, "feed_enriched_counts", schema, ["window_start", "video_id"], out)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_WINDOW_4S = "make_timestamp(epoch_us(arrived_at) // 4000000 * 4000000)"
+
+_WORDS = """
+  SELECT arrived_at, unnest(
+    CASE WHEN value = '' THEN ['']
+         WHEN regexp_replace(value, ' +$', '') = '' THEN []::VARCHAR[]
+         ELSE string_split(regexp_replace(value, ' +$', ''), ' ') END) AS word
+  FROM feed_lines WHERE channel = 9999"""
+
+FEED_VALUE_COUNTS_SQL = f"""
+SELECT {_WINDOW_4S} AS window_start, value, count(*) AS n FROM feed_lines WHERE channel = 9999 GROUP BY ALL"""
+
+FEED_WORD_COUNTS_SQL = f"""
+SELECT {_WINDOW_4S} AS window_start, word, count(*) AS n FROM ({_WORDS}) GROUP BY ALL"""
+
+FEED_RUNNING_COUNTS_SQL = """
+SELECT value, count(*) AS n FROM feed_lines WHERE channel = 9999 GROUP BY value"""
+
+FEED_RUNNING_WORD_COUNTS_SQL = f"""
+SELECT word, count(*) AS n FROM ({_WORDS}) GROUP BY word"""
+
+FEED_STREAM_JOIN_COUNTS_SQL = f"""
+SELECT {_WINDOW_4S} AS window_start, value, count(*) AS n
+FROM feed_lines WHERE channel IN (9999, 9998) GROUP BY ALL
+HAVING count(*) FILTER (WHERE channel = 9999) > 0 AND count(*) FILTER (WHERE channel = 9998) > 0"""
+
+FEED_ENRICHED_COUNTS_SQL = f"""
+SELECT {_WINDOW_4S} AS window_start, f.value AS video_id, v.title, v.release_year, count(*) AS n
+FROM feed_lines f JOIN videos v ON f.value = v.video_id WHERE f.channel = 9999 GROUP BY ALL"""
+
+TELEMETRY_STREAM_INGEST_SQL = telemetry.TELEMETRY_BATCH_INGEST_SQL
+
+CLICK_STREAM_STORE_SQL = clicks.STAMPED_CLICKS_SQL + """
+SELECT DISTINCT seq, video_id, click_id, arrived_at AS clicked_at FROM clicks WHERE ok"""
+
+CLICK_RUNNING_COUNTS_SQL = clicks.STAMPED_CLICKS_SQL + """
+SELECT video_id, count(DISTINCT seq) AS n FROM clicks WHERE ok GROUP BY video_id"""
