@@ -8,8 +8,9 @@ from tidewater.functions.text import (
     is_plain_decimal,
 )
 from tidewater.functions.packets import (
-    envelope_fields,
     envelope_error,
+    envelope_field,
+    envelope_fields,
     float32_from_bits,
     packet_byte,
     packet_value_bits,
@@ -24,6 +25,7 @@ __all__ = [
     "strip_wrapping_quotes",
     "trim_control",
     "is_plain_decimal",
+    "envelope_field",
     "envelope_fields",
     "envelope_error",
     "float32_from_bits",

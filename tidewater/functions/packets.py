@@ -38,25 +38,29 @@ ERR_PACKET = "packet"
 
 
 def envelope_fields(value: Column, strict_compat: bool = False) -> Column:
-    """Split a raw record into its trimmed fields, as an ``array<string>``.
+    """A raw record split into its untrimmed fields, as an ``array<string>``.
 
-    The default deletes the list brackets and strips each field's ``u'...'`` or ``'...'``
-    wrapper. ``strict_compat`` instead deletes every bracket, apostrophe and lower-case
-    ``u`` anywhere in the record, which is how the original ingest cleaned records
-    (so ``pump-u12`` becomes ``pmp-12``); it exists for parity checks.
+    The default deletes the list brackets. ``strict_compat`` instead deletes every
+    bracket, apostrophe and lower-case ``u`` anywhere in the record, which is how the
+    original ingest cleaned records (so ``pump-u12`` becomes ``pmp-12``); it exists
+    for parity checks.
     """
-    if strict_compat:
-        cleaned = F.regexp_replace(value, r"[\[\]'u]", "")
-        return F.transform(jvm_split(cleaned, ","), trim_control)
-    cleaned = F.regexp_replace(value, r"[\[\]]", "")
-    return F.transform(jvm_split(cleaned, ","), lambda f: strip_wrapping_quotes(trim_control(f)))
+    cleaned = F.translate(value, "[]'u", "") if strict_compat else F.translate(value, "[]", "")
+    return jvm_split(cleaned, ",")
 
 
-def envelope_error(fields: Column) -> Column:
-    """The first failing check of a field array, or null when the record is valid."""
-    device_id, sample_time, packet = F.get(fields, 0), F.get(fields, 1), F.get(fields, 2)
+def envelope_field(fields: Column, index: int, strict_compat: bool = False) -> Column:
+    """Field ``index`` (0-based) of a split record, trimmed and, by default, unwrapped
+    from ``u'...'`` or ``'...'``."""
+    field = trim_control(F.get(fields, index))
+    return field if strict_compat else strip_wrapping_quotes(field)
+
+
+def envelope_error(count: Column, fields: list[Column]) -> Column:
+    """The first failing check of a parsed record, or null when the record is valid."""
+    device_id, sample_time, packet = fields
     return (
-        F.when(F.size(fields) != 3, F.lit(ERR_FIELD_COUNT))
+        F.when(count != 3, F.lit(ERR_FIELD_COUNT))
         .when(device_id == "", F.lit(ERR_DEVICE_ID))
         .when(
             ~sample_time.rlike(SIGNED_DIGITS) | sample_time.try_cast("bigint").isNull(),

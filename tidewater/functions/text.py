@@ -29,6 +29,14 @@ def trim_control(c: Column | str) -> Column:
     return F.btrim(_col(c), F.lit(CONTROL_AND_SPACE))
 
 
+def strip_trailing(c: Column | str, sep: str) -> Column:
+    """Remove every trailing occurrence of ``sep``."""
+    col = _col(c)
+    if len(sep) == 1:
+        return F.rtrim(col, F.lit(sep))
+    return F.regexp_replace(col, f"(?:{re.escape(sep)})+\\z", "")
+
+
 def jvm_split(c: Column | str, sep: str) -> Column:
     """Split on a literal separator the way the JVM's ``String.split(sep)`` does.
 
@@ -36,12 +44,11 @@ def jvm_split(c: Column | str, sep: str) -> Column:
     string made only of separators gives no field. A null input gives null.
     """
     col = _col(c)
-    quoted = re.escape(sep)
-    stripped = F.regexp_replace(col, f"(?:{quoted})+\\z", "")
+    stripped = strip_trailing(col, sep)
     return (
         F.when(col == "", F.array(F.lit("")))
         .when(stripped == "", F.array().cast("array<string>"))
-        .otherwise(F.split(stripped, quoted, -1))
+        .otherwise(F.split(stripped, re.escape(sep), -1))
     )
 
 

@@ -121,7 +121,8 @@ def length_stats(df: DataFrame, column: str, drop_suffix: int = 6) -> DataFrame:
 
 def count_fields(lines: DataFrame, column: str = "value", sep: str = ",", skip: int = 1, out: str = "field") -> DataFrame:
     """Frequency of each ``sep`` field after the first ``skip``, counted whole and untrimmed."""
-    fields = F.filter(jvm_split(F.col(column), sep), lambda f, i: i >= skip)
+    split = jvm_split(F.col(column), sep)
+    fields = F.slice(split, F.lit(skip + 1), F.greatest(F.size(split) - F.lit(skip), F.lit(0)))
     return lines.select(F.explode(fields).alias(out)).groupBy(out).agg(F.count(F.lit(1)).alias("n"))
 
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.functions.text import jvm_split, trim_control
+from tidewater.functions.text import strip_trailing, trim_control
 
 # An optional sign and decimal digits.
 SIGNED_INTEGER = r"\A[+-]?[0-9]+\z"
@@ -51,8 +51,7 @@ def filter_has_element(df: DataFrame, column: str, element: str) -> DataFrame:
 def trailing_int(column: Column | str, sep: str = ",") -> Column:
     """The last ``sep`` field of a line, trimmed, as an int; null when it is not a 32-bit integer."""
     col = F.col(column) if isinstance(column, str) else column
-    fields = jvm_split(col, sep)
-    last = trim_control(F.element_at(fields, -1))
+    last = trim_control(F.substring_index(strip_trailing(col, sep), sep, -1))
     return F.when(last.rlike(SIGNED_INTEGER), last.try_cast("int"))
 
 

@@ -30,3 +30,15 @@ def partition_profile(df: DataFrame) -> DataFrame:
     counts = df.groupBy(F.spark_partition_id().alias("partition_id")).agg(F.count(F.lit(1)).alias("n"))
     total = df.select(F.count(F.lit(1))).scalar()
     return counts.withColumn("share", F.col("n").cast("double") / total.cast("double"))
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin rows over at least ``min_partitions`` partitions (default: the
+    default parallelism) when the input arrives in fewer, as a few large unsplittable
+    files do; costly per-row work after it then uses every core. An input that is
+    already split that finely is returned unchanged, so large tables pay no shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

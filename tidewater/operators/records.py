@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.packets import (
     envelope_error,
+    envelope_field,
     envelope_fields,
     float32_from_bits,
     packet_byte,
@@ -25,16 +26,25 @@ def parse_envelopes(df: DataFrame, column: str = "value", strict_compat: bool =
 
     Valid rows have a null ``error``; invalid rows have null fields and the first
     failing check: ``field_count``, ``device_id``, ``sample_time`` or ``packet``.
+
+    The record is split once. Its field count and three cleaned fields come out of
+    ``inline`` over a one-element array: Catalyst keeps filters on generator output
+    above the generator, so a later ``where(error IS NULL)`` reads these fields
+    instead of copying the whole parse into the filter and running it twice.
     """
-    fields = df.withColumn("_fields", envelope_fields(F.col(column), strict_compat))
-    err = envelope_error(F.col("_fields"))
-    fields = fields.withColumn("error", err)
+    split = df.withColumn("_fields", envelope_fields(F.col(column), strict_compat))
+    parsed = F.struct(
+        F.size("_fields").alias("_n"),
+        *[envelope_field(F.col("_fields"), i, strict_compat).alias(f"_f{i + 1}") for i in range(3)],
+    )
+    parts = split.select(*df.columns, F.inline(F.array(parsed)))
+    parts = parts.withColumn("error", envelope_error(F.col("_n"), [F.col("_f1"), F.col("_f2"), F.col("_f3")]))
     ok = F.col("error").isNull()
-    return fields.select(
-        *[c for c in df.columns],
-        F.when(ok, F.get("_fields", 0)).alias("device_id"),
-        F.when(ok, F.get("_fields", 1).try_cast("bigint")).alias("sample_time"),
-        F.when(ok, F.get("_fields", 2)).alias("packet"),
+    return parts.select(
+        *df.columns,
+        F.when(ok, F.col("_f1")).alias("device_id"),
+        F.when(ok, F.col("_f2").try_cast("bigint")).alias("sample_time"),
+        F.when(ok, F.col("_f3")).alias("packet"),
         "error",
     )
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.packets import float32_from_bits
 from tidewater.functions.timeparts import epoch_seconds_floor
+from tidewater.operators.layout import spread
 from tidewater.operators.records import decode_packets, parse_envelopes
 from tidewater.session import run_folder
 from tidewater.sources.sinks import latest_per_key, upsert, write_table
@@ -33,7 +34,9 @@ MERGE_CUTOFF = dt.datetime(2025, 3, 16, tzinfo=dt.timezone.utc)
 
 
 def device_log(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "device_log").select("seq", "received_at", "value")
+    """The raw log, spread over the cores when it arrives in fewer files than cores:
+    parsing and decoding are the costly per-row steps of every telemetry job."""
+    return spread(read_table(spark, folder, "device_log").select("seq", "received_at", "value"))
 
 
 def valid_records(log: DataFrame, strict_compat: bool = False) -> DataFrame:
@@ -297,7 +300,7 @@ def partition_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per non-empty partition of the device log as it is read."""
     from tidewater.operators.layout import partition_profile as profile
 
-    return profile(device_log(spark, folder))
+    return profile(read_table(spark, folder, "device_log"))
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

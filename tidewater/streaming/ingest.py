@@ -8,6 +8,7 @@ per key by an order carried in the rows, so the table does not depend on batchin
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,7 +23,8 @@ from pyspark.sql.types import (
 
 from tidewater.operators.records import decode_packets, parse_envelopes, stamp_clicks
 from tidewater.plans.telemetry import READING_KEY, latest_readings, readings_table
-from tidewater.sources.keyed_batches import BATCH_COLUMN, read_batches, read_latest
+from tidewater.operators.layout import spread
+from tidewater.sources.keyed_batches import BATCH_COLUMN, read_batches, read_latest, write_batch
 from tidewater.streaming.runner import DEFAULT_TRIGGER, split_writer, start
 
 # Raw queue records as delivered.
@@ -111,17 +113,19 @@ def ingest_telemetry(
     spark = stream.sparkSession
     ensure_batch_table(spark, readings_path, STORED_READINGS, reset)
     ensure_batch_table(spark, rejects_path, REJECTS, reset)
-    parsed = parse_envelopes(stream.select("seq", "received_at", "value"), "value", strict_compat)
-
-    def readings(batch: DataFrame) -> DataFrame:
-        decoded = decode_packets(batch.where(F.col("error").isNull()), "packet", keep_bits=True)
-        return latest_readings(decoded).select(*[f.name for f in STORED_READINGS.fields])
-
-    def rejects(batch: DataFrame) -> DataFrame:
-        return batch.where(F.col("error").isNotNull()).select("seq", "received_at", "value", "error")
-
-    handler = split_writer([(readings_path, readings), (rejects_path, rejects)])
-    return start(parsed, handler, checkpoint, "append", trigger, available_now, name=None)
+    raw = stream.select("seq", "received_at", "value")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        parsed = parse_envelopes(spread(batch), "value", strict_compat).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            decoded = decode_packets(parsed.where(F.col("error").isNull()), "packet", keep_bits=True)
+            write_batch(latest_readings(decoded).select(*STORED_READINGS.fieldNames()), readings_path, batch_id)
+            rejects = parsed.where(F.col("error").isNotNull()).select("seq", "received_at", "value", "error")
+            write_batch(rejects, rejects_path, batch_id)
+        finally:
+            parsed.unpersist()
+
+    return start(raw, handle, checkpoint, "append", trigger, available_now)
 
 
 def read_readings(spark: SparkSession, readings_path: str) -> DataFrame:
