@@ -73,3 +73,45 @@ def assert_same_bag(left: list[tuple], right: list[tuple], context: str = ""):
                 assert math.isclose(p, q, rel_tol=1e-6, abs_tol=1e-9), f"{context}: {x} != {y}"
             else:
                 assert p == q, f"{context}: {x} != {y}"
+
+
+def split_table(src_folder: str, name: str, dst_folder: str, parts: int, order: str = "seq", first: int | None = None) -> str:
+    """Write table ``name`` as a folder of ``parts`` files in ``order``, oldest first,
+    so a file stream reads it in several micro-batches. With ``first``, only the first
+    that many files are written (the rest can be added later with ``offset``)."""
+    import pyarrow.parquet as pq
+
+    table = pq.read_table(os.path.join(src_folder, f"{name}.parquet")).sort_by(order)
+    target = os.path.join(dst_folder, f"{name}.parquet")
+    os.makedirs(target, exist_ok=True)
+    step = -(-table.num_rows // parts)
+    for i in range(parts if first is None else first):
+        _write_part(table, target, i, step)
+    return target
+
+
+def add_parts(src_folder: str, name: str, dst_folder: str, parts: int, start: int, order: str = "seq") -> None:
+    """Write files ``start`` to ``parts - 1`` of a table split by :func:`split_table`."""
+    import pyarrow.parquet as pq
+
+    table = pq.read_table(os.path.join(src_folder, f"{name}.parquet")).sort_by(order)
+    step = -(-table.num_rows // parts)
+    for i in range(start, parts):
+        _write_part(table, os.path.join(dst_folder, f"{name}.parquet"), i, step)
+
+
+def _write_part(table, target: str, i: int, step: int) -> None:
+    import time
+
+    import pyarrow.parquet as pq
+
+    path = os.path.join(target, f"part-{i:04d}.parquet")
+    pq.write_table(table.slice(i * step, step), path)
+    stamp = time.time() - 1000 + i
+    os.utime(path, (stamp, stamp))
+
+
+def copy_table(src_folder: str, name: str, dst_folder: str) -> None:
+    import shutil
+
+    shutil.copy(os.path.join(src_folder, f"{name}.parquet"), os.path.join(dst_folder, f"{name}.parquet"))

@@ -43,6 +43,13 @@ def read_latest(
     return latest_per_key(rows, key, order, columns=[f.name for f in schema.fields if f.name not in key])
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create ``path`` (and parents) on its file system if it does not exist."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

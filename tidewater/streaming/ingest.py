@@ -24,7 +24,7 @@ from pyspark.sql.types import (
 from tidewater.operators.records import decode_packets, parse_envelopes, stamp_clicks
 from tidewater.plans.telemetry import READING_KEY, latest_readings, readings_table
 from tidewater.operators.layout import spread
-from tidewater.sources.keyed_batches import BATCH_COLUMN, read_batches, read_latest, write_batch
+from tidewater.sources.keyed_batches import BATCH_COLUMN, make_folder, read_batches, read_latest, write_batch
 from tidewater.streaming.runner import DEFAULT_TRIGGER, split_writer, start
 
 # Raw queue records as delivered.
@@ -87,8 +87,11 @@ CLICK_REJECTS = StructType(
 def ensure_batch_table(spark: SparkSession, path: str, schema: StructType, reset: bool = False) -> None:
     """Create an empty batch table at ``path`` if absent; with ``reset``, replace it by an
     empty one (a Spark overwrite). A reset needs a new checkpoint location as well."""
-    empty = spark.createDataFrame([], StructType([*schema.fields, StructField(BATCH_COLUMN, LongType(), True)]))
-    empty.write.mode("overwrite" if reset else "ignore").partitionBy(BATCH_COLUMN).parquet(path)
+    if reset:
+        empty = spark.createDataFrame([], StructType([*schema.fields, StructField(BATCH_COLUMN, LongType(), True)]))
+        empty.coalesce(1).write.mode("overwrite").partitionBy(BATCH_COLUMN).parquet(path)
+    else:
+        make_folder(spark, path)
 
 
 # ---------------------------------------------------------------- telemetry
