@@ -28,7 +28,7 @@ def resize_partitions(df: DataFrame, n: int, shuffle: bool = True) -> DataFrame:
 def partition_profile(df: DataFrame) -> DataFrame:
     """Rows per non-empty partition, with each partition's share of all rows."""
     counts = df.groupBy(F.spark_partition_id().alias("partition_id")).agg(F.count(F.lit(1)).alias("n"))
-    total = df.select(F.count(F.lit(1))).scalar()
+    total = counts.select(F.sum("n")).scalar()
     return counts.withColumn("share", F.col("n").cast("double") / total.cast("double"))
 
 

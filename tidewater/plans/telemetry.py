@@ -273,7 +273,9 @@ def top_devices_by_records(spark: SparkSession, folder: str, k: int = 10) -> Dat
     """The ``k`` devices with the most valid records and their share of all valid records."""
     parsed = parse_envelopes(device_log(spark, folder), "value").where(F.col("error").isNull())
     counts = parsed.groupBy("device_id").agg(F.count(F.lit(1)).alias("n"))
-    total = parsed.select(F.count(F.lit(1))).scalar()
+    # The total comes from the per-device counts, so the scalar subquery reuses their
+    # shuffle instead of parsing the log a second time.
+    total = counts.select(F.sum("n")).scalar()
     # orderBy + limit plans as a distributed top-k; the window ranks only the k kept rows.
     top = counts.orderBy(F.col("n").desc(), F.col("device_id").asc()).limit(k)
     rank = F.row_number().over(Window.orderBy(F.col("n").desc(), F.col("device_id").asc()))
