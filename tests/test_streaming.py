@@ -10,6 +10,7 @@ from tidewater.plans import streams as S
 # (job, reference SQL, table streamed, extra tables)
 CASES = {
     "telemetry_stream_ingest": (S.telemetry_stream_ingest, S.TELEMETRY_STREAM_INGEST_SQL, "device_log", []),
+    "readings_compaction": (S.readings_compaction, S.READINGS_COMPACTION_SQL, "device_log", []),
     "click_stream_store": (S.click_stream_store, S.CLICK_STREAM_STORE_SQL, "click_feed", []),
     "click_running_counts": (S.click_running_counts, S.CLICK_RUNNING_COUNTS_SQL, "click_feed", []),
     "feed_value_counts": (S.feed_value_counts, S.FEED_VALUE_COUNTS_SQL, "feed_lines", []),
@@ -46,3 +47,32 @@ def test_restart_from_checkpoint(spark, sf_dir, name):
     assert_same_bag(spark_rows(result), duck_rows(duck(sf_dir), sql), name)
     again = job(spark, folder, max_files=1, out=out)
     assert_same_bag(spark_rows(again), duck_rows(duck(sf_dir), sql), name + " after a run with no new input")
+
+
+def test_stream_upsert_keeps_latest_row_per_key(spark):
+    import os
+
+    from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+    from tidewater.sources.keyed_batches import read_latest
+    from tidewater.sources.streams import stream_table
+    from tidewater.streaming.ingest import stream_upsert
+    from tidewater.streaming.runner import run_to_end
+
+    schema = StructType([StructField("k", StringType()), StructField("v", StringType()), StructField("o", LongType())])
+    src = tempfile.mkdtemp(prefix="upsert-src-")
+    out = tempfile.mkdtemp(prefix="upsert-out-")
+    batches = [[("a", "1", 1), ("b", "1", 2)], [("a", "2", 3)], [("b", None, 4), ("c", "9", 5)]]
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    os.makedirs(os.path.join(src, "all"))
+    for i, rows in enumerate(batches):
+        target = os.path.join(src, "all", f"part-{i}.parquet")
+        columns = list(zip(*rows))
+        pq.write_table(pa.table({"k": columns[0], "v": columns[1], "o": pa.array(columns[2], pa.int64())}), target)
+        os.utime(target, (1_000_000 + i, 1_000_000 + i))
+    stream = stream_table(spark, os.path.join(src, "all"), schema, max_files_per_trigger=1)
+    run_to_end(stream_upsert(stream, f"{out}/t", ["k"], ["o"], f"{out}/c", available_now=True))
+    table = read_latest(spark, f"{out}/t", schema, ["k"], order=["o"])
+    assert sorted(tuple(r) for r in table.select("k", "v").fillna("null").collect()) == [("a", "2"), ("b", "null"), ("c", "9")]

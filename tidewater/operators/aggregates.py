@@ -143,6 +143,7 @@ def pivot_readings(readings: DataFrame, type_names: Mapping[int, str], value: st
     """Long readings to one row per device and sample time with one column per named type.
 
     ``type_names`` maps reading type codes to column names; other types are left out.
+    Readings are unique per device, time and type, so each cell holds one value.
     """
     name_of = F.create_map(*[x for code, name in type_names.items() for x in (F.lit(code), F.lit(name))])
     names = list(type_names.values())
@@ -151,7 +152,7 @@ def pivot_readings(readings: DataFrame, type_names: Mapping[int, str], value: st
         .where(F.col("_name").isNotNull())
         .groupBy("device_id", "sample_time")
         .pivot("_name", names)
-        .agg(F.first(value))
+        .agg(F.max(value))
     )
 
 

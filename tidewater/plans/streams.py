@@ -22,10 +22,11 @@ from tidewater.streaming import counts as C
 from tidewater.streaming.ingest import (
     CLICK_FEED_SCHEMA,
     DEVICE_LOG_SCHEMA,
+    compact_readings,
     ingest_telemetry,
     read_clicks,
     read_readings,
-    store_clicks,
+    stream_log_clicks,
 )
 from tidewater.streaming.runner import batch_writer, read_last_batch, read_upserted, run_to_end, start
 
@@ -64,11 +65,24 @@ def telemetry_stream_ingest(spark: SparkSession, folder: str, max_files: int | N
     return read_readings(spark, f"{out}/readings")
 
 
+def readings_compaction(spark: SparkSession, folder: str, max_files: int | None = None, out: str | None = None) -> DataFrame:
+    """Stream the device log into per-batch readings, then fold them into one snapshot.
+
+    The snapshot holds the stored columns (key, value bits, check byte and the winning
+    arrival) and is returned in the public readings shape; it equals the batch ingest.
+    """
+    out = out or run_folder(spark, "readings_compaction")
+    stream = _source(spark, folder, "device_log", DEVICE_LOG_SCHEMA, max_files)
+    run_to_end(ingest_telemetry(stream, f"{out}/readings", f"{out}/rejects", f"{out}/checkpoint", available_now=True))
+    snapshot = compact_readings(spark, f"{out}/readings", f"{out}/snapshot")
+    return telemetry.readings_table(snapshot)
+
+
 def click_stream_store(spark: SparkSession, folder: str, max_files: int | None = None, out: str | None = None) -> DataFrame:
     """Stream the click feed into a clicks table keyed by video id and time-based click id."""
     out = out or run_folder(spark, "click_stream_store")
     stream = _source(spark, folder, "click_feed", CLICK_FEED_SCHEMA, max_files)
-    run_to_end(store_clicks(stream, f"{out}/clicks", f"{out}/rejects", f"{out}/checkpoint", available_now=True))
+    run_to_end(stream_log_clicks(stream, f"{out}/clicks", f"{out}/rejects", f"{out}/checkpoint", available_now=True))
     return read_clicks(spark, f"{out}/clicks")
 
 
@@ -204,6 +218,8 @@ FROM feed_lines f JOIN videos v ON f.value = v.video_id WHERE f.channel = 9999 G
 
 TELEMETRY_STREAM_INGEST_SQL = telemetry.TELEMETRY_BATCH_INGEST_SQL
 
+READINGS_COMPACTION_SQL = telemetry.TELEMETRY_BATCH_INGEST_SQL
+
 CLICK_STREAM_STORE_SQL = clicks.STAMPED_CLICKS_SQL + """
 SELECT DISTINCT seq, video_id, click_id, arrived_at AS clicked_at FROM clicks WHERE ok"""
 

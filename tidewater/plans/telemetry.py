@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.packets import float32_from_bits
-from tidewater.functions.timeparts import epoch_seconds_floor
+from tidewater.functions.timeparts import epoch_seconds_floor, floor_to_seconds
+from tidewater.operators.aggregates import pivot_readings
 from tidewater.operators.layout import spread
 from tidewater.operators.records import decode_packets, parse_envelopes
 from tidewater.session import run_folder
@@ -103,6 +104,15 @@ def telemetry_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{out}/rejects")
 
 
+def telemetry_reject_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected records per UTC arrival day and reason, with the first and last sequence
+    number: a daily quality report on the raw feed."""
+    rejects = rejected_records(device_log(spark, folder))
+    return rejects.groupBy(floor_to_seconds("received_at", 86400).alias("day_start"), "error").agg(
+        F.count(F.lit(1)).alias("n"), F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq")
+    )
+
+
 # ---------------------------------------------------------------- ingest
 
 
@@ -161,15 +171,7 @@ def readings_wide_pivot(spark: SparkSession, folder: str) -> DataFrame:
     mapping = types.orderBy("data_type").limit(1024).collect()
     names = [r["column_name"] for r in mapping]
     codes = {int(r["data_type"]): r["column_name"] for r in mapping}
-    latest = current_readings(spark, folder)
-    name_of = F.create_map(*[x for code, name in codes.items() for x in (F.lit(code), F.lit(name))])
-    mapped = latest.select("device_id", "sample_time", name_of[F.col("data_type")].alias("column_name"), "value_bits")
-    wide = (
-        mapped.where(F.col("column_name").isNotNull())
-        .groupBy("device_id", "sample_time")
-        .pivot("column_name", names)
-        .agg(F.max("value_bits"))
-    )
+    wide = pivot_readings(current_readings(spark, folder), codes, value="value_bits")
     return wide.select("device_id", "sample_time", *[float32_from_bits(F.col(n)).alias(n) for n in names])
 
 
@@ -463,3 +465,8 @@ TOP_DEVICES_BY_RECORDS_SQL = _records_sql() + """, counts AS (
 SELECT * FROM ranked WHERE rank <= 10"""
 
 DEVICE_LOG_COMPACTED_SQL = "SELECT seq, received_at, value FROM device_log"
+
+TELEMETRY_REJECT_SUMMARY_SQL = _records_sql() + """
+SELECT make_timestamp(epoch_us(received_at) // 86400000000 * 86400000000) AS day_start, error,
+       count(*) AS n, min(seq) AS first_seq, max(seq) AS last_seq
+FROM checked WHERE error IS NOT NULL GROUP BY ALL"""

@@ -25,6 +25,7 @@ from tidewater.operators.records import decode_packets, parse_envelopes, stamp_c
 from tidewater.plans.telemetry import READING_KEY, latest_readings, readings_table
 from tidewater.operators.layout import spread
 from tidewater.sources.keyed_batches import BATCH_COLUMN, make_folder, read_batches, read_latest, write_batch
+from tidewater.sources.sinks import latest_per_key
 from tidewater.streaming.runner import DEFAULT_TRIGGER, split_writer, start
 
 # Raw queue records as delivered.
@@ -131,6 +132,42 @@ def ingest_telemetry(
     return start(raw, handle, checkpoint, "append", trigger, available_now)
 
 
+def stream_upsert(
+    stream: DataFrame,
+    path: str,
+    key: list[str],
+    order: list[str],
+    checkpoint: str,
+    trigger: str | None = DEFAULT_TRIGGER,
+    available_now: bool = False,
+    reset: bool = False,
+) -> StreamingQuery:
+    """Apply every micro-batch of a stream to a keyed table at ``path``.
+
+    Each batch writes its latest row per ``key`` (by ``order``) to its own ``batch_id``
+    folder; :func:`tidewater.sources.keyed_batches.read_latest` with the same key and order
+    gives the table. Replaying a batch rewrites the same folder, so it changes nothing.
+    """
+    spark = stream.sparkSession
+    ensure_batch_table(spark, path, stream.schema, reset)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(latest_per_key(batch, key, order), path, batch_id)
+
+    return start(stream, handle, checkpoint, "append", trigger, available_now)
+
+
+def compact_readings(spark: SparkSession, readings_path: str, target: str) -> DataFrame:
+    """Fold all micro-batch folders of a readings table into one snapshot at ``target``.
+
+    Readers of the snapshot no longer merge batches; the stream keeps appending batches to
+    ``readings_path``, and a later compaction folds them again.
+    """
+    latest = read_latest(spark, readings_path, STORED_READINGS, READING_KEY, order=["received_at", "seq"])
+    latest.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
 def read_readings(spark: SparkSession, readings_path: str) -> DataFrame:
     """The readings table: the latest reading per key over all batches, by (received_at, seq)."""
     latest = read_latest(
@@ -150,7 +187,7 @@ def read_rejects(spark: SparkSession, rejects_path: str) -> DataFrame:
 # ---------------------------------------------------------------- clicks
 
 
-def store_clicks(
+def stream_log_clicks(
     stream: DataFrame,
     clicks_path: str,
     rejects_path: str,
