@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.sources.sinks import DEFAULT_BROADCAST_ROWS, bounded_broadcast
+from tidewater.sources.sinks import DEFAULT_BROADCAST_BYTES, bounded_broadcast
 
 
 def union_all(a: DataFrame, b: DataFrame) -> DataFrame:
@@ -13,14 +13,18 @@ def union_all(a: DataFrame, b: DataFrame) -> DataFrame:
     return a.unionByName(b)
 
 
-def union_shared_keys(a: DataFrame, b: DataFrame, key: str, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def union_shared_keys(
+    a: DataFrame, b: DataFrame, key: str, max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES
+) -> DataFrame:
     """Rows of both sides whose ``key`` occurs on both sides; duplicates are kept.
 
-    Each side is semi-joined to the other side's distinct keys. Those key sets are
-    broadcast when their size is proven, so neither side's rows are shuffled.
+    Each side is semi-joined to the other side's distinct keys. A key set whose size
+    estimate is small is broadcast, so the other side's rows are not shuffled; larger
+    ones are not counted (that would compute them twice) and join by shuffle, with AQE
+    splitting a hot key.
     """
-    a_keys = bounded_broadcast(a.select(F.col(key).alias("_k")).distinct(), max_broadcast_rows)
-    b_keys = bounded_broadcast(b.select(F.col(key).alias("_k")).distinct(), max_broadcast_rows)
+    a_keys = bounded_broadcast(a.select(F.col(key).alias("_k")).distinct(), max_bytes=max_broadcast_bytes)
+    b_keys = bounded_broadcast(b.select(F.col(key).alias("_k")).distinct(), max_bytes=max_broadcast_bytes)
     return a.join(b_keys, a[key] == b_keys["_k"], "left_semi").unionByName(
         b.join(a_keys, b[key] == a_keys["_k"], "left_semi")
     )

@@ -14,16 +14,31 @@ from pyspark.sql import functions as F
 
 # Largest side, in rows, that the jobs broadcast after counting it.
 DEFAULT_BROADCAST_ROWS = 1_000_000
+# Largest side, by the planner's size estimate, that is broadcast without counting.
+DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after proving it has at most ``max_rows`` rows.
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df``: for file scans the bytes on disk of the
+    columns read, and for filters, projections and aggregates never more than their input."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
-    The check reads at most ``max_rows + 1`` rows. A larger side is returned unchanged,
-    so the planner and AQE pick a shuffled join for it.
+
+def bounded_broadcast(
+    df: DataFrame, max_rows: int | None = None, max_bytes: int = DEFAULT_BROADCAST_BYTES
+) -> DataFrame:
+    """Mark ``df`` for broadcast only when its size is proven small.
+
+    First the planner's estimate, which costs nothing: at most ``max_bytes`` means
+    broadcast. Otherwise, when ``max_rows`` is given, the rows are counted up to
+    ``max_rows + 1`` (one extra job over that side). A side that fails both checks is
+    returned unchanged, so the planner and AQE pick a shuffled join for it.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    if estimated_bytes(df) <= max_bytes:
+        return F.broadcast(df)
+    if max_rows is not None and df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
 
 
 def latest_per_key(
