@@ -76,3 +76,23 @@ def test_stream_upsert_keeps_latest_row_per_key(spark):
     run_to_end(stream_upsert(stream, f"{out}/t", ["k"], ["o"], f"{out}/c", available_now=True))
     table = read_latest(spark, f"{out}/t", schema, ["k"], order=["o"])
     assert sorted(tuple(r) for r in table.select("k", "v").fillna("null").collect()) == [("a", "2"), ("b", "null"), ("c", "9")]
+
+
+def test_reset_starts_an_empty_generation_without_deleting(spark):
+    import os
+
+    from pyspark.sql.types import LongType, StructField, StructType
+
+    from tidewater.sources.keyed_batches import open_table, read_batches, write_batch
+
+    schema = StructType([StructField("k", LongType())])
+    path = os.path.join(tempfile.mkdtemp(prefix="generations-"), "table")
+    first = open_table(spark, path)
+    write_batch(spark.createDataFrame([(1,), (2,)], schema), first, 0)
+    assert open_table(spark, path) == first
+    assert read_batches(spark, path, schema).count() == 2
+    second = open_table(spark, path, reset=True)
+    assert read_batches(spark, path, schema).count() == 0
+    write_batch(spark.createDataFrame([(3,)], schema), second, 0)
+    assert [r.k for r in read_batches(spark, path, schema).collect()] == [3]
+    assert os.path.isdir(first)

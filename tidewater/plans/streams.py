@@ -98,7 +98,7 @@ def running_click_counts(stream: DataFrame) -> DataFrame:
 
 def _run_complete(spark: SparkSession, result: DataFrame, name: str, schema: StructType, out: str | None) -> DataFrame:
     out = out or run_folder(spark, name)
-    run_to_end(start(result, batch_writer(f"{out}/result"), f"{out}/checkpoint", "complete", available_now=True))
+    run_to_end(start(result, batch_writer(spark, f"{out}/result"), f"{out}/checkpoint", "complete", available_now=True))
     return read_last_batch(spark, f"{out}/result", schema)
 
 
@@ -138,7 +138,7 @@ def _run_update(
     spark: SparkSession, result: DataFrame, name: str, schema: StructType, key: list[str], out: str | None
 ) -> DataFrame:
     out = out or run_folder(spark, name)
-    run_to_end(start(result, batch_writer(f"{out}/result"), f"{out}/checkpoint", "update", available_now=True))
+    run_to_end(start(result, batch_writer(spark, f"{out}/result"), f"{out}/checkpoint", "update", available_now=True))
     return read_upserted(spark, f"{out}/result", schema, key)
 
 

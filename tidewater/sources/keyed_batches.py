@@ -1,9 +1,14 @@
 """A keyed table kept as one folder per micro-batch, merged on read.
 
-Each micro-batch overwrites ``path/batch_id=N``, so re-running batch ``N`` after a
-failure replaces its own output and nothing else: replay is idempotent. A reader takes
-the latest row per key by an order carried in the rows, so the table does not depend
-on how the input was cut into batches. Compaction is the same read written elsewhere.
+Each micro-batch overwrites ``batch_id=N`` of the table's current generation, so
+re-running batch ``N`` after a failure replaces its own output and nothing else: replay
+is idempotent. A reader takes the latest row per key by an order carried in the rows, so
+the table does not depend on how the input was cut into batches. Compaction is the same
+read written elsewhere.
+
+A table at ``path`` lives in ``path/generation=G``. Resetting it starts generation
+``G + 1``, empty; readers only see the newest generation, so the old rows are dropped
+from the table without any file being deleted.
 """
 
 from __future__ import annotations
@@ -16,19 +21,36 @@ from pyspark.sql.types import LongType, StructField, StructType
 from tidewater.sources.sinks import latest_per_key
 
 BATCH_COLUMN = "batch_id"
+GENERATION = "generation"
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Replace the output of one micro-batch."""
-    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
+def open_table(spark: SparkSession, path: str, reset: bool = False) -> str:
+    """The folder a writer of the table at ``path`` writes its batches to.
+
+    The newest generation, created (empty) when the table does not exist yet; with
+    ``reset``, a new empty generation above the newest one.
+    """
+    newest = _generations(spark, path)
+    number = (max(newest) + 1 if reset else max(newest)) if newest else 0
+    folder = f"{path.rstrip('/')}/{GENERATION}={number}"
+    make_folder(spark, folder)
+    return folder
+
+
+def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
+    """Replace the output of one micro-batch in a folder given by :func:`open_table`."""
+    df.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
 
 
 def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """All rows of all batches, with a ``batch_id`` column; empty if none was written."""
+    """All rows of all batches of the newest generation, with a ``batch_id`` column;
+    empty if nothing was written."""
     full = StructType([*schema.fields, StructField(BATCH_COLUMN, LongType(), True)])
-    if not _exists(spark, path):
+    newest = _generations(spark, path)
+    if not newest:
         return spark.createDataFrame([], full)
-    return spark.read.schema(full).option("basePath", path).parquet(path)
+    folder = f"{path.rstrip('/')}/{GENERATION}={max(newest)}"
+    return spark.read.schema(full).option("basePath", folder).parquet(folder)
 
 
 def read_latest(
@@ -50,8 +72,13 @@ def make_folder(spark: SparkSession, path: str) -> None:
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _generations(spark: SparkSession, path: str) -> list[int]:
+    """Generation numbers present under ``path`` (a listing of one folder)."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    if not fs.exists(hpath):
+        return []
+    prefix = f"{GENERATION}="
+    names = [status.getPath().getName() for status in fs.listStatus(hpath) if status.isDirectory()]
+    return [int(n[len(prefix):]) for n in names if n.startswith(prefix) and n[len(prefix):].isdigit()]

@@ -24,7 +24,7 @@ from pyspark.sql.types import (
 from tidewater.operators.records import decode_packets, parse_envelopes, stamp_clicks
 from tidewater.plans.telemetry import READING_KEY, latest_readings, readings_table
 from tidewater.operators.layout import spread
-from tidewater.sources.keyed_batches import BATCH_COLUMN, make_folder, read_batches, read_latest, write_batch
+from tidewater.sources.keyed_batches import BATCH_COLUMN, open_table, read_batches, read_latest, write_batch
 from tidewater.sources.sinks import latest_per_key
 from tidewater.streaming.runner import DEFAULT_TRIGGER, split_writer, start
 
@@ -85,16 +85,6 @@ CLICK_REJECTS = StructType(
 )
 
 
-def ensure_batch_table(spark: SparkSession, path: str, schema: StructType, reset: bool = False) -> None:
-    """Create an empty batch table at ``path`` if absent; with ``reset``, replace it by an
-    empty one (a Spark overwrite). A reset needs a new checkpoint location as well."""
-    if reset:
-        empty = spark.createDataFrame([], StructType([*schema.fields, StructField(BATCH_COLUMN, LongType(), True)]))
-        empty.coalesce(1).write.mode("overwrite").partitionBy(BATCH_COLUMN).parquet(path)
-    else:
-        make_folder(spark, path)
-
-
 # ---------------------------------------------------------------- telemetry
 
 
@@ -115,17 +105,17 @@ def ingest_telemetry(
     :func:`read_readings`.
     """
     spark = stream.sparkSession
-    ensure_batch_table(spark, readings_path, STORED_READINGS, reset)
-    ensure_batch_table(spark, rejects_path, REJECTS, reset)
+    readings_folder = open_table(spark, readings_path, reset)
+    rejects_folder = open_table(spark, rejects_path, reset)
     raw = stream.select("seq", "received_at", "value")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_envelopes(spread(batch), "value", strict_compat).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             decoded = decode_packets(parsed.where(F.col("error").isNull()), "packet", keep_bits=True)
-            write_batch(latest_readings(decoded).select(*STORED_READINGS.fieldNames()), readings_path, batch_id)
+            write_batch(latest_readings(decoded).select(*STORED_READINGS.fieldNames()), readings_folder, batch_id)
             rejects = parsed.where(F.col("error").isNotNull()).select("seq", "received_at", "value", "error")
-            write_batch(rejects, rejects_path, batch_id)
+            write_batch(rejects, rejects_folder, batch_id)
         finally:
             parsed.unpersist()
 
@@ -148,11 +138,10 @@ def stream_upsert(
     folder; :func:`tidewater.sources.keyed_batches.read_latest` with the same key and order
     gives the table. Replaying a batch rewrites the same folder, so it changes nothing.
     """
-    spark = stream.sparkSession
-    ensure_batch_table(spark, path, stream.schema, reset)
+    folder = open_table(stream.sparkSession, path, reset)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(latest_per_key(batch, key, order), path, batch_id)
+        write_batch(latest_per_key(batch, key, order), folder, batch_id)
 
     return start(stream, handle, checkpoint, "append", trigger, available_now)
 
@@ -202,8 +191,8 @@ def stream_log_clicks(
     id and a redelivered copy of a click collapses onto the same key.
     """
     spark = stream.sparkSession
-    ensure_batch_table(spark, clicks_path, STORED_CLICKS, reset)
-    ensure_batch_table(spark, rejects_path, CLICK_REJECTS, reset)
+    clicks_folder = open_table(spark, clicks_path, reset)
+    rejects_folder = open_table(spark, rejects_path, reset)
     stamped = stamp_clicks(stream.select("seq", "arrived_at", "value"), "value", "arrived_at", "seq")
 
     def clicks(batch: DataFrame) -> DataFrame:
@@ -215,7 +204,7 @@ def stream_log_clicks(
     def rejects(batch: DataFrame) -> DataFrame:
         return batch.where(F.col("error").isNotNull()).select("seq", "arrived_at", "value")
 
-    handler = split_writer([(clicks_path, clicks), (rejects_path, rejects)])
+    handler = split_writer([(clicks_folder, clicks), (rejects_folder, rejects)])
     return start(stamped, handler, checkpoint, "append", trigger, available_now)
 
 

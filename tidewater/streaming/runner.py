@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tidewater.sources.keyed_batches import BATCH_COLUMN, read_batches, read_latest, write_batch
+from tidewater.sources.keyed_batches import BATCH_COLUMN, open_table, read_batches, read_latest, write_batch
 
 DEFAULT_TRIGGER = "4 seconds"
 
@@ -42,11 +42,12 @@ def start(
     return writer.start()
 
 
-def batch_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """A handler that writes each micro-batch's rows to ``path/batch_id=N``."""
+def batch_writer(spark, path: str, reset: bool = False) -> Callable[[DataFrame, int], None]:
+    """A handler that writes each micro-batch's rows to batch ``N`` of the table at ``path``."""
+    folder = open_table(spark, path, reset)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, path, batch_id)
+        write_batch(batch, folder, batch_id)
 
     return handle
 
@@ -54,7 +55,8 @@ def batch_writer(path: str) -> Callable[[DataFrame, int], None]:
 def split_writer(
     outputs: Sequence[tuple[str, Callable[[DataFrame], DataFrame]]],
 ) -> Callable[[DataFrame, int], None]:
-    """A handler that derives several outputs from one micro-batch, reading it once."""
+    """A handler that derives several outputs from one micro-batch, reading it once.
+    Each output folder comes from :func:`tidewater.sources.keyed_batches.open_table`."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist(StorageLevel.MEMORY_AND_DISK)
