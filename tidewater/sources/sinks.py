@@ -21,7 +21,10 @@ DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 def estimated_bytes(df: DataFrame) -> int:
     """The optimizer's size estimate of ``df``: for file scans the bytes on disk of the
     columns read, and for filters, projections and aggregates never more than their input."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:  # no estimate available: treat the side as large
+        return 2**63 - 1
 
 
 def bounded_broadcast(
