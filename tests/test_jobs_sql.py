@@ -47,6 +47,7 @@ CASES = {
     "video_activity_union_all": (V.video_activity_union_all, V.VIDEO_ACTIVITY_UNION_ALL_SQL),
     "video_activity_shared_keys": (V.video_activity_shared_keys, V.VIDEO_ACTIVITY_SHARED_KEYS_SQL),
     "video_activity_grouped_join": (V.video_activity_grouped_join, V.VIDEO_ACTIVITY_GROUPED_JOIN_SQL),
+    "playlist_name_variants": (V.playlist_name_variants, V.PLAYLIST_NAME_VARIANTS_SQL),
     "title_lines_of_year": (L.title_lines_of_year, L.TITLE_LINES_OF_YEAR_SQL),
     "year_genre_pairs": (L.year_genre_pairs, L.YEAR_GENRE_PAIRS_SQL),
     "title_length_stats": (L.title_length_stats, L.TITLE_LENGTH_STATS_SQL),

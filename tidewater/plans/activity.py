@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.functions.text import trim_control
 from tidewater.operators import aggregates as A
 from tidewater.operators import joins as J
 from tidewater.operators import setops as U
@@ -97,6 +98,26 @@ def ratings_first_row(spark: SparkSession, folder: str) -> DataFrame:
     return first_row(ratings(spark, folder), order).select("video_id", "user_id", "rating", "rated_at")
 
 
+def playlist_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Playlists of one user whose names differ only in case or outer spaces.
+
+    Names are normalised by trimming U+0000 to U+0020 and lower-casing; one row per
+    (user_id, normalised name) spelled in two or more ways, with the sorted spellings and
+    the number of entries under them. Grouping by user and name keeps a user with many
+    entries spread over their playlists, and only distinct spellings are collected.
+    """
+    rows = playlists(spark, folder).select(
+        "user_id", "playlist_name", F.lower(trim_control(F.col("playlist_name"))).alias("normalized_name")
+    )
+    per_spelling = rows.groupBy("user_id", "normalized_name", "playlist_name").agg(F.count(F.lit(1)).alias("n"))
+    grouped = per_spelling.groupBy("user_id", "normalized_name").agg(
+        F.sort_array(F.collect_list("playlist_name")).alias("variants"), F.sum("n").alias("n_entries")
+    )
+    return grouped.where(F.size("variants") >= 2).select(
+        "user_id", "normalized_name", "variants", F.col("n_entries").cast("bigint").alias("n_entries")
+    )
+
+
 # ---------------------------------------------------------------- set operations
 
 
@@ -169,3 +190,12 @@ WITH r AS (SELECT video_id, list_sort(list(user_id)) AS rating_users FROM rating
      p AS (SELECT movie_id AS video_id, list_sort(list(user_id)) AS playlist_users
            FROM playlists_by_user GROUP BY movie_id)
 SELECT r.video_id, r.rating_users, p.playlist_users FROM r JOIN p ON r.video_id = p.video_id"""
+
+PLAYLIST_NAME_VARIANTS_SQL = r"""
+WITH rows AS (
+  SELECT user_id, playlist_name,
+         lower(regexp_replace(playlist_name, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')) AS normalized_name
+  FROM playlists_by_user
+)
+SELECT user_id, normalized_name, list_sort(list(DISTINCT playlist_name)) AS variants, count(*) AS n_entries
+FROM rows GROUP BY user_id, normalized_name HAVING count(DISTINCT playlist_name) >= 2"""

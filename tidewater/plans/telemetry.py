@@ -30,6 +30,9 @@ READING_KEY = ["device_id", "sample_time", "data_type"]
 ARRIVAL_ORDER = ["received_at", "seq"]
 READING_COLUMNS = ["device_id", "sample_time", "data_type", "data_value", "data_crc"]
 
+# Most reading types the wide pivot turns into columns.
+MAX_READING_TYPES = 1024
+
 # Split point of the incremental merge: records received before it form the target.
 MERGE_CUTOFF = dt.datetime(2025, 3, 16, tzinfo=dt.timezone.utc)
 
@@ -167,8 +170,11 @@ def readings_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
 def readings_wide_pivot(spark: SparkSession, folder: str) -> DataFrame:
     """One row per device and sample time with one column per mapped reading type."""
     types = read_table(spark, folder, "reading_types")
-    # reading_types is a fixed lookup; its names become columns, so it is read once (bounded).
-    mapping = types.orderBy("data_type").limit(1024).collect()
+    # reading_types is a small fixed lookup whose names become columns, so the driver reads
+    # it; more than MAX_READING_TYPES rows is refused rather than cut.
+    mapping = types.orderBy("data_type").limit(MAX_READING_TYPES + 1).collect()
+    if len(mapping) > MAX_READING_TYPES:
+        raise ValueError(f"reading_types has more than {MAX_READING_TYPES} rows; too many columns to pivot")
     names = [r["column_name"] for r in mapping]
     codes = {int(r["data_type"]): r["column_name"] for r in mapping}
     wide = pivot_readings(current_readings(spark, folder), codes, value="value_bits")
