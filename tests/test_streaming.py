@@ -7,7 +7,7 @@ import pytest
 from tests.helpers import add_parts, assert_same_bag, copy_table, duck, duck_rows, split_table, spark_rows
 from tidewater.plans import streams as S
 
-# (job, reference SQL, table streamed, extra tables)
+# (job, SQL statement of its result, table streamed, extra tables)
 CASES = {
     "telemetry_stream_ingest": (S.telemetry_stream_ingest, S.TELEMETRY_STREAM_INGEST_SQL, "device_log", []),
     "readings_compaction": (S.readings_compaction, S.READINGS_COMPACTION_SQL, "device_log", []),

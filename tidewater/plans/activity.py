@@ -145,7 +145,7 @@ def video_activity_grouped_join(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the results stated in SQL (DuckDB)
 
 RATING_ORPHANS_SQL = """
 SELECT r.video_id, r.user_id, r.rating, r.rated_at FROM ratings_by_video r

@@ -288,7 +288,7 @@ def videos_clustered_by_release_date(spark: SparkSession, folder: str, partition
     return cluster_by_key(videos(spark, folder), ["release_date"], partitions, cache=True).select(*VIDEO_COLUMNS)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the results stated in SQL (DuckDB)
 # Independent statements of what the jobs above return, for DuckDB over the same tables.
 
 _ACTOR = "'Marlow Quennick'"

@@ -83,7 +83,7 @@ def click_distinct_videos_approx(spark: SparkSession, folder: str, rsd: float =
     return approx_distinct_by_key(clicks, [floor_to_seconds("arrived_at", DAY).alias("day_start")], "video_id", rsd)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the results stated in SQL (DuckDB)
 
 # Valid click lines with their lower-case id and version-1 click id: time fields from
 # arrived_at in 100 ns units since 1582-10-15, clock sequence and node from seq.

@@ -38,7 +38,7 @@ def feed_distinct_values_approx(spark: SparkSession, folder: str, rsd: float = 0
     return approx_distinct_by_key(rows, keys, "value", rsd)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the results stated in SQL (DuckDB)
 
 FEED_TOP_VALUES_PER_WINDOW_SQL = """
 WITH counts AS (

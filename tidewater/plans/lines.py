@@ -41,7 +41,7 @@ def catalog_field_counts(spark: SparkSession, folder: str) -> DataFrame:
     return A.count_fields(lines(spark, folder, "catalog_csv"), "value", ",", skip=1, out="field")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the results stated in SQL (DuckDB)
 
 _KEPT_LINES = r"""
 WITH parts AS (

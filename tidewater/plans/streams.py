@@ -184,7 +184,7 @@ def feed_enriched_counts(spark: SparkSession, folder: str, max_files: int | None
     return _run_update(spark, result, "feed_enriched_counts", schema, ["window_start", "video_id"], out)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the results stated in SQL (DuckDB)
 
 _WINDOW_4S = "make_timestamp(epoch_us(arrived_at) // 4000000 * 4000000)"
 

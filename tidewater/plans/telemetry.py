@@ -313,7 +313,7 @@ def partition_profile(spark: SparkSession, folder: str) -> DataFrame:
     return profile(read_table(spark, folder, "device_log"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the results stated in SQL (DuckDB)
 # Independent statements of what the jobs above return, for DuckDB over the same tables
 # registered as views under their own names. The tests compare each job with its SQL.
 
