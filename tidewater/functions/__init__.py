@@ -13,7 +13,10 @@ from tidewater.functions.packets import (
     envelope_fields,
     float32_from_bits,
     packet_byte,
+    packet_payload,
     packet_value_bits,
+    payload_byte,
+    value_bits_from_payload,
     signed_byte,
 )
 from tidewater.functions.uuids import is_uuid, time_based_uuid
@@ -30,7 +33,10 @@ __all__ = [
     "envelope_error",
     "float32_from_bits",
     "packet_byte",
+    "packet_payload",
     "packet_value_bits",
+    "payload_byte",
+    "value_bits_from_payload",
     "signed_byte",
     "is_uuid",
     "time_based_uuid",

@@ -70,6 +70,17 @@ def envelope_error(count: Column, fields: list[Column]) -> Column:
     )
 
 
+def packet_payload(packet: Column) -> Column:
+    """Bytes 4 to 9 of a hex packet as one 48-bit ``bigint`` (byte 4 highest), so a
+    single hex conversion serves the type, the value and the check byte."""
+    return F.conv(F.substring(packet, 9, 12), 16, 10).cast("bigint")
+
+
+def payload_byte(payload: Column, index: int) -> Column:
+    """Byte ``index`` (4 to 9) of a packet, unsigned, from :func:`packet_payload`."""
+    return F.shiftright(payload, 8 * (9 - index)).bitwiseAND(0xFF)
+
+
 def packet_byte(packet: Column, index: int) -> Column:
     """Byte ``index`` of a hex packet as an unsigned int (0-255)."""
     return F.conv(F.substring(packet, 2 * index + 1, 2), 16, 10).cast("int")
@@ -80,15 +91,19 @@ def signed_byte(unsigned: Column) -> Column:
     return unsigned - F.when(unsigned >= 128, F.lit(256)).otherwise(F.lit(0))
 
 
-def packet_value_bits(packet: Column) -> Column:
+def value_bits_from_payload(payload: Column) -> Column:
     """Bytes 5-8 read little-endian as the 32 raw bits of the value, a ``bigint``."""
-    reordered = F.concat(
-        F.substring(packet, 17, 2),
-        F.substring(packet, 15, 2),
-        F.substring(packet, 13, 2),
-        F.substring(packet, 11, 2),
+    return (
+        F.shiftleft(payload_byte(payload, 8), 24)
+        .bitwiseOR(F.shiftleft(payload_byte(payload, 7), 16))
+        .bitwiseOR(F.shiftleft(payload_byte(payload, 6), 8))
+        .bitwiseOR(payload_byte(payload, 5))
     )
-    return F.conv(reordered, 16, 10).cast("bigint")
+
+
+def packet_value_bits(packet: Column) -> Column:
+    """Bytes 5-8 of a hex packet read little-endian as the 32 raw bits of the value."""
+    return value_bits_from_payload(packet_payload(packet))
 
 
 def float32_from_bits(bits: Column) -> Column:

@@ -14,9 +14,10 @@ from tidewater.functions.packets import (
     envelope_field,
     envelope_fields,
     float32_from_bits,
-    packet_byte,
-    packet_value_bits,
+    packet_payload,
+    payload_byte,
     signed_byte,
+    value_bits_from_payload,
 )
 from tidewater.functions.uuids import is_uuid, time_based_uuid
 
@@ -55,13 +56,15 @@ def decode_packets(df: DataFrame, packet: str = "packet", keep_bits: bool = Fals
 
     With ``keep_bits`` the raw 32 bits of the value are kept as ``value_bits``: grouping
     on them compares values bit-exactly, whereas Spark folds -0.0 into 0.0 in keys.
+    Bytes 4 to 9 are converted from hex once and split with bit operations.
     """
-    pk = F.col(packet)
     out = (
-        df.withColumn("value_bits", packet_value_bits(pk))
-        .withColumn("data_type", signed_byte(packet_byte(pk, 4)))
+        df.withColumn("_payload", packet_payload(F.col(packet)))
+        .withColumn("value_bits", value_bits_from_payload(F.col("_payload")))
+        .withColumn("data_type", signed_byte(payload_byte(F.col("_payload"), 4).cast("int")))
+        .withColumn("data_crc", payload_byte(F.col("_payload"), 9).cast("int"))
         .withColumn("data_value", float32_from_bits(F.col("value_bits")))
-        .withColumn("data_crc", packet_byte(pk, 9))
+        .drop("_payload")
     )
     return out if keep_bits else out.drop("value_bits")
 
