@@ -18,12 +18,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.packets import float32_from_bits
-from tidewater.functions.timeparts import epoch_seconds_floor, floor_to_seconds
+from tidewater.functions.timeparts import epoch_seconds_floor, floor_to_seconds, instant_sequence_order
 from tidewater.operators.aggregates import pivot_readings
 from tidewater.operators.layout import spread
 from tidewater.operators.records import decode_packets, parse_envelopes
 from tidewater.session import run_folder
-from tidewater.sources.sinks import latest_per_key, upsert, write_table
+from tidewater.sources.sinks import upsert, write_table
 from tidewater.sources.tables import read_table
 
 READING_KEY = ["device_id", "sample_time", "data_type"]
@@ -61,12 +61,12 @@ def latest_readings(records: DataFrame) -> DataFrame:
     """One row per reading key, from the record with the greatest (received_at, seq).
 
     Returns the key, ``value_bits``, ``data_crc`` and the winning ``received_at``/``seq``.
+    Every aggregate is a ``max_by`` over one fixed-width ordering (the pair packed into a
+    decimal), so Spark runs a hash aggregate with a partial step before the shuffle.
     """
-    return latest_per_key(
-        records.select(*READING_KEY, "value_bits", "data_crc", *ARRIVAL_ORDER),
-        READING_KEY,
-        ARRIVAL_ORDER,
-        columns=["value_bits", "data_crc", *ARRIVAL_ORDER],
+    order = instant_sequence_order("received_at", "seq")
+    return records.groupBy(*READING_KEY).agg(
+        *[F.max_by(c, order).alias(c) for c in ["value_bits", "data_crc", *ARRIVAL_ORDER]]
     )
 
 
@@ -261,19 +261,20 @@ def reading_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     records = valid_records(device_log(spark, folder))
     versions = records.groupBy(*READING_KEY, "value_bits", "data_crc").agg(
         F.count(F.lit(1)).alias("n"),
-        F.max(F.struct(*ARRIVAL_ORDER)).alias("newest"),
+        F.max(instant_sequence_order("received_at", "seq")).alias("newest"),
     )
     per_key = versions.groupBy(*READING_KEY).agg(
         F.count(F.lit(1)).alias("n_versions"),
         F.sum("n").alias("n_records"),
-        F.max_by(F.struct("value_bits", "data_crc"), "newest").alias("kept"),
+        F.max_by("value_bits", "newest").alias("kept_bits"),
+        F.max_by("data_crc", "newest").alias("kept_crc"),
     )
     return per_key.where(F.col("n_versions") >= 2).select(
         *READING_KEY,
         "n_versions",
         "n_records",
-        float32_from_bits(F.col("kept.value_bits")).alias("kept_value"),
-        F.col("kept.data_crc").alias("kept_crc"),
+        float32_from_bits(F.col("kept_bits")).alias("kept_value"),
+        "kept_crc",
     )
 
 
