@@ -142,14 +142,15 @@ def merge_readings(target: DataFrame, updates: DataFrame) -> DataFrame:
     """Upsert decoded update records into a readings table keyed on device, time and type.
 
     ``target`` has the key, ``value_bits`` and ``data_crc``; ``updates`` are decoded
-    records. The newest update per key by (received_at, seq) wins.
+    records. The newest update per key by (received_at, seq) wins; it is picked by the
+    same hash aggregate as the readings themselves before the merge join.
     """
     return upsert(
         target.select(*READING_KEY, "value_bits", "data_crc"),
-        updates.select(*READING_KEY, "value_bits", "data_crc", *ARRIVAL_ORDER),
+        latest_readings(updates).select(*READING_KEY, "value_bits", "data_crc"),
         READING_KEY,
         columns=["value_bits", "data_crc"],
-        order=ARRIVAL_ORDER,
+        updates_unique=True,
     )
 
 

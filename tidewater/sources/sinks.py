@@ -78,19 +78,26 @@ def upsert(
     key: Sequence[str],
     columns: Sequence[str] | None = None,
     order: Sequence[str] | None = None,
+    updates_unique: bool = False,
 ) -> DataFrame:
     """Insert new keys and overwrite ``columns`` of existing keys; other columns survive.
 
     Within ``updates`` the last row per key by ``order`` wins (then the greatest
     values, so the result never depends on input order). A matched update writes
     its value even when that value is null. Update rows with a null key are rejected.
-    Returns the merged table; write it to a new location.
+    With ``updates_unique`` the caller has already reduced the updates to one row per
+    key and that step is skipped. Returns the merged table; write it to a new location.
     """
     key = list(key)
     order = list(order or [])
     cols = list(columns) if columns is not None else [c for c in updates.columns if c not in key and c not in order]
     carried = list(dict.fromkeys([*cols, *order]))
-    latest = latest_per_key(updates.select(*key, *carried), key, order, columns=carried)
+    if updates_unique:
+        latest = updates.select(*key, *carried)
+        for c in key:
+            latest = latest.where(F.col(c).isNotNull())
+    else:
+        latest = latest_per_key(updates.select(*key, *carried), key, order, columns=carried)
     marked = latest.select(*key, *[F.col(c).alias(f"_new_{c}") for c in cols]).withColumn("_matched", F.lit(True))
     merged = target.join(marked, on=key, how="full_outer")
     matched = F.coalesce(F.col("_matched"), F.lit(False))
