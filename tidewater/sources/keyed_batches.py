@@ -38,8 +38,16 @@ def open_table(spark: SparkSession, path: str, reset: bool = False) -> str:
 
 
 def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
-    """Replace the output of one micro-batch in a folder given by :func:`open_table`."""
-    df.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
+    """Write the output of one micro-batch in a folder given by :func:`open_table`.
+
+    A replayed batch whose output was committed before (its ``_SUCCESS`` marker exists)
+    holds the same rows, so it is left as it is; output of the same batch that never
+    committed is replaced.
+    """
+    target = f"{folder.rstrip('/')}/{BATCH_COLUMN}={batch_id}"
+    if _file_exists(df.sparkSession, f"{target}/_SUCCESS"):
+        return
+    df.write.mode("overwrite").parquet(target)
 
 
 def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -72,6 +80,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
 
 
+def _file_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def _generations(spark: SparkSession, path: str) -> list[int]:
     """Generation numbers present under ``path`` (a listing of one folder)."""
     jvm = spark.sparkContext._jvm

@@ -185,11 +185,12 @@ def split_by_membership(
 def write_table(
     df: DataFrame,
     path: str,
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
     partition_by: Sequence[str] = (),
     files: int | None = None,
 ) -> str:
-    """Write ``df`` as parquet; ``files`` fixes the number of output files per write."""
+    """Write ``df`` as parquet to a new location (pass ``mode`` to append or replace);
+    ``files`` fixes the number of output files."""
     if files is not None:
         df = df.repartition(files)
     writer = df.write.mode(mode)

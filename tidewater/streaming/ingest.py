@@ -150,10 +150,11 @@ def compact_readings(spark: SparkSession, readings_path: str, target: str) -> Da
     """Fold all micro-batch folders of a readings table into one snapshot at ``target``.
 
     Readers of the snapshot no longer merge batches; the stream keeps appending batches to
-    ``readings_path``, and a later compaction folds them again.
+    ``readings_path``, and a later compaction folds them again into a new ``target``
+    (an existing one is never overwritten).
     """
     latest = read_latest(spark, readings_path, STORED_READINGS, READING_KEY, order=["received_at", "seq"])
-    latest.write.mode("overwrite").parquet(target)
+    latest.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 
 

@@ -9,7 +9,8 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -42,7 +43,7 @@ def start(
     return writer.start()
 
 
-def batch_writer(spark, path: str, reset: bool = False) -> Callable[[DataFrame, int], None]:
+def batch_writer(spark: SparkSession, path: str, reset: bool = False) -> Callable[[DataFrame, int], None]:
     """A handler that writes each micro-batch's rows to batch ``N`` of the table at ``path``."""
     folder = open_table(spark, path, reset)
 
@@ -77,15 +78,15 @@ def run_to_end(query: StreamingQuery) -> None:
         raise RuntimeError(str(error))
 
 
-def read_upserted(spark, path: str, schema: StructType, key: Sequence[str], order: Sequence[str] = (BATCH_COLUMN,)) -> DataFrame:
+def read_upserted(
+    spark: SparkSession, path: str, schema: StructType, key: Sequence[str], order: Sequence[str] = (BATCH_COLUMN,)
+) -> DataFrame:
     """The latest row per key over all batches written by an update-mode query."""
     return read_latest(spark, path, schema, key, order)
 
 
-def read_last_batch(spark, path: str, schema: StructType) -> DataFrame:
+def read_last_batch(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The rows of the newest batch written by a complete-mode query."""
-    from pyspark.sql import functions as F
-
     rows = read_batches(spark, path, schema)
     newest = rows.select(F.max(BATCH_COLUMN)).scalar()
     return rows.where(F.col(BATCH_COLUMN) == newest).drop(BATCH_COLUMN)
