@@ -47,3 +47,28 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{name}/{uuid.uuid4().hex}"
+
+
+def scale_settings(input_bytes: int, partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+    """Session settings for a cluster reading about ``input_bytes`` of parquet.
+
+    Scans split input into ``partition_bytes`` pieces. Shuffles start from one reduce
+    partition per GiB of input (projection and partial aggregation shrink what is
+    shuffled), capped at 32,768 so map-by-reduce block counts stay manageable; AQE then
+    coalesces small partitions and splits skewed ones. Streams keep state in RocksDB so
+    large key sets spill to disk instead of the heap.
+    """
+    partitions = min(32_768, max(200, input_bytes // (1024**3)))
+    size = f"{partition_bytes // (1024 * 1024)}m"
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": size,
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": size,
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.ui.enabled": "false",
+    }
