@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import is_plain_decimal, jvm_split, one_decimal_label, trim_control
+from tidewater.session import checkpoint_root
 
 
 def count_by_key(df: DataFrame, keys: Sequence[str], out: str = "n") -> DataFrame:
@@ -176,6 +177,10 @@ def approx_distinct_by_key(
     keyed = df.select(*named, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
     names = [c for c in keyed.columns if c != "_v"]
     sketch = keyed.groupBy(*names).agg(F.approx_count_distinct("_v", rsd).alias("_approx"))
+    # One row per group: checkpointed so the scan and sketch run once, though the plan
+    # reads the estimates twice (to pick small groups and to answer the large ones).
+    checkpoint_root(df.sparkSession)
+    sketch = sketch.checkpoint(eager=True)
     small = sketch.where(F.col("_approx") < exact_below).select(*names)
     exact = (
         keyed.join(small, names, "left_semi")
