@@ -50,8 +50,20 @@ def _norm(v):
     return v
 
 
+def _as_utc(value, zone):
+    """Spark hands timestamps to Python as naive times in the session time zone."""
+    if isinstance(value, dt.datetime) and value.tzinfo is None:
+        return value.replace(tzinfo=zone)
+    if isinstance(value, (list, tuple)):
+        return type(value)(_as_utc(v, zone) for v in value)
+    return value
+
+
 def spark_rows(df) -> list[tuple]:
-    return [tuple(_norm(x) for x in r) for r in df.collect()]
+    from zoneinfo import ZoneInfo
+
+    zone = ZoneInfo(df.sparkSession.conf.get("spark.sql.session.timeZone"))
+    return [tuple(_norm(_as_utc(x, zone)) for x in r) for r in df.collect()]
 
 
 def duck_rows(con, sql: str) -> list[tuple]:
