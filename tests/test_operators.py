@@ -121,6 +121,9 @@ def test_aggregates(spark):
     lines = spark.createDataFrame([("1,a, a,,b,,",)], "value string")
     assert bag(A.count_fields(lines)) == rows(("", 1), (" a", 1), ("a", 1), ("b", 1))
     assert A.table_summary(empty.withColumn("n", F.lit(1)), "n").collect()[0][1] == 0
+    orders = spark.createDataFrame([(1, 20, "b"), (1, 10, "a"), (2, 5, "c"), (1, 10, "a")], "c int, k int, s string")
+    lists = {r.c: (r.n, [tuple(v) for v in r["values"]]) for r in A.collect_by_key(orders, ["c"], ["k", "s"]).collect()}
+    assert lists == {1: (3, [(10, "a"), (10, "a"), (20, "b")]), 2: (1, [(5, "c")])}
 
 
 def test_approx_distinct_exact_for_small_groups(spark):

@@ -16,12 +16,17 @@ def count_by_key(df: DataFrame, keys: Sequence[str], out: str = "n") -> DataFram
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(out))
 
 
-def collect_by_key(df: DataFrame, keys: Sequence[str], value: str, out: str = "values", n: str | None = "n") -> DataFrame:
+def collect_by_key(
+    df: DataFrame, keys: Sequence[str], value: str | Sequence[str], out: str = "values", n: str | None = "n"
+) -> DataFrame:
     """Every ``value`` of each key as a sorted list, duplicates kept, with its length.
 
-    The list of a key is one value of the output, so it is built whole for that key.
+    ``value`` may name several columns; the list then holds structs of them, sorted field
+    by field. The list of a key is one value of the output, so it is built whole for
+    that key.
     """
-    grouped = df.groupBy(*keys).agg(F.sort_array(F.collect_list(value)).alias(out))
+    item = F.col(value) if isinstance(value, str) else F.struct(*[F.col(c) for c in value])
+    grouped = df.groupBy(*keys).agg(F.sort_array(F.collect_list(item)).alias(out))
     if n:
         grouped = grouped.select(*keys, F.size(out).cast("bigint").alias(n), out)
     return grouped
