@@ -96,3 +96,13 @@ def test_reset_starts_an_empty_generation_without_deleting(spark):
     write_batch(spark.createDataFrame([(3,)], schema), second, 0)
     assert [r.k for r in read_batches(spark, path, schema).collect()] == [3]
     assert os.path.isdir(first)
+
+
+def test_bounded_state_options_keep_results_on_ordered_input(spark, sf_dir):
+    folder = tempfile.mkdtemp(prefix="stream-src-")
+    split_table(sf_dir, "click_feed", folder, parts=3)
+    result = S.click_running_counts(spark, folder, max_files=1, dedupe_horizon="1 day")
+    assert_same_bag(spark_rows(result), duck_rows(duck(sf_dir), S.CLICK_RUNNING_COUNTS_SQL), "dedupe horizon")
+    split_table(sf_dir, "feed_lines", folder, parts=3)
+    counts = S.feed_value_counts(spark, folder, max_files=1, watermark="1 hour")
+    assert_same_bag(spark_rows(counts), duck_rows(duck(sf_dir), S.FEED_VALUE_COUNTS_SQL), "watermark")

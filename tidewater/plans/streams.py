@@ -1,8 +1,10 @@
 """Streaming jobs over a folder of tables, run to completion and read back.
 
 Each job streams a table of the folder (``availableNow``: everything present, in as
-many micro-batches as ``max_files_per_trigger`` allows), keeps its checkpoint and
-output under the session's checkpoint folder, and returns the resulting table. The
+many micro-batches as ``max_files`` allows), keeps its checkpoint and output under the
+session's checkpoint folder (or ``out``), and returns the resulting table. Windowed
+counts take an optional ``watermark`` that bounds their state in update mode; by
+default nothing is dropped. The
 same functions of :mod:`tidewater.streaming` run unbounded with a processing-time
 trigger in production.
 """
@@ -89,10 +91,19 @@ def click_stream_store(spark: SparkSession, folder: str, max_files: int | None =
 # ---------------------------------------------------------------- running counts (complete mode)
 
 
-def running_click_counts(stream: DataFrame) -> DataFrame:
-    """All-time clicks per video: valid lines, each seq once across batches."""
+def running_click_counts(stream: DataFrame, dedupe_horizon: str | None = None) -> DataFrame:
+    """All-time clicks per video: valid lines, each seq once across batches.
+
+    Without ``dedupe_horizon`` every seq seen stays in the dedupe state, so a copy of a
+    click is dropped however late it comes. With a horizon such as ``"1 day"``, copies are
+    only recognised within that much event time, which bounds the state.
+    """
     clicks = stamp_clicks(stream, "value", "arrived_at", "seq").where(F.col("error").isNull())
-    once = clicks.select("seq", "video_id").dropDuplicates(["seq"])
+    if dedupe_horizon:
+        keyed = clicks.select("seq", "video_id", "arrived_at").withWatermark("arrived_at", dedupe_horizon)
+        once = keyed.dropDuplicatesWithinWatermark(["seq"]).select("seq", "video_id")
+    else:
+        once = clicks.select("seq", "video_id").dropDuplicates(["seq"])
     return C.stream_running_counts(once, "video_id")
 
 
@@ -102,12 +113,18 @@ def _run_complete(spark: SparkSession, result: DataFrame, name: str, schema: Str
     return read_last_batch(spark, f"{out}/result", schema)
 
 
-def click_running_counts(spark: SparkSession, folder: str, max_files: int | None = None, out: str | None = None) -> DataFrame:
+def click_running_counts(
+    spark: SparkSession,
+    folder: str,
+    max_files: int | None = None,
+    out: str | None = None,
+    dedupe_horizon: str | None = None,
+) -> DataFrame:
     """Running click count per video over the click stream."""
     stream = _source(spark, folder, "click_feed", CLICK_FEED_SCHEMA, max_files)
     return _run_complete(
         spark,
-        running_click_counts(stream),
+        running_click_counts(stream, dedupe_horizon),
         "click_running_counts",
         _schema([("video_id", StringType()), ("n", LongType())]),
         out,
@@ -145,32 +162,46 @@ def _run_update(
 WINDOW_VALUE_COUNTS = [("window_start", TimestampType()), ("value", StringType()), ("n", LongType())]
 
 
-def feed_value_counts(spark: SparkSession, folder: str, max_files: int | None = None, out: str | None = None) -> DataFrame:
+def feed_value_counts(
+    spark: SparkSession, folder: str, max_files: int | None = None, out: str | None = None, watermark: str | None = None
+) -> DataFrame:
     """Occurrences of each line value on the main feed per 4-second window."""
-    result = C.stream_count_values(main_feed(spark, folder, max_files), "value", "arrived_at")
+    result = C.stream_count_values(main_feed(spark, folder, max_files), "value", "arrived_at", watermark=watermark)
     return _run_update(spark, result, "feed_value_counts", _schema(WINDOW_VALUE_COUNTS), ["window_start", "value"], out)
 
 
-def feed_word_counts(spark: SparkSession, folder: str, max_files: int | None = None, out: str | None = None) -> DataFrame:
+def feed_word_counts(
+    spark: SparkSession, folder: str, max_files: int | None = None, out: str | None = None, watermark: str | None = None
+) -> DataFrame:
     """Word counts on the main feed per 4-second window."""
-    result = C.stream_word_count(main_feed(spark, folder, max_files), "value", "arrived_at")
+    result = C.stream_word_count(main_feed(spark, folder, max_files), "value", "arrived_at", watermark=watermark)
     schema = _schema([("window_start", TimestampType()), ("word", StringType()), ("n", LongType())])
     return _run_update(spark, result, "feed_word_counts", schema, ["window_start", "word"], out)
 
 
-def feed_stream_join_counts(spark: SparkSession, folder: str, max_files: int | None = None, out: str | None = None) -> DataFrame:
+def feed_stream_join_counts(
+    spark: SparkSession, folder: str, max_files: int | None = None, out: str | None = None, watermark: str | None = None
+) -> DataFrame:
     """For values on both feeds in one 4-second window, the sum of both counts."""
     a = main_feed(spark, folder, max_files, MAIN_CHANNEL)
     b = main_feed(spark, folder, max_files, SECOND_CHANNEL)
-    result = C.stream_join_counts(a, b, "value", "arrived_at")
+    result = C.stream_join_counts(a, b, "value", "arrived_at", watermark=watermark)
     return _run_update(spark, result, "feed_stream_join_counts", _schema(WINDOW_VALUE_COUNTS), ["window_start", "value"], out)
 
 
-def feed_enriched_counts(spark: SparkSession, folder: str, max_files: int | None = None, out: str | None = None) -> DataFrame:
+def feed_enriched_counts(
+    spark: SparkSession, folder: str, max_files: int | None = None, out: str | None = None, watermark: str | None = None
+) -> DataFrame:
     """Video ids on the main feed per 4-second window, with the video's title and year."""
     videos = read_table(spark, folder, "videos")
     result = C.stream_enrich_counts(
-        main_feed(spark, folder, max_files), videos, "value", "video_id", ["title", "release_year"], "arrived_at"
+        main_feed(spark, folder, max_files),
+        videos,
+        "value",
+        "video_id",
+        ["title", "release_year"],
+        "arrived_at",
+        watermark=watermark,
     )
     schema = _schema(
         [
