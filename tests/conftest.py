@@ -16,10 +16,13 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session("tidewater-tests", cores="*", shuffle_partitions=8)
+    scratch = tempfile.mkdtemp(prefix="tidewater-tests-")
+    session = local_session(
+        "tidewater-tests", cores="*", shuffle_partitions=8, extra={"spark.sql.warehouse.dir": f"{scratch}/warehouse"}
+    )
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tidewater-tests-"))
+        session.conf.set("spark.checkpoint.dir", f"{scratch}/checkpoints")
     yield session
     session.stop()
 

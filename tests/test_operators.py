@@ -166,3 +166,5 @@ def test_scan_typed_renames_and_checks(spark):
     df = spark.createDataFrame([("t", "2020-01-01")], "title string, added_date string")
     typed = scan_typed(df, shape, renames={"added_date": "addedDate"})
     assert typed.columns == ["addedDate", "title"] and typed.collect()[0].addedDate == "2020-01-01"
+    tuples = scan_typed(df.select("added_date", "title"), shape, by_position=True)
+    assert tuple(tuples.collect()[0]) == ("2020-01-01", "t")

@@ -38,6 +38,10 @@ def test_ensure_table_is_idempotent(spark):
     ensure_table(spark, "tidewater_test.nation", schema, location=location + "/nation")
     spark.createDataFrame([(1, "A"), (2, "B")], schema).write.insertInto(name)
     assert spark.table(name).count() == 2
+    managed = ensure_table(spark, "tidewater_test.scratch_nation", schema, reset=True)
+    spark.createDataFrame([(3, "C")], schema).write.insertInto(managed)
+    ensure_table(spark, managed, schema, reset=True)
+    assert spark.table(managed).count() == 0
 
 
 def test_scan_table_pushes_predicate(spark):

@@ -10,9 +10,15 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def local_session(app_name: str = "tidewater", cores: int | str = "*", shuffle_partitions: int = 8) -> SparkSession:
-    """A local session with the settings the jobs assume: UTC, AQE on, UI off."""
-    return (
+def local_session(
+    app_name: str = "tidewater",
+    cores: int | str = "*",
+    shuffle_partitions: int = 8,
+    extra: dict[str, str] | None = None,
+) -> SparkSession:
+    """A local session with AQE on, the UI off and UTC as session time zone; ``extra``
+    adds or overrides settings."""
+    builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app_name)
         .config("spark.ui.enabled", "false")
@@ -22,8 +28,10 @@ def local_session(app_name: str = "tidewater", cores: int | str = "*", shuffle_p
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "8g")
-        .getOrCreate()
     )
+    for key, value in (extra or {}).items():
+        builder = builder.config(key, value)
+    return builder.getOrCreate()
 
 
 def checkpoint_root(spark: SparkSession) -> str:
