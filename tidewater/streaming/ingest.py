@@ -22,7 +22,7 @@ from pyspark.sql.types import (
 )
 
 from tidewater.operators.records import decode_packets, parse_envelopes, stamp_clicks
-from tidewater.plans.telemetry import READING_KEY, latest_readings, readings_table
+from tidewater.plans.telemetry import latest_readings, readings_table
 from tidewater.operators.layout import spread
 from tidewater.sources.keyed_batches import BATCH_COLUMN, open_table, read_batches, read_latest, write_batch
 from tidewater.sources.sinks import latest_per_key
@@ -153,21 +153,15 @@ def compact_readings(spark: SparkSession, readings_path: str, target: str) -> Da
     ``readings_path``, and a later compaction folds them again into a new ``target``
     (an existing one is never overwritten).
     """
-    latest = read_latest(spark, readings_path, STORED_READINGS, READING_KEY, order=["received_at", "seq"])
+    latest = latest_readings(read_batches(spark, readings_path, STORED_READINGS))
     latest.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 
 
 def read_readings(spark: SparkSession, readings_path: str) -> DataFrame:
-    """The readings table: the latest reading per key over all batches, by (received_at, seq)."""
-    latest = read_latest(
-        spark,
-        readings_path,
-        STORED_READINGS,
-        READING_KEY,
-        order=["received_at", "seq"],
-    )
-    return readings_table(latest)
+    """The readings table: the latest reading per key over all batches, by (received_at, seq),
+    picked by the same hash aggregate as the batch ingest."""
+    return readings_table(latest_readings(read_batches(spark, readings_path, STORED_READINGS)))
 
 
 def read_rejects(spark: SparkSession, rejects_path: str) -> DataFrame:
