@@ -106,3 +106,20 @@ def test_bounded_state_options_keep_results_on_ordered_input(spark, sf_dir):
     split_table(sf_dir, "feed_lines", folder, parts=3)
     counts = S.feed_value_counts(spark, folder, max_files=1, watermark="1 hour")
     assert_same_bag(spark_rows(counts), duck_rows(duck(sf_dir), S.FEED_VALUE_COUNTS_SQL), "watermark")
+
+
+@pytest.mark.parametrize("name", ["telemetry_stream_ingest", "click_running_counts", "feed_stream_join_counts"])
+def test_many_micro_batches_on_odd_rows(spark, name):
+    import os
+
+    from tests.conftest import data_root
+
+    odd = os.path.join(data_root(), "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no odd tables")
+    job, sql, table, extra = CASES[name]
+    folder = tempfile.mkdtemp(prefix="stream-src-")
+    split_table(odd, table, folder, parts=5)
+    for t in extra:
+        copy_table(odd, t, folder)
+    assert_same_bag(spark_rows(job(spark, folder, max_files=2)), duck_rows(duck(odd), sql), name)
