@@ -21,6 +21,7 @@ CASES = {
     "top_devices_by_records": (T.top_devices_by_records, T.TOP_DEVICES_BY_RECORDS_SQL),
     "device_log_compacted": (T.device_log_compacted, T.DEVICE_LOG_COMPACTED_SQL),
     "telemetry_reject_summary": (T.telemetry_reject_summary, T.TELEMETRY_REJECT_SUMMARY_SQL),
+    "device_reading_gaps": (T.device_reading_gaps, T.DEVICE_READING_GAPS_SQL),
 }
 
 
@@ -41,3 +42,9 @@ def test_matches_sql_on_odd_rows(spark, name):
         pytest.skip("no odd tables")
     job, sql = CASES[name]
     assert_same_bag(spark_rows(job(spark, odd)), duck_rows(duck(odd), sql), name)
+
+
+@pytest.mark.parametrize("bucket_seconds", [600, 3600 * 7])
+def test_reading_gaps_do_not_depend_on_the_bucket(spark, sf_dir, bucket_seconds):
+    got = T.device_reading_gaps(spark, sf_dir, bucket_seconds=bucket_seconds)
+    assert_same_bag(spark_rows(got), duck_rows(duck(sf_dir), T.DEVICE_READING_GAPS_SQL), "gaps")

@@ -216,6 +216,39 @@ def reading_value_quantiles_approx(spark: SparkSession, folder: str, accuracy: i
     )
 
 
+def device_reading_gaps(spark: SparkSession, folder: str, bucket_seconds: int = 86400) -> DataFrame:
+    """Per device and reading type: samples, first and last sample time, and the longest gap
+    between consecutive current sample times (null with fewer than two samples).
+
+    A window over a whole (device, type) would put a hot device's history in one task, so
+    the gaps are found in two levels: within time buckets (a window per device, type and
+    bucket, bounded by the device's sampling rate) and between consecutive buckets (a
+    window over one summary row per bucket). The longest gap is the larger of the two.
+    Sample times are compared as stored numbers.
+    """
+    readings = current_readings(spark, folder).select("device_id", "data_type", "sample_time")
+    t = F.col("sample_time")
+    bucket = (t - F.pmod(t, F.lit(bucket_seconds))).cast("decimal(20,0)") / F.lit(bucket_seconds)
+    readings = readings.withColumn("bucket", bucket.cast("bigint"))
+    group = ["device_id", "data_type"]
+    within = Window.partitionBy(*group, "bucket").orderBy("sample_time")
+    gaps = readings.withColumn("gap", F.try_subtract(t, F.lag(t).over(within)))
+    buckets = gaps.groupBy(*group, "bucket").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min("sample_time").alias("first"),
+        F.max("sample_time").alias("last"),
+        F.max("gap").alias("inner_gap"),
+    )
+    across = Window.partitionBy(*group).orderBy("bucket")
+    buckets = buckets.withColumn("cross_gap", F.try_subtract(F.col("first"), F.lag("last").over(across)))
+    return buckets.groupBy(*group).agg(
+        F.sum("n").cast("bigint").alias("n_samples"),
+        F.min("first").alias("first_sample_time"),
+        F.max("last").alias("last_sample_time"),
+        F.greatest(F.max("inner_gap"), F.max("cross_gap")).alias("max_gap_seconds"),
+    )
+
+
 # ---------------------------------------------------------------- reports on valid records
 
 
@@ -474,6 +507,15 @@ SELECT * FROM ranked WHERE rank <= 10"""
 
 DEVICE_LOG_COMPACTED_SQL = "SELECT seq, received_at, value FROM device_log"
 
+DEVICE_READING_GAPS_SQL = _readings_sql() + """, gaps AS (
+  SELECT device_id, data_type, sample_time,
+    CAST(sample_time AS HUGEINT) - lag(sample_time) OVER (PARTITION BY device_id, data_type ORDER BY sample_time) AS gap
+  FROM readings
+)
+SELECT device_id, data_type, count(*) AS n_samples, min(sample_time) AS first_sample_time,
+       max(sample_time) AS last_sample_time, CAST(max(gap) AS BIGINT) AS max_gap_seconds
+FROM gaps GROUP BY device_id, data_type"""
+
 TELEMETRY_REJECT_SUMMARY_SQL = _records_sql() + """
 SELECT make_timestamp(epoch_us(received_at) // 86400000000 * 86400000000) AS day_start, error,
        count(*) AS n, min(seq) AS first_seq, max(seq) AS last_seq
