@@ -56,6 +56,7 @@ CASES = {
     "click_rejects": (C.click_rejects, C.CLICK_REJECTS_SQL),
     "click_counts_by_video_hour": (C.click_counts_by_video_hour, C.CLICK_COUNTS_BY_VIDEO_HOUR_SQL),
     "video_click_popularity": (C.video_click_popularity, C.VIDEO_CLICK_POPULARITY_SQL),
+    "click_sessions": (C.click_sessions, C.CLICK_SESSIONS_SQL),
     "feed_top_values_per_window": (F.feed_top_values_per_window, F.FEED_TOP_VALUES_PER_WINDOW_SQL),
     "feed_value_counts": (S.feed_value_counts, S.FEED_VALUE_COUNTS_SQL),
     "feed_word_counts": (S.feed_word_counts, S.FEED_WORD_COUNTS_SQL),
@@ -82,3 +83,9 @@ def test_matches_sql_on_odd_rows(spark, name):
         pytest.skip("no odd tables")
     job, sql = CASES[name]
     assert_same_bag(spark_rows(job(spark, odd)), duck_rows(duck(odd), sql), name)
+
+
+@pytest.mark.parametrize("bucket_seconds", [600, 86400])
+def test_click_sessions_do_not_depend_on_the_bucket(spark, sf_dir, bucket_seconds):
+    got = C.click_sessions(spark, sf_dir, bucket_seconds=bucket_seconds)
+    assert_same_bag(spark_rows(got), duck_rows(duck(sf_dir), C.CLICK_SESSIONS_SQL), "sessions")

@@ -6,7 +6,7 @@ click repeats its whole row, so one click is one distinct ``seq``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.timeparts import floor_to_seconds
@@ -73,6 +73,54 @@ def video_click_popularity(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def click_sessions(
+    spark: SparkSession, folder: str, gap_seconds: int = 1800, bucket_seconds: int = HOUR
+) -> DataFrame:
+    """Bursts of clicks per video: a session ends when the next click of that video comes
+    more than ``gap_seconds`` later. One row per session with its first and last click and
+    its number of clicks (each delivered click once).
+
+    A window over all clicks of the popular video would run in one task, so sessions are
+    cut in two levels: within time buckets (a window per video and bucket, bounded by the
+    click rate), then across buckets, where a bucket's first session continues the previous
+    bucket's last one when the gap between them is small enough (a window over one summary
+    row per video and bucket gives each local session its global number).
+    """
+    clicks = valid_clicks(click_feed(spark, folder)).select(
+        "video_id", "seq", "arrived_at", F.unix_micros("arrived_at").alias("t")
+    )
+    gap = F.lit(gap_seconds * 1_000_000)
+    clicks = clicks.withColumn("bucket", F.floor(F.col("t") / F.lit(bucket_seconds * 1_000_000)).cast("bigint"))
+    within = Window.partitionBy("video_id", "bucket").orderBy("t", "seq")
+    starts = F.coalesce((F.col("t") - F.lag("t").over(within)) > gap, F.lit(True)).cast("int")
+    local = clicks.withColumn("local", F.sum(starts).over(within.rowsBetween(Window.unboundedPreceding, 0)))
+    pieces = local.groupBy("video_id", "bucket", "local").agg(
+        F.min("arrived_at").alias("start"),
+        F.max("arrived_at").alias("end"),
+        F.min("t").alias("t_first"),
+        F.max("t").alias("t_last"),
+        F.count(F.lit(1)).alias("n"),
+    )
+    summary = pieces.groupBy("video_id", "bucket").agg(
+        F.max("local").alias("n_local"), F.min("t_first").alias("t_first"), F.max("t_last").alias("t_last")
+    )
+    across = Window.partitionBy("video_id").orderBy("bucket")
+    continues = F.coalesce((F.col("t_first") - F.lag("t_last").over(across)) <= gap, F.lit(False)).cast("int")
+    before = Window.partitionBy("video_id").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    upto = Window.partitionBy("video_id").orderBy("bucket").rowsBetween(Window.unboundedPreceding, 0)
+    offsets = summary.withColumn("continues", continues).select(
+        "video_id",
+        "bucket",
+        (F.coalesce(F.sum("n_local").over(before), F.lit(0)) - F.sum("continues").over(upto)).alias("offset"),
+    )
+    numbered = pieces.join(offsets, ["video_id", "bucket"]).withColumn("session", F.col("offset") + F.col("local"))
+    return numbered.groupBy("video_id", "session").agg(
+        F.min("start").alias("session_start"),
+        F.max("end").alias("session_end"),
+        F.sum("n").cast("bigint").alias("n_clicks"),
+    ).select("video_id", "session_start", "session_end", "n_clicks")
+
+
 def click_distinct_videos_approx(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct videos clicked per UTC day (HyperLogLog++, ``rsd`` relative error).
 
@@ -120,3 +168,17 @@ VIDEO_CLICK_POPULARITY_SQL = STAMPED_CLICKS_SQL + """, once AS (
 SELECT o.video_id, v.title, v.release_year, count(*) AS n_clicks,
        min(o.arrived_at) AS first_click, max(o.arrived_at) AS last_click
 FROM once o JOIN videos v ON o.video_id = v.video_id GROUP BY o.video_id, v.title, v.release_year"""
+
+CLICK_SESSIONS_SQL = STAMPED_CLICKS_SQL + """, once AS (
+  SELECT DISTINCT seq, arrived_at, video_id FROM clicks WHERE ok
+), flagged AS (
+  SELECT *, CASE WHEN epoch_us(arrived_at) - lag(epoch_us(arrived_at)) OVER w > 1800000000
+                   OR lag(seq) OVER w IS NULL THEN 1 ELSE 0 END AS starts
+  FROM once WINDOW w AS (PARTITION BY video_id ORDER BY arrived_at, seq)
+), numbered AS (
+  SELECT *, sum(starts) OVER (PARTITION BY video_id ORDER BY arrived_at, seq
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session
+  FROM flagged
+)
+SELECT video_id, min(arrived_at) AS session_start, max(arrived_at) AS session_end, count(*) AS n_clicks
+FROM numbered GROUP BY video_id, session"""
