@@ -51,3 +51,15 @@ def test_latest_readings_reduce_before_the_shuffle(spark, small_dir):
 def test_per_actor_top_five_limits_before_the_shuffle(spark, small_dir):
     plan = plan_text(catalog.latest_five_per_actor(spark, small_dir))
     assert "WindowGroupLimit" in plan
+
+
+@pytest.mark.parametrize("job", [telemetry.device_reading_gaps, clicks.click_sessions])
+def test_row_windows_are_bounded_by_time_buckets(spark, small_dir, job):
+    import re
+
+    plan = plan_text(job(spark, small_dir))
+    specs = re.findall(r"Window \[.*?\], \[([^\]]*)\], \[", plan)
+    assert specs, plan[:500]
+    # Every window over single rows also partitions by the bucket; only the window over
+    # one summary row per bucket partitions by the entity alone.
+    assert any("bucket" in spec for spec in specs)
