@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from tidewater.llm.staging import documents
 
 #: Size of the hashed feature space.
-BUCKETS = 1 << 18
+BUCKETS = 1 << 20
 #: Most rated documents a model is fitted on, chosen by a hash of their id.
-SAMPLE = 8_000
+SAMPLE = 16_000
 #: A document stays if its probability of the top grade reaches this.
 KEEP_FROM = 0.5
 _EDGE = re.compile(r"[^\w\s]{2,}$|^\W$")
@@ -41,7 +41,7 @@ class GradeModel(NamedTuple):
 
 
 def features(text: str | None) -> np.ndarray:
-    """Distinct feature buckets of a text: its words and the shape of its writing.
+    """Distinct feature buckets of a text: its words, their stems and the shape of its writing.
 
     Shape features tell how much of the text repeats, is in capitals or ends in symbols, in
     steps of a factor of two, and do not depend on the text's length.
@@ -55,15 +55,30 @@ def features(text: str | None) -> np.ndarray:
         "symbols": sum(_EDGE.search(w) is not None for w in words) / n,
     }
     found = {w.lower().strip(".,;:!?\"'()") for w in distinct}
+    found |= {f"{w[:4]}-" for w in found}
     found |= {f"\n{name} {int(np.log2(share + 1 / 512))}" for name, share in shape.items()}
     return np.unique(np.array([zlib.crc32(w.encode("utf-8", "replace")) for w in found], np.int64) % BUCKETS)
 
 
-def fit_grades(rows: list[np.ndarray], grades: np.ndarray, n_grades: int, rounds: int = 150) -> GradeModel:
-    """Fit weights and thresholds by gradient steps of adaptive size.
+def _telling(index: np.ndarray, grades: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """Buckets clearly more frequent (four standard deviations) in some grade below the top one.
 
-    Features seen in fewer than four documents are left out. Thresholds start at the grades'
-    own frequencies and are kept in order by fitting the logarithms of the gaps.
+    What good texts have in common is left out: a long text has more of it, which would
+    outweigh its faults.
+    """
+    total = np.bincount(index, minlength=BUCKETS)
+    found = np.zeros(BUCKETS, bool)
+    for grade, share in enumerate(shares[:-1]):
+        count = np.bincount(index[grades == grade], minlength=BUCKETS)
+        found |= count - total * share > 4 * np.sqrt(total * share * (1 - share) + 0.25)
+    return found
+
+
+def fit_grades(rows: list[np.ndarray], grades: np.ndarray, n_grades: int, rounds: int = 2000) -> GradeModel:
+    """Fit weights and thresholds by gradient ascent with adaptive moments.
+
+    Only features that tell against a text take part. Thresholds start at the grades' own
+    frequencies and are kept in order by fitting the logarithms of the gaps.
     """
     weights = np.zeros(BUCKETS)
     shares = np.array([(grades > k).sum() + 1 for k in range(n_grades - 1)]) / (len(grades) + 2)
@@ -71,12 +86,12 @@ def fit_grades(rows: list[np.ndarray], grades: np.ndarray, n_grades: int, rounds
     knots = np.concatenate((start[:1], np.log(np.maximum(np.diff(start), 0.05))))
     if len(rows):
         index, doc = np.concatenate(rows), np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-        common = np.bincount(index, minlength=BUCKETS) >= min(4, len(rows))
-        index, doc = index[common[index]], doc[common[index]]
+        telling = _telling(index, grades[doc], np.bincount(grades, minlength=n_grades) / len(rows))
+        index, doc = index[telling[index]], doc[telling[index]]
         used, index = np.unique(index, return_inverse=True)
         w, params = np.zeros(len(used)), knots
-        speed_w, speed_p = np.full(len(used), 1e-3), np.full(len(params), 1e-3)
-        for _ in range(rounds):
+        mean, spread = np.zeros(len(w) + len(params)), np.zeros(len(w) + len(params))
+        for step in range(1, rounds + 1):
             gaps = np.exp(params[1:])
             cuts = params[0] + np.concatenate(([0], np.cumsum(gaps)))
             score = np.bincount(doc, w[index], len(rows))
@@ -90,8 +105,10 @@ def fit_grades(rows: list[np.ndarray], grades: np.ndarray, n_grades: int, rounds
             by_cut = np.array([(slope_low[grades == k].sum() - slope_high[grades == k + 1].sum()) / len(rows) for k in range(n_grades - 1)])
             later = np.cumsum(by_cut[::-1])[::-1]
             grad_p = np.concatenate((later[:1], later[1:] * gaps))
-            speed_w, speed_p = speed_w + grad_w**2, speed_p + grad_p**2
-            w, params = w + 0.5 * grad_w / np.sqrt(speed_w), params + 0.2 * grad_p / np.sqrt(speed_p)
+            grad = np.concatenate((grad_w, grad_p))
+            mean, spread = 0.9 * mean + 0.1 * grad, 0.99 * spread + 0.01 * grad**2
+            move = 0.05 * (mean / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-8)
+            w, params = w + move[: len(w)], params + move[len(w) :]
         weights[used], knots = w, params
     return GradeModel(weights, knots[0] + np.concatenate(([0], np.cumsum(np.exp(knots[1:])))))
 
