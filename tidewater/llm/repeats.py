@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +28,9 @@ SPAN, ANCHOR = 50, 20
 WINDOWS = SPAN - ANCHOR + 1
 WIDTH = SPAN + WINDOWS - 1
 #: Bytes of text handled together.
-CHUNK_BYTES = 4_000_000
+CHUNK_BYTES = 2_000_000
+#: Stretches of text sorted together, which bounds the memory of a task.
+SORTED = 16_384
 _LAST = np.iinfo(np.int64).max
 _ODD = np.random.default_rng(5).integers(0, 1 << 62, 16).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -95,6 +98,7 @@ class _Chunk:
         words = np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))
         at = anchor[self.starts]
         self.anchor = _mixed([words[at], words[at + 8], words[at + 12]])
+        self.inside = (at - self.starts).astype(np.uint8)
         self.padded = padded
 
     def stretches(self, which: np.ndarray) -> np.ndarray:
@@ -122,6 +126,17 @@ def _hashed(rows: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return _mixed([*np.ascontiguousarray(rows).view("<u8").T, counts.astype(np.uint64)])
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """Compressed array, its bytes grouped by significance."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T
+    return zstandard.compress(planes.tobytes(), 1)
+
+
+def _unpacked(blob: pa.Scalar, kind: type) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(blob.as_py()), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
 def _parts(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
 
@@ -154,7 +169,7 @@ def _send_anchors(buckets: int):
         anchors, several = _distinct_anchors(_Chunk(table))
         sent = anchors >> np.uint64(1) << np.uint64(1) | several.astype(np.uint64)
         parts, at = np.unique(_parts(anchors, buckets), return_index=True)
-        blobs = [x.tobytes() for x in np.split(sent, at[1:])] if len(parts) else []
+        blobs = [_packed(np.diff(x, prepend=np.uint64(0))) for x in np.split(sent, at[1:])] if len(parts) else []
         return _table({"bucket": parts, "chunk": [key[0].as_py()] * len(parts), "hashes": blobs}, _HELD)
 
     return run
@@ -162,7 +177,7 @@ def _send_anchors(buckets: int):
 
 def _find_shared(table: pa.Table) -> pa.Table:
     """Answer every chunk which of its anchors another document holds too."""
-    parts = [np.frombuffer(x.as_py(), np.uint64) for x in table["hashes"]]
+    parts = [np.cumsum(_unpacked(x, np.uint64), dtype=np.uint64) for x in table["hashes"]]
     sent = np.concatenate(parts)
     _, group, counts = np.unique(sent >> np.uint64(1), return_inverse=True, return_counts=True)
     several = np.bincount(group, sent & np.uint64(1)) + counts > 1
@@ -186,8 +201,8 @@ def _send_texts(buckets: int):
         for part, some in zip(parts, np.split(kept, at[1:])):
             rows = chunk.stretches(some)
             sizes = chunk.counts[some]
-            values = (part, key[0].as_py(), rows[np.arange(WIDTH) < (sizes + SPAN - 1)[:, None]].tobytes(), sizes.astype(np.uint8).tobytes())
-            values += (chunk.anchor[some].tobytes(), chunk.doc_ids[chunk.doc[some]].tobytes(), some.astype(np.int32).tobytes())
+            values = (part, key[0].as_py(), _packed(rows[np.arange(WIDTH) < (sizes + SPAN - 1)[:, None]]), _packed(sizes.astype(np.uint8)))
+            values += (_packed(chunk.inside[some]), _packed(chunk.doc_ids[chunk.doc[some]]), _packed(some.astype(np.int32)))
             for name, value in zip(_TEXTS, values):
                 out[name].append(value)
         return _table(out, _TEXTS)
@@ -195,44 +210,58 @@ def _send_texts(buckets: int):
     return run
 
 
-def _compare_texts(table: pa.Table) -> pa.Table:
-    """Answer every chunk which windows of its stretches a smaller doc_id holds too."""
-
-    def column(name: str, kind: type) -> np.ndarray:
-        return np.concatenate([np.frombuffer(x.as_py(), kind) for x in table[name]])
+def _earliest(rows: np.ndarray, counts: np.ndarray, anchor: np.ndarray, doc_id: np.ndarray) -> np.ndarray:
+    """For every window of some stretches, the smallest doc_id among the equal ones.
 
-    counts, anchor, doc_id = column("counts", np.uint8).astype(np.int64), column("anchors", np.uint64), column("doc_ids", np.int64)
-    text, sizes = column("rows", np.uint8), counts + SPAN - 1
+    All stretches around an anchor must be given together.
+    """
     # Equal stretches are compared once, for their smallest doc_id.
-    rows = np.zeros((len(counts), WIDTH), np.uint8)
-    rows[np.arange(WIDTH) < sizes[:, None]] = text
     whole = np.concatenate((rows, counts[:, None].astype(np.uint8)), 1).view(f"V{WIDTH + 1}").ravel()
-    _, group = np.unique(whole, return_inverse=True)
-    least = np.full(group.max() + 1, _LAST)
+    _, one, group = np.unique(whole, return_index=True, return_inverse=True)
+    least = np.full(len(one), _LAST)
     np.minimum.at(least, group, doc_id)
-    one = np.zeros(len(least), np.int64)
-    one[group] = np.arange(len(group))
-    starts = (np.cumsum(sizes) - sizes)[one]
-    earliest = np.repeat(least, counts[one])
+    windows = counts[one]
+    earliest = np.repeat(least, windows)
     # Only anchors around which the text differs need sorting.
     _, by_anchor, uses = np.unique(anchor[one], return_inverse=True, return_counts=True)
     unclear = uses[by_anchor] > 1
     if unclear.any():
-        part = np.repeat(unclear, counts[one])
-        packed = text[ragged(starts[unclear], sizes[one][unclear])]
-        ends = np.cumsum(sizes[one][unclear])
-        equal = equal_windows(packed, ragged(ends - sizes[one][unclear], counts[one][unclear]), SPAN)
-        _, equal = np.unique(equal, return_inverse=True)
+        part = np.repeat(unclear, windows)
+        starts = ragged(np.arange(unclear.sum()) * WIDTH, windows[unclear])
+        _, equal = np.unique(equal_windows(rows[one[unclear]].ravel(), starts, SPAN), return_inverse=True)
         lowest = np.full(equal.max() + 1, _LAST)
         np.minimum.at(lowest, equal, earliest[part])
         earliest[part] = lowest[equal]
-    first = (np.cumsum(counts[one]) - counts[one])[group]
-    owner = np.repeat(np.arange(len(counts)), counts)
-    hit = earliest[ragged(first, counts)] < doc_id[owner]
-    bits = np.bincount(owner, hit * 2.0 ** ragged(np.zeros(len(counts), np.int64), counts), len(counts)).astype(np.uint32)
-    places, edges = column("places", np.int32), np.cumsum([len(x.as_py()) for x in table["counts"]])[:-1]
+    return earliest[ragged((np.cumsum(windows) - windows)[group], counts)]
+
+
+def _compare_texts(table: pa.Table) -> pa.Table:
+    """Answer every chunk which windows of its stretches a smaller doc_id holds too."""
+
+    def column(name: str, kind: type) -> np.ndarray:
+        return np.concatenate([_unpacked(x, kind) for x in table[name]])
+
+    places = [_unpacked(x, np.int32) for x in table["places"]]
+    counts, inside, doc_id = column("counts", np.uint8).astype(np.int64), column("anchors", np.uint8), column("doc_ids", np.int64)
+    text = np.concatenate((column("rows", np.uint8), np.zeros(WIDTH, np.uint8)))
+    sizes = counts + SPAN - 1
+    starts = np.cumsum(sizes) - sizes
+    words = np.ndarray(len(text) - 7, "<u8", text, strides=(1,))
+    anchor = _mixed([words[starts + inside + i] for i in (0, 8, 12)])
+    order = np.argsort(anchor, kind="stable")
+    first = np.flatnonzero(np.concatenate(([True], np.diff(anchor[order]) != 0)))
+    edges = first[np.searchsorted(first, np.arange(SORTED, len(order), SORTED)) - 1]
+    bits = np.zeros(len(counts), np.uint32)
+    for some in np.split(order, np.unique(edges)):
+        if len(some):
+            rows = np.lib.stride_tricks.sliding_window_view(text, WIDTH)[starts[some]]
+            rows = np.where(np.arange(WIDTH) < sizes[some, None], rows, 0).astype(np.uint8)
+            owner = np.repeat(np.arange(len(some)), counts[some])
+            hit = _earliest(rows, counts[some], anchor[some], doc_id[some]) < doc_id[some][owner]
+            step = ragged(np.zeros(len(some), np.int64), counts[some])
+            bits[some] = np.bincount(owner, hit * 2.0**step, len(some)).astype(np.uint32)
     out: dict[str, list] = {name: [] for name in _HITS}
-    for chunk, place, found in zip(table["chunk"].to_pylist(), np.split(places, edges), np.split(bits, edges)):
+    for chunk, place, found in zip(table["chunk"].to_pylist(), places, np.split(bits, np.cumsum([len(p) for p in places])[:-1])):
         if found.any():
             out["chunk"].append(chunk)
             out["places"].append(place[found > 0].tobytes())
