@@ -26,7 +26,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: A space inside a run of white space: only there does the text around a space matter.
 _WIDE = re.compile(r"\s (?:\s|\Z)")
 #: Bytes of text tokenised together.
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 3_000_000
 
 
 def byte_characters() -> list[str]:
@@ -88,11 +88,19 @@ def _token_bytes(ranks: dict[bytes, int]) -> list[bytes]:
     return table
 
 
-def encode_documents(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+def decode_ids(table: list[bytes], lists: pa.ListArray) -> pa.Array:
+    """The bytes of each list of ids, by the table of token bytes (null: none)."""
+    ids = lists.fill_null([]) if lists.null_count else lists
+    found, edges = list(map(table.__getitem__, ids.flatten().to_numpy().tolist())), np.cumsum(pc.list_value_length(ids).to_numpy()).tolist()
+    return pa.array([b"".join(found[a:b]) for a, b in zip([0, *edges], edges)], pa.binary())
+
+
+def encode_documents(docs: DataFrame, ranks: dict[bytes, int], check: bool = False) -> DataFrame:
     """``doc_id``, token ``ids`` and ``offsets`` of every row's text.
 
     An offset is the position of the character that the token starts in, so tokens that share
-    a split character share it too. Null and empty texts have no ids.
+    a split character share it too. Null and empty texts have no ids. With ``check``, a column
+    ``decoded`` holds the bytes that the ids decode to.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
@@ -110,10 +118,11 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
                 before = np.concatenate(([0], np.cumsum(begun[ids])))
                 offsets = before[:-1] - np.repeat(before[edges[:-1]], counts) - inside[ids]
                 lists = [pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(x, pa.int32())) for x in (ids, offsets)]
-                yield pa.record_batch([block["doc_id"], *lists], ["doc_id", "ids", "offsets"])
+                columns = {"doc_id": block["doc_id"], "ids": lists[0], "offsets": lists[1]}
+                yield pa.record_batch(columns | ({"decoded": decode_ids(table, lists[0])} if check else {}))
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return rows.mapInArrow(run, "doc_id long, ids array<int>, offsets array<int>")
+    return rows.mapInArrow(run, "doc_id long, ids array<int>, offsets array<int>" + ", decoded binary" * check)
 
 
 def decode_documents(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -127,11 +136,7 @@ def decode_documents(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = _token_bytes(shared.value)
         for batch in batches:
-            texts = []
-            for i in range(len(batch)):
-                ids = batch["ids"][i].values
-                texts.append(b"".join(map(table.__getitem__, ids.to_numpy().tolist())) if ids is not None else b"")
-            yield pa.record_batch([batch["doc_id"], batch["ids"], pa.array(texts, pa.binary())], ["doc_id", "ids", "decoded"])
+            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": batch["ids"], "decoded": decode_ids(table, batch["ids"])})
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, decoded binary")
 
@@ -142,8 +147,7 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     Uses the multilingual byte-level vocabulary in TOKENIZER_DIR.
     """
     ranks = read_ranks(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    decoded = decode_documents(encode_documents(documents(spark, folder), ranks), ranks)
-    return decoded.select(
+    return encode_documents(documents(spark, folder), ranks, check=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
