@@ -328,7 +328,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
     A cut can fall inside a character; what is left of that character goes too.
     """
-    text = F.regexp_replace(F.decode(F.col("kept_text"), "UTF-8"), "\ufffd", "")
+    kept = F.col("kept_text").cast("string")
+    text = F.when(F.is_valid_utf8(kept), kept).otherwise(F.replace(F.make_valid_utf8(kept), F.lit("\ufffd"), F.lit("")))
     cut = cut_repeats(docs).select("row", text.alias("new_text"))
     new = {"text": F.col("new_text"), "n_chars": F.length("new_text").cast("long")}
     return cut.select(*[new.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
