@@ -129,7 +129,7 @@ def test_aggregates(spark):
 def test_approx_distinct_exact_for_small_groups(spark):
     rows = [("small", f"v{i % 99}") for i in range(500)] + [("big", f"w{i}") for i in range(20000)]
     df = spark.createDataFrame(rows, "g string, v string")
-    got = {r.g: r.approx_distinct for r in A.approx_distinct_by_key(df, ["g"], "v").collect()}
+    got = {r.g: r.approx_distinct for r in A.distinct_by_key(df, ["g"], "v").collect()}
     assert got["small"] == 99
     assert abs(got["big"] - 20000) <= 0.05 * 20000
 

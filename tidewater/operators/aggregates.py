@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import is_plain_decimal, jvm_split, one_decimal_label, trim_control
-from tidewater.session import checkpoint_root
 
 
 def count_by_key(df: DataFrame, keys: Sequence[str], out: str = "n") -> DataFrame:
@@ -162,36 +161,11 @@ def pivot_readings(readings: DataFrame, type_names: Mapping[int, str], value: st
     )
 
 
-def approx_distinct_by_key(
-    df: DataFrame,
-    keys: Sequence,
-    value: str,
-    rsd: float = 0.01,
-    out: str = "approx_distinct",
-    exact_below: int = 1000,
-) -> DataFrame:
-    """Approximate distinct ``value`` count per key, exact for small groups.
+def distinct_by_key(df: DataFrame, keys: Sequence, value: str, out: str = "approx_distinct") -> DataFrame:
+    """Number of distinct non-null values of ``value`` per key.
 
-    Every group gets a HyperLogLog++ sketch (``rsd`` relative error), which merges
-    across tasks so no set of values is ever built. Sketch estimates for small
-    groups can be off by one when two values share a register, so groups estimated
-    under ``exact_below`` are recounted exactly: their rows (at most that many distinct
-    values each) are semi-joined to the small keys and reduced to distinct pairs.
+    Pairs of key and value are made distinct first, which spreads a hot key over its values.
     """
     named = [k if isinstance(k, Column) else F.col(k) for k in keys]
-    keyed = df.select(*named, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
-    names = [c for c in keyed.columns if c != "_v"]
-    sketch = keyed.groupBy(*names).agg(F.approx_count_distinct("_v", rsd).alias("_approx"))
-    # One row per group: checkpointed so the scan and sketch run once, though the plan
-    # reads the estimates twice (to pick small groups and to answer the large ones).
-    checkpoint_root(df.sparkSession)
-    sketch = sketch.checkpoint(eager=True)
-    small = sketch.where(F.col("_approx") < exact_below).select(*names)
-    exact = (
-        keyed.join(small, names, "left_semi")
-        .distinct()
-        .groupBy(*names).agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    return sketch.join(exact, names, "left").select(
-        *names, F.coalesce(F.col("_exact"), F.col("_approx")).alias(out)
-    )
+    pairs = df.select(*named, F.col(value).alias("_v")).where(F.col("_v").isNotNull()).distinct()
+    return pairs.groupBy(*[c for c in pairs.columns if c != "_v"]).agg(F.count(F.lit(1)).alias(out))

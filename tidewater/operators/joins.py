@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.sources.sinks import DEFAULT_BROADCAST_ROWS, bounded_broadcast, latest_per_key
+from tidewater.sources.sinks import latest_per_key
 
 
 def backfill_columns(
@@ -17,20 +17,19 @@ def backfill_columns(
     columns: Sequence[str],
     source_on: str | None = None,
     source_unique: bool = True,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Copy ``columns`` from ``source`` onto matching ``target`` rows; others stay as they are.
 
     A match takes the source's values even when they are null, replacing stale ones,
     so the job is idempotent. One left join with a match marker does it; ``source``
     must be unique on its key, or is reduced to one row per key when ``source_unique``
-    is false. A source of proven small size is broadcast, so the target is not shuffled.
+    is false.
     """
     skey = source_on or on
     src = source.select(F.col(skey).alias("_bk"), *[F.col(c).alias(f"_src_{c}") for c in columns])
     if not source_unique:
         src = latest_per_key(src, ["_bk"], [f"_src_{c}" for c in columns])
-    src = bounded_broadcast(src.withColumn("_hit", F.lit(True)), max_broadcast_rows)
+    src = src.withColumn("_hit", F.lit(True))
     joined = target.join(src, target[on] == src["_bk"], "left")
     hit = F.coalesce(F.col("_hit"), F.lit(False))
     out = [
@@ -41,8 +40,12 @@ def backfill_columns(
 
 
 def subtract_by_key(left: DataFrame, right: DataFrame, on: str, right_on: str | None = None) -> DataFrame:
-    """Rows of ``left`` whose key matches no ``right`` key (left duplicates are kept)."""
-    keys = right.select(F.col(right_on or on).alias("_rk")).where(F.col("_rk").isNotNull()).distinct()
+    """Rows of ``left`` whose key matches no ``right`` key (left duplicates are kept).
+
+    The right keys are not made distinct: an anti join never multiplies rows, and both sides
+    then come straight from a shuffle, where AQE can split a hot key.
+    """
+    keys = right.select(F.col(right_on or on).alias("_rk")).where(F.col("_rk").isNotNull())
     return left.join(keys, left[on] == keys["_rk"], "left_anti")
 
 
@@ -54,24 +57,22 @@ def check_references(
     With ``orphans_only=False`` every child row is returned with a ``has_parent`` flag,
     joined to the parent's distinct keys so a repeated parent key cannot duplicate rows.
     """
-    keys = parent.select(F.col(parent_on or on).alias("_pk")).where(F.col("_pk").isNotNull()).distinct()
+    keys = parent.select(F.col(parent_on or on).alias("_pk")).where(F.col("_pk").isNotNull())
     if orphans_only:
         return child.join(keys, child[on] == keys["_pk"], "left_anti")
+    keys = keys.distinct()
     flagged = child.join(keys.withColumn("_has", F.lit(True)), child[on] == keys["_pk"], "left")
     return flagged.withColumn("has_parent", F.coalesce(F.col("_has"), F.lit(False))).drop("_pk", "_has")
 
 
-def distinct_pairs(
-    df: DataFrame, column: str, left: str = "a", right: str = "b", max_broadcast_rows: int = 100_000
-) -> DataFrame:
+def distinct_pairs(df: DataFrame, column: str, left: str = "a", right: str = "b") -> DataFrame:
     """Every ordered pair of two different distinct values of ``column``.
 
     The output is n * (n - 1) rows by definition, so the values are reduced to their
-    distinct set first and one side is broadcast once its size is proven; the join
-    is then a nested loop over that set only.
+    distinct set first; the join is then a nested loop over that set only.
     """
     values = df.select(F.col(column).alias("v")).where(F.col("v").isNotNull()).distinct()
-    other = bounded_broadcast(values.select(F.col("v").alias("w")), max_broadcast_rows)
+    other = values.select(F.col("v").alias("w"))
     return values.join(other, F.col("v") != F.col("w"), "inner").select(
         F.col("v").alias(left), F.col("w").alias(right)
     )

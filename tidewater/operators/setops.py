@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.sources.sinks import DEFAULT_BROADCAST_BYTES, bounded_broadcast
+#: Parts that the rows of one key are spread over.
+SALTS = 16
 
 
 def union_all(a: DataFrame, b: DataFrame) -> DataFrame:
@@ -13,18 +14,15 @@ def union_all(a: DataFrame, b: DataFrame) -> DataFrame:
     return a.unionByName(b)
 
 
-def union_shared_keys(
-    a: DataFrame, b: DataFrame, key: str, max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES
-) -> DataFrame:
-    """Rows of both sides whose ``key`` occurs on both sides; duplicates are kept.
-
-    Each side is semi-joined to the other side's distinct keys. A key set whose size
-    estimate is small is broadcast, so the other side's rows are not shuffled; larger
-    ones are not counted (that would compute them twice) and join by shuffle, with AQE
-    splitting a hot key.
-    """
-    a_keys = bounded_broadcast(a.select(F.col(key).alias("_k")).distinct(), max_bytes=max_broadcast_bytes)
-    b_keys = bounded_broadcast(b.select(F.col(key).alias("_k")).distinct(), max_bytes=max_broadcast_bytes)
-    return a.join(b_keys, a[key] == b_keys["_k"], "left_semi").unionByName(
-        b.join(a_keys, b[key] == a_keys["_k"], "left_semi")
-    )
+def _with_key_in(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """Rows whose key occurs in ``other``. The distinct keys are repeated once per salt, so
+    the rows of a hot key meet them in several tasks."""
+    salts = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("_salt")
+    keys = other.select(F.col(key).alias("_k")).distinct().select("_k", salts)
+    salt = F.pmod(F.xxhash64(*rows.columns), F.lit(SALTS))
+    return rows.join(keys, (rows[key] == keys["_k"]) & (salt == keys["_salt"]), "left_semi")
+
+
+def union_shared_keys(a: DataFrame, b: DataFrame, key: str) -> DataFrame:
+    """Rows of both sides whose ``key`` occurs on both sides; duplicates are kept."""
+    return _with_key_in(a, b, key).unionByName(_with_key_in(b, a, key))

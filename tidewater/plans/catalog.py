@@ -261,16 +261,12 @@ def favorite_nested_upsert(spark: SparkSession, folder: str) -> DataFrame:
     base = spark.createDataFrame(
         [], "title string, genres array<string>, details struct<type:string,mpaa_rating:string,release_date:string>"
     )
-    merged = upsert_nested(
-        base,
-        featured.select("title", "video_id", "genres", "type", "mpaa_rating", "release_date"),
-        key=["title"],
-        sets=["genres"],
-        structs={"details": ["type", "mpaa_rating", "release_date"]},
-        order=["video_id"],
-    )
+    updates = featured.select("title", "video_id", "genres", "type", "mpaa_rating", "release_date")
     out = run_folder(spark, "favorite_nested_upsert")
-    write_table(merged.select("title", "genres", "details"), f"{out}/favorite_movies")
+    write_table(upsert_nested(base, updates, ["title"], sets=["genres"], order=["video_id"]), f"{out}/genres_written")
+    details = {"details": ["type", "mpaa_rating", "release_date"]}
+    written = spark.read.parquet(f"{out}/genres_written")
+    write_table(upsert_nested(written, updates, ["title"], structs=details, order=["video_id"]), f"{out}/favorite_movies")
     return spark.read.parquet(f"{out}/favorite_movies").select(
         "title",
         "genres",

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.timeparts import floor_to_seconds
-from tidewater.operators.aggregates import approx_distinct_by_key
+from tidewater.operators.aggregates import distinct_by_key
 from tidewater.operators.records import stamp_clicks
 from tidewater.session import run_folder
 from tidewater.sources.sinks import write_table
@@ -31,7 +31,7 @@ def stamped(feed: DataFrame) -> DataFrame:
 def valid_clicks(feed: DataFrame) -> DataFrame:
     """One row per delivered click (distinct seq) with a well-formed id: seq, arrived_at, video_id."""
     rows = stamped(feed).where(F.col("error").isNull()).select("seq", "arrived_at", "video_id")
-    return rows.dropDuplicates(["seq"])
+    return rows.distinct()
 
 
 def stamp_click_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,14 +121,14 @@ def click_sessions(
     ).select("video_id", "session_start", "session_end", "n_clicks")
 
 
-def click_distinct_videos_approx(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
+def click_distinct_videos_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct videos clicked per UTC day (HyperLogLog++, ``rsd`` relative error).
 
     The sketch is exact for small counts and merges across tasks, so no per-day set of
     ids is ever materialised.
     """
     clicks = stamped(click_feed(spark, folder)).where(F.col("error").isNull())
-    return approx_distinct_by_key(clicks, [floor_to_seconds("arrived_at", DAY).alias("day_start")], "video_id", rsd)
+    return distinct_by_key(clicks, [floor_to_seconds("arrived_at", DAY).alias("day_start")], "video_id")
 
 
 # ---------------------------------------------------------------- the results stated in SQL (DuckDB)

@@ -1,6 +1,6 @@
 """Text feed jobs over ``feed_lines``: two channels of raw lines (9999 main, 9998 second).
 
-Batch reports live here; the streaming counts are in :mod:`tidewater.plans.feed_streams`.
+Batch reports live here; the streaming counts are in :mod:`tidewater.plans.streams`.
 """
 
 from __future__ import annotations
@@ -9,12 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.timeparts import floor_to_seconds
-from tidewater.operators.aggregates import approx_distinct_by_key
+from tidewater.operators.aggregates import distinct_by_key
 from tidewater.operators.topk import latest_n
 from tidewater.sources.tables import read_table
 
 MAIN_CHANNEL = 9999
-SECOND_CHANNEL = 9998
 
 
 def feed_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,11 +30,11 @@ def feed_top_values_per_window(spark: SparkSession, folder: str, k: int = 3, wid
     return ranked.select("window_start", "rank", "value", "n")
 
 
-def feed_distinct_values_approx(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
+def feed_distinct_values_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct line values per UTC hour and channel."""
     rows = feed_lines(spark, folder)
     keys = [floor_to_seconds("arrived_at", 3600).alias("hour_start"), "channel"]
-    return approx_distinct_by_key(rows, keys, "value", rsd)
+    return distinct_by_key(rows, keys, "value")
 
 
 # ---------------------------------------------------------------- the results stated in SQL (DuckDB)

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.packets import float32_from_bits
@@ -31,7 +31,6 @@ ARRIVAL_ORDER = ["received_at", "seq"]
 READING_COLUMNS = ["device_id", "sample_time", "data_type", "data_value", "data_crc"]
 
 # Most reading types the wide pivot turns into columns.
-MAX_READING_TYPES = 1024
 
 # Split point of the incremental merge: records received before it form the target.
 MERGE_CUTOFF = dt.datetime(2025, 3, 16, tzinfo=dt.timezone.utc)
@@ -171,25 +170,25 @@ def readings_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
 def readings_wide_pivot(spark: SparkSession, folder: str) -> DataFrame:
     """One row per device and sample time with one column per mapped reading type."""
     types = read_table(spark, folder, "reading_types")
-    # reading_types is a small fixed lookup whose names become columns, so the driver reads
-    # it; more than MAX_READING_TYPES rows is refused rather than cut.
-    mapping = types.orderBy("data_type").limit(MAX_READING_TYPES + 1).collect()
-    if len(mapping) > MAX_READING_TYPES:
-        raise ValueError(f"reading_types has more than {MAX_READING_TYPES} rows; too many columns to pivot")
+    # The names of this small lookup become columns, so the driver reads it.
+    mapping = types.orderBy("data_type").collect()
     names = [r["column_name"] for r in mapping]
     codes = {int(r["data_type"]): r["column_name"] for r in mapping}
     wide = pivot_readings(current_readings(spark, folder), codes, value="value_bits")
     return wide.select("device_id", "sample_time", *[float32_from_bits(F.col(n)).alias(n) for n in names])
 
 
+def floor_divide(column: str, by: int) -> Column:
+    """``floor(column / by)`` of a bigint, exact over its whole range."""
+    return F.expr(f"{column} div {by} - if({column} % {by} < 0, 1, 0)")
+
+
 def device_daily_reading_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Daily count, min, max and mean of current readings per device and type, NaN ignored."""
     readings = with_value_from_bits(current_readings(spark, folder))
-    seconds = F.col("sample_time")
-    day = (seconds - F.pmod(seconds, F.lit(86400))).cast("decimal(20,0)") / F.lit(86400)
     value = F.when(F.isnan("data_value"), F.lit(None)).otherwise(F.col("data_value"))
     return (
-        readings.withColumn("day", day.cast("bigint"))
+        readings.withColumn("day", floor_divide("sample_time", 86400))
         .withColumn("v", value)
         .groupBy("device_id", "day", "data_type")
         .agg(
@@ -216,6 +215,11 @@ def reading_value_quantiles_approx(spark: SparkSession, folder: str, accuracy: i
     )
 
 
+def sample_seconds(column: str) -> Column:
+    """A sample time in seconds: some devices send milliseconds, which are 10^11 and more."""
+    return F.expr(f"if({column} >= 100000000000, {column} div 1000, {column})")
+
+
 def device_reading_gaps(spark: SparkSession, folder: str, bucket_seconds: int = 86400) -> DataFrame:
     """Per device and reading type: samples, first and last sample time, and the longest gap
     between consecutive current sample times (null with fewer than two samples).
@@ -224,12 +228,12 @@ def device_reading_gaps(spark: SparkSession, folder: str, bucket_seconds: int =
     the gaps are found in two levels: within time buckets (a window per device, type and
     bucket, bounded by the device's sampling rate) and between consecutive buckets (a
     window over one summary row per bucket). The longest gap is the larger of the two.
-    Sample times are compared as stored numbers.
+    Sample times of 10^11 and more are epoch milliseconds and are brought to seconds first.
     """
     readings = current_readings(spark, folder).select("device_id", "data_type", "sample_time")
+    readings = readings.withColumn("sample_time", sample_seconds("sample_time"))
     t = F.col("sample_time")
-    bucket = (t - F.pmod(t, F.lit(bucket_seconds))).cast("decimal(20,0)") / F.lit(bucket_seconds)
-    readings = readings.withColumn("bucket", bucket.cast("bigint"))
+    readings = readings.withColumn("bucket", floor_divide("sample_time", bucket_seconds))
     group = ["device_id", "data_type"]
     within = Window.partitionBy(*group, "bucket").orderBy("sample_time")
     gaps = readings.withColumn("gap", F.try_subtract(t, F.lag(t).over(within)))
@@ -268,9 +272,7 @@ def late_readings(spark: SparkSession, folder: str, max_lag_seconds: int = 3600)
     records = valid_records(device_log(spark, folder))
     lag = F.try_subtract(epoch_seconds_floor("received_at"), F.col("sample_time"))
     late = records.withColumn("lag_seconds", lag).where(F.col("lag_seconds") > F.lit(max_lag_seconds))
-    return late.select("seq", "device_id", "sample_time", "data_type", "received_at", "lag_seconds").dropDuplicates(
-        ["seq"]
-    )
+    return late.select("seq", "device_id", "sample_time", "data_type", "received_at", "lag_seconds").distinct()
 
 
 def reading_resends(spark: SparkSession, folder: str) -> DataFrame:
@@ -507,10 +509,14 @@ SELECT * FROM ranked WHERE rank <= 10"""
 
 DEVICE_LOG_COMPACTED_SQL = "SELECT seq, received_at, value FROM device_log"
 
-DEVICE_READING_GAPS_SQL = _readings_sql() + """, gaps AS (
+DEVICE_READING_GAPS_SQL = _readings_sql() + """, seconds AS (
+  SELECT device_id, data_type,
+    CASE WHEN sample_time >= 100000000000 THEN sample_time // 1000 ELSE sample_time END AS sample_time
+  FROM readings
+), gaps AS (
   SELECT device_id, data_type, sample_time,
     CAST(sample_time AS HUGEINT) - lag(sample_time) OVER (PARTITION BY device_id, data_type ORDER BY sample_time) AS gap
-  FROM readings
+  FROM seconds
 )
 SELECT device_id, data_type, count(*) AS n_samples, min(sample_time) AS first_sample_time,
        max(sample_time) AS last_sample_time, CAST(max(gap) AS BIGINT) AS max_gap_seconds

@@ -9,7 +9,6 @@ from tidewater.sources.tables import (
     table_path,
 )
 from tidewater.sources.sinks import (
-    bounded_broadcast,
     copy_rows,
     latest_per_key,
     split_by_membership,
@@ -27,7 +26,6 @@ __all__ = [
     "scan_text",
     "scan_typed",
     "table_path",
-    "bounded_broadcast",
     "copy_rows",
     "latest_per_key",
     "split_by_membership",

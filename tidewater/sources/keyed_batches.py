@@ -1,8 +1,9 @@
 """A keyed table kept as one folder per micro-batch, merged on read.
 
-Each micro-batch overwrites ``batch_id=N`` of the table's current generation, so
-re-running batch ``N`` after a failure replaces its own output and nothing else: replay
-is idempotent. A reader takes the latest row per key by an order carried in the rows, so
+Each micro-batch writes ``writer=Q/batch_id=N`` of the table's current generation, where
+``Q`` is the streaming query's id. A checkpoint keeps that id across restarts, so re-running
+batch ``N`` after a failure replaces its own output and nothing else: replay is idempotent,
+and a query with a new checkpoint adds to the table instead of meeting old batch numbers. A reader takes the latest row per key by an order carried in the rows, so
 the table does not depend on how the input was cut into batches. Compaction is the same
 read written elsewhere.
 
@@ -21,6 +22,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from tidewater.sources.sinks import latest_per_key
 
 BATCH_COLUMN = "batch_id"
+WRITER = "writer"
 GENERATION = "generation"
 
 
@@ -37,14 +39,19 @@ def open_table(spark: SparkSession, path: str, reset: bool = False) -> str:
     return folder
 
 
-def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, folder: str, batch_id: int, sole: bool = False) -> None:
     """Write the output of one micro-batch in a folder given by :func:`open_table`.
 
     A replayed batch whose output was committed before (its ``_SUCCESS`` marker exists)
     holds the same rows, so it is left as it is; output of the same batch that never
-    committed is replaced.
+    committed is replaced. ``sole`` is for tables whose rows are ordered by batch number,
+    such as running counts: a second query, with another checkpoint, fails there.
     """
-    target = f"{folder.rstrip('/')}/{BATCH_COLUMN}={batch_id}"
+    writer = df.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or "batch"
+    others = set(_numbered(df.sparkSession, folder, WRITER)) - {writer} if sole else ()
+    if others:
+        raise ValueError(f"{folder} belongs to another checkpoint; continue with that one or reset the table")
+    target = f"{folder.rstrip('/')}/{WRITER}={writer}/{BATCH_COLUMN}={batch_id}"
     if _file_exists(df.sparkSession, f"{target}/_SUCCESS"):
         return
     df.write.mode("overwrite").parquet(target)
@@ -58,7 +65,7 @@ def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFram
     if not newest:
         return spark.createDataFrame([], full)
     folder = f"{path.rstrip('/')}/{GENERATION}={max(newest)}"
-    return spark.read.schema(full).option("basePath", folder).parquet(folder)
+    return spark.read.schema(full).option("basePath", folder).parquet(folder).select(*full.fieldNames())
 
 
 def read_latest(
@@ -87,12 +94,16 @@ def _file_exists(spark: SparkSession, path: str) -> bool:
 
 
 def _generations(spark: SparkSession, path: str) -> list[int]:
-    """Generation numbers present under ``path`` (a listing of one folder)."""
+    """Generation numbers present under ``path``."""
+    return [int(n) for n in _numbered(spark, path, GENERATION) if n.isdigit()]
+
+
+def _numbered(spark: SparkSession, path: str, column: str) -> list[str]:
+    """Values of the partition folders ``column=value`` under ``path`` (a listing of one folder)."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(hpath):
         return []
-    prefix = f"{GENERATION}="
     names = [status.getPath().getName() for status in fs.listStatus(hpath) if status.isDirectory()]
-    return [int(n[len(prefix):]) for n in names if n.startswith(prefix) and n[len(prefix):].isdigit()]
+    return [n.removeprefix(f"{column}=") for n in names if n.startswith(f"{column}=")]

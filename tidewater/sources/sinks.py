@@ -12,38 +12,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest side, in rows, that the jobs broadcast after counting it.
-DEFAULT_BROADCAST_ROWS = 1_000_000
-# Largest side, by the planner's size estimate, that is broadcast without counting.
-DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of ``df``: for file scans the bytes on disk of the
-    columns read, and for filters, projections and aggregates never more than their input."""
-    try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:  # no estimate available: treat the side as large
-        return 2**63 - 1
-
-
-def bounded_broadcast(
-    df: DataFrame, max_rows: int | None = None, max_bytes: int = DEFAULT_BROADCAST_BYTES
-) -> DataFrame:
-    """Mark ``df`` for broadcast only when its size is proven small.
-
-    First the planner's estimate, which costs nothing: at most ``max_bytes`` means
-    broadcast. Otherwise, when ``max_rows`` is given, the rows are counted up to
-    ``max_rows + 1`` (one extra job over that side). A side that fails both checks is
-    returned unchanged, so the planner and AQE pick a shuffled join for it.
-    """
-    if estimated_bytes(df) <= max_bytes:
-        return F.broadcast(df)
-    if max_rows is not None and df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def latest_per_key(
     df: DataFrame,
     key: Sequence[str],
@@ -165,7 +133,6 @@ def split_by_membership(
     members: DataFrame | Sequence[str],
     member_column: str | None = None,
     flag: str = "is_member",
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Add a boolean ``flag``: whether ``column`` equals one of ``members``.
 
@@ -177,7 +144,6 @@ def split_by_membership(
         return df.withColumn(flag, F.coalesce(F.col(column).isin(list(members)), F.lit(False)))
     mcol = member_column or members.columns[0]
     marks = members.select(F.col(mcol).alias("_member")).where(F.col("_member").isNotNull()).distinct()
-    marks = bounded_broadcast(marks, max_broadcast_rows)
     joined = df.join(marks, df[column] == marks["_member"], "left")
     return joined.withColumn(flag, F.col("_member").isNotNull()).drop("_member")
 

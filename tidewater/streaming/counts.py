@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import jvm_split
-from tidewater.sources.sinks import DEFAULT_BROADCAST_ROWS, bounded_broadcast
 
 DEFAULT_WIDTH = "4 seconds"
 
@@ -79,16 +78,13 @@ def stream_enrich_counts(
     ts: str,
     width: str = DEFAULT_WIDTH,
     watermark: str | None = None,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Window counts of ``key`` values found in a static table, with that table's attributes.
 
-    The stream joins the table first (a stateless stream-static join, broadcast once the
-    table's size is proven), so only known ids reach the aggregation state.
+    Values are counted before the join, so the state holds nothing of the table: a changed
+    attribute never splits a window's count, and a hot value is reduced before it is shuffled.
     """
-    table = bounded_broadcast(dim.select(F.col(dim_key).alias("_dk"), *attributes), max_broadcast_rows)
-    rows = _watermarked(stream, ts, watermark)
-    joined = rows.join(table, rows[key] == table["_dk"], "inner")
-    return joined.groupBy(F.window(ts, width).alias("w"), F.col("_dk").alias(dim_key), *attributes).agg(
-        F.count(F.lit(1)).alias("n")
-    ).select(F.col("w.start").alias("window_start"), dim_key, *attributes, "n")
+    table = dim.select(F.col(dim_key).alias("_dk"), *attributes)
+    counts = stream_count_values(stream.where(F.col(key).isNotNull()), key, ts, width, watermark)
+    joined = counts.join(table, counts[key] == table["_dk"], "inner")
+    return joined.select("window_start", F.col("_dk").alias(dim_key), *attributes, "n")

@@ -1,6 +1,6 @@
 """Running a streaming query into a keyed batch table and reading its result.
 
-Each micro-batch overwrites its own ``batch_id`` folder, so a replayed batch after a
+Each micro-batch writes its own folder, so a replayed batch after a
 failure or a restart replaces itself and a restart continues from the checkpoint.
 """
 
@@ -44,11 +44,13 @@ def start(
 
 
 def batch_writer(spark: SparkSession, path: str, reset: bool = False) -> Callable[[DataFrame, int], None]:
-    """A handler that writes each micro-batch's rows to batch ``N`` of the table at ``path``."""
+    """A handler that writes each micro-batch's rows to batch ``N`` of the table at ``path``.
+
+    Readers order these rows by batch number, so the table takes one checkpoint only."""
     folder = open_table(spark, path, reset)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, folder, batch_id)
+        write_batch(batch, folder, batch_id, sole=True)
 
     return handle
 
