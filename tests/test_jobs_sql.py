@@ -16,6 +16,7 @@ from tidewater.plans import streams as S
 CASES = {
     "videos_of_year": (K.videos_of_year, K.VIDEOS_OF_YEAR_SQL),
     "videos_with_genre": (K.videos_with_genre, K.VIDEOS_WITH_GENRE_SQL),
+    "catalog_export_merge": (K.catalog_export_merge, K.CATALOG_EXPORT_MERGE_SQL),
     "movie_titles_lookup": (K.movie_titles_lookup, K.MOVIE_TITLES_LOOKUP_SQL),
     "rated_actor_titles": (K.rated_actor_titles, K.RATED_ACTOR_TITLES_SQL),
     "actor_title_search_labels": (K.actor_title_search_labels, K.ACTOR_TITLE_SEARCH_LABELS_SQL),
@@ -48,6 +49,7 @@ CASES = {
     "video_activity_shared_keys": (V.video_activity_shared_keys, V.VIDEO_ACTIVITY_SHARED_KEYS_SQL),
     "video_activity_grouped_join": (V.video_activity_grouped_join, V.VIDEO_ACTIVITY_GROUPED_JOIN_SQL),
     "playlist_name_variants": (V.playlist_name_variants, V.PLAYLIST_NAME_VARIANTS_SQL),
+    "playlist_merge": (V.playlist_merge, V.PLAYLIST_MERGE_SQL),
     "title_lines_of_year": (L.title_lines_of_year, L.TITLE_LINES_OF_YEAR_SQL),
     "year_genre_pairs": (L.year_genre_pairs, L.YEAR_GENRE_PAIRS_SQL),
     "title_length_stats": (L.title_length_stats, L.TITLE_LENGTH_STATS_SQL),
@@ -89,3 +91,19 @@ def test_matches_sql_on_odd_rows(spark, name):
 def test_click_sessions_do_not_depend_on_the_bucket(spark, sf_dir, bucket_seconds):
     got = C.click_sessions(spark, sf_dir, bucket_seconds=bucket_seconds)
     assert_same_bag(spark_rows(got), duck_rows(duck(sf_dir), C.CLICK_SESSIONS_SQL), "sessions")
+
+
+def test_export_merge_reads_text_files_and_keeps_rejects(spark, sf_dir, tmp_path):
+    added = "AAAAAAAA-0000-4000-8000-000000000001"
+    lines = [f"{added}, Made up title ,Drama,,Action,Drama", "video_id,title,genres", "no id,Lost", ""]
+    (tmp_path / "export").mkdir()
+    (tmp_path / "export" / "lines.txt").write_text("\n".join(lines) + "\n")
+    merged = K.catalog_export_merge(spark, sf_dir, str(tmp_path / "export"), str(tmp_path / "out"))
+    row = merged.where(f"video_id = '{added.lower()}'").collect()
+    assert [(r.title, r.genres, r.type) for r in row] == [("Made up title", ["Action", "Drama"], None)]
+    assert sorted(r.value for r in spark.read.parquet(str(tmp_path / "out" / "rejects")).collect()) == ["", "no id,Lost"]
+
+
+def test_merging_playlists_again_changes_nothing(spark, sf_dir):
+    once = V.playlist_merge(spark, sf_dir)
+    assert_same_bag(spark_rows(V.merged_playlists(once)), spark_rows(once), "merged twice")

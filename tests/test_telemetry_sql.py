@@ -18,6 +18,7 @@ CASES = {
     "late_readings": (T.late_readings, T.LATE_READINGS_SQL),
     "reading_resends": (T.reading_resends, T.READING_RESENDS_SQL),
     "reading_key_conflicts": (T.reading_key_conflicts, T.READING_KEY_CONFLICTS_SQL),
+    "readings_change_log": (T.readings_change_log, T.READINGS_CHANGE_LOG_SQL),
     "top_devices_by_records": (T.top_devices_by_records, T.TOP_DEVICES_BY_RECORDS_SQL),
     "device_log_compacted": (T.device_log_compacted, T.DEVICE_LOG_COMPACTED_SQL),
     "telemetry_reject_summary": (T.telemetry_reject_summary, T.TELEMETRY_REJECT_SUMMARY_SQL),

@@ -118,6 +118,33 @@ def playlist_name_variants(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def merged_playlists(rows: DataFrame) -> DataFrame:
+    """One playlist for a user's playlist names that differ only in case or outer spaces.
+
+    It takes the spelling with the most entries (ties: the smallest). A movie that stands on
+    several of them is kept once, from the playlist whose stored name is smallest.
+    """
+    spelling = trim_control(F.col("playlist_name"))
+    rows = rows.withColumn("spelling", spelling).withColumn("name", F.lower("spelling"))
+    spellings = rows.groupBy("user_id", "name", "spelling").agg(F.count(F.lit(1)).alias("n"))
+    best = F.min(F.struct(-F.col("n"), "spelling"))["spelling"]
+    names = spellings.groupBy("user_id", "name").agg(best.alias("playlist_name")).alias("names")
+    entry = F.min(F.struct("playlist_name", "release_year", "title", "genres", "rating"))
+    movies = rows.groupBy("user_id", "name", "movie_id").agg(entry.alias("entry")).alias("movies")
+    same = [F.col(f"movies.{c}").eqNullSafe(F.col(f"names.{c}")) for c in ("user_id", "name")]
+    return movies.join(names, same).select(
+        "movies.user_id", "names.playlist_name", "movie_id",
+        *[F.col(f"entry.{c}").alias(c) for c in ("release_year", "title", "genres", "rating")],
+    )
+
+
+def playlist_merge(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Playlists merged by :func:`merged_playlists`, written to the new location ``out``."""
+    out = out or f"{run_folder(spark, 'playlist_merge')}/playlists"
+    write_table(merged_playlists(playlists(spark, folder)), out)
+    return spark.read.parquet(out)
+
+
 # ---------------------------------------------------------------- set operations
 
 
@@ -199,3 +226,22 @@ WITH rows AS (
 )
 SELECT user_id, normalized_name, list_sort(list(DISTINCT playlist_name)) AS variants, count(*) AS n_entries
 FROM rows GROUP BY user_id, normalized_name HAVING count(DISTINCT playlist_name) >= 2"""
+
+PLAYLIST_MERGE_SQL = r"""
+WITH spelled AS (
+  SELECT *, regexp_replace(playlist_name, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS spelling FROM playlists_by_user
+), names AS (
+  SELECT user_id, lower(spelling) AS name, spelling,
+    row_number() OVER (PARTITION BY user_id, lower(spelling) ORDER BY count(*) DESC, spelling) AS place
+  FROM spelled GROUP BY user_id, spelling
+), entries AS (
+  SELECT *, lower(spelling) AS name, row_number() OVER (
+    PARTITION BY user_id, lower(spelling), movie_id
+    ORDER BY playlist_name NULLS FIRST, release_year NULLS FIRST, title NULLS FIRST, genres NULLS FIRST, rating NULLS FIRST
+  ) AS place
+  FROM spelled
+)
+SELECT e.user_id, n.spelling AS playlist_name, e.movie_id, e.release_year, e.title, e.genres, e.rating
+FROM entries e JOIN names n
+  ON e.user_id IS NOT DISTINCT FROM n.user_id AND e.name IS NOT DISTINCT FROM n.name AND n.place = 1
+WHERE e.place = 1"""

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tidewater.functions.text import trim_control
+from tidewater.functions.uuids import is_uuid
 from tidewater.operators import aggregates as A
 from tidewater.operators import filters as P
 from tidewater.operators import joins as J
@@ -21,7 +23,7 @@ from tidewater.operators.records import format_labels
 from tidewater.operators.topk import latest_n
 from tidewater.session import run_folder
 from tidewater.sources.sinks import copy_rows, latest_per_key, split_by_membership, upsert_nested, write_table
-from tidewater.sources.tables import read_table, scan_table, scan_typed
+from tidewater.sources.tables import read_table, scan_table, scan_text, scan_typed
 
 FEATURED_ACTOR = "Marlow Quennick"
 VIDEO_COLUMNS = ["video_id", "title", "release_year", "release_date", "type", "genres", "avg_rating", "mpaa_rating"]
@@ -50,6 +52,55 @@ def actor_rows(spark: SparkSession, folder: str, actor: str, columns: Sequence[s
     return scan_table(spark, folder, "videos_by_actor", columns=columns, where=F.col("actor") == F.lit(actor))
 
 
+# ---------------------------------------------------------------- export merge
+
+
+def export_fields(lines: DataFrame) -> DataFrame:
+    """Lines ``video_id,title,genre,...`` with their trimmed ``fields``; quotes mean nothing."""
+    return lines.select("value", F.transform(F.split("value", ",", -1), trim_control).alias("fields"))
+
+
+def merge_export(stored: DataFrame, lines: DataFrame) -> DataFrame:
+    """``stored`` videos with missing titles and genres filled from export lines, and missing videos added.
+
+    Of several lines that name a video, the greatest counts. What a line lacks stays as stored.
+    """
+    valid = export_fields(lines).where(is_uuid(F.col("fields")[0]))
+    newest = valid.groupBy(F.lower(F.col("fields")[0]).alias("video_id")).agg(F.max("value").alias("value"))
+    fields = F.transform(F.split("value", ",", -1), trim_control)
+    newest = newest.select("video_id", fields.alias("fields"))
+    genres = F.filter(F.slice("fields", 3, F.greatest(F.size("fields"), F.lit(1))), lambda g: g != "")
+    given = newest.select(
+        "video_id",
+        F.nullif(F.get("fields", F.lit(1)), F.lit("")).alias("given_title"),
+        F.sort_array(F.array_distinct(genres)).alias("given_genres"),
+    )
+    fill = (F.col("genres").isNull() | (F.size("genres") == 0)) & (F.size("given_genres") > 0)
+    merged = {
+        "title": F.coalesce("title", "given_title"),
+        "genres": F.when(fill, F.col("given_genres")).otherwise(F.col("genres")),
+    }
+    joined = stored.join(given, "video_id", "full")
+    return joined.select(*[merged.get(c, F.col(c)).alias(c) for c in VIDEO_COLUMNS])
+
+
+def catalog_export_merge(
+    spark: SparkSession, folder: str, export: str | None = None, out: str | None = None
+) -> DataFrame:
+    """The catalogue merged with its text export, written to ``out``/videos.
+
+    ``export`` names a folder of plain text files; without it the lines come from the table
+    ``catalog_csv``. Invalid lines other than the header go to ``out``/rejects.
+    """
+    out = out or run_folder(spark, "catalog_export_merge")
+    lines = scan_text(spark, export) if export else read_table(spark, folder, "catalog_csv")
+    first = F.col("fields")[0]
+    rejects = export_fields(lines).where(~F.coalesce(is_uuid(first) | (first == "video_id"), F.lit(False)))
+    write_table(rejects.select("value"), f"{out}/rejects")
+    write_table(merge_export(videos(spark, folder), lines), f"{out}/videos")
+    return spark.read.parquet(f"{out}/videos")
+
+
 # ---------------------------------------------------------------- filters and lookups
 
 
@@ -407,3 +458,21 @@ SELECT title, added_date, description FROM (
 
 VIDEOS_CLUSTERED_BY_RELEASE_DATE_SQL = """
 SELECT video_id, title, release_year, release_date, type, genres, avg_rating, mpaa_rating FROM videos"""
+
+CATALOG_EXPORT_MERGE_SQL = r"""
+WITH parsed AS (
+  SELECT value, list_transform(string_split(value, ','),
+    lambda f: regexp_replace(f, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')) AS fields
+  FROM catalog_csv
+), named AS (
+  SELECT lower(fields[1]) AS video_id, nullif(fields[2], '') AS title,
+    list_sort(list_distinct(list_filter(fields[3:], lambda g: g <> ''))) AS genres,
+    row_number() OVER (PARTITION BY lower(fields[1]) ORDER BY value DESC) AS place
+  FROM parsed
+  WHERE regexp_full_match(fields[1], '[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}')
+), given AS (SELECT * FROM named WHERE place = 1)
+SELECT coalesce(v.video_id, g.video_id) AS video_id, coalesce(v.title, g.title) AS title, v.release_year,
+  v.release_date, v.type,
+  CASE WHEN coalesce(len(v.genres), 0) = 0 AND len(g.genres) > 0 THEN g.genres ELSE v.genres END AS genres,
+  v.avg_rating, v.mpaa_rating
+FROM videos v FULL JOIN given g ON v.video_id = g.video_id"""

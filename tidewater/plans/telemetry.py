@@ -314,6 +314,28 @@ def reading_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def readings_change_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Every insert and every correction of a reading, with its old and new value.
+
+    A reading's records are taken in order of (received_at, seq). One that repeats the value
+    and check byte before it, bit for bit, changes nothing and gives no row.
+    """
+    columns = ["seq", *READING_KEY, "received_at", "value_bits", "data_crc"]
+    records = valid_records(device_log(spark, folder)).select(*columns).distinct()
+    history = Window.partitionBy(*READING_KEY).orderBy(*ARRIVAL_ORDER)
+    steps = records.select(
+        "*", F.lag("value_bits").over(history).alias("old_bits"), F.lag("data_crc").over(history).alias("old_crc")
+    )
+    first = F.col("old_bits").isNull()
+    changed = steps.where(first | (F.col("old_bits") != F.col("value_bits")) | (F.col("old_crc") != F.col("data_crc")))
+    return changed.select(
+        "seq", "received_at", *READING_KEY,
+        F.when(first, "insert").otherwise("update").alias("change"),
+        float32_from_bits(F.col("old_bits")).alias("old_value"), "old_crc",
+        float32_from_bits(F.col("value_bits")).alias("new_value"), F.col("data_crc").alias("new_crc"),
+    )
+
+
 def top_devices_by_records(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The ``k`` devices with the most valid records and their share of all valid records."""
     parsed = parse_envelopes(device_log(spark, folder), "value").where(F.col("error").isNull())
@@ -526,3 +548,16 @@ TELEMETRY_REJECT_SUMMARY_SQL = _records_sql() + """
 SELECT make_timestamp(epoch_us(received_at) // 86400000000 * 86400000000) AS day_start, error,
        count(*) AS n, min(seq) AS first_seq, max(seq) AS last_seq
 FROM checked WHERE error IS NOT NULL GROUP BY ALL"""
+
+READINGS_CHANGE_LOG_SQL = _records_sql() + """, once AS (
+  SELECT DISTINCT seq, received_at, device_id, sample_time, data_type, bits, data_value, data_crc FROM records
+), numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY device_id, sample_time, data_type ORDER BY received_at, seq) AS step
+  FROM once
+)
+SELECT n.seq, n.received_at, n.device_id, n.sample_time, n.data_type,
+  CASE WHEN n.step = 1 THEN 'insert' ELSE 'update' END AS change,
+  o.data_value AS old_value, o.data_crc AS old_crc, n.data_value AS new_value, n.data_crc AS new_crc
+FROM numbered n LEFT JOIN numbered o
+  ON o.device_id = n.device_id AND o.sample_time = n.sample_time AND o.data_type = n.data_type AND o.step = n.step - 1
+WHERE n.step = 1 OR o.bits <> n.bits OR o.data_crc <> n.data_crc"""
