@@ -30,8 +30,6 @@ READING_KEY = ["device_id", "sample_time", "data_type"]
 ARRIVAL_ORDER = ["received_at", "seq"]
 READING_COLUMNS = ["device_id", "sample_time", "data_type", "data_value", "data_crc"]
 
-# Most reading types the wide pivot turns into columns.
-
 # Split point of the incremental merge: records received before it form the target.
 MERGE_CUTOFF = dt.datetime(2025, 3, 16, tzinfo=dt.timezone.utc)
 
