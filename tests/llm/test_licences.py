@@ -35,6 +35,27 @@ def test_notices_of_the_whole_table(spark, sf_dir):
     assert {k for k, r in found.items() if r.confirmed} == expected.keys()
 
 
+def test_wrapped_notices(spark):
+    # Made-up documents around the usual headers of source files.
+    bsd = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:"""
+    gpl = """ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License."""
+    mpl = """# This Source Code Form is subject to the terms of the Mozilla Public
+# License, v. 2.0. If a copy of the MPL was not distributed with this
+# file, You can obtain one at the address below."""
+    narrow = "Redistribution and use\nin source and binary\nforms, with or without\nmodification, are\npermitted"
+    apart = "Redistribution and use in source\n\nand binary forms, with or without modification"
+    texts = [bsd, f"a stone\nby the river\n{gpl}", mpl, f"{narrow}\n{narrow}\n{narrow}", f"All rights reserved.\n{bsd}", apart]
+    model = train_licences(made_up_prose(800, 1))
+    got = [(r.doc_id, r.paragraph, r.lines, r.family) for r in find_licences(docs(spark, texts), model).collect() if r.confirmed]
+    assert sorted(got) == [
+        (0, 0, 2, "BSD"), (1, 2, 2, "GPL"), (2, 0, 2, "MPL-2.0"), (3, 0, 5, "BSD"), (3, 5, 5, "BSD"), (3, 10, 5, "BSD"),
+        (4, 0, 1, "all rights reserved"), (4, 1, 2, "BSD"),
+    ]
+
+
 def test_odd_rows(spark):
     model = train_licences([])
     texts = ODD_TEXTS + ["a\n\nAll Rights Reserved."]

@@ -4,6 +4,7 @@ A sparse logistic regression over word n-grams tells licence families apart and
 ``unknown`` class for ordinary paragraphs. Its notices for training are made from short
 templates, its ordinary paragraphs come from the corpus, and its probabilities are calibrated
 on paragraphs kept back. A prediction is confirmed if the paragraph holds most of a template.
+Lines are judged one by one, and together where a notice is wrapped over several.
 """
 
 from __future__ import annotations
@@ -64,6 +65,11 @@ def ngrams(paragraph: str) -> set[str]:
     return {" ".join(words[i : i + n]) for n in (1, 2, 3) for i in range(len(words) - n + 1)}
 
 
+_TEMPLATE_NGRAMS = tuple((family, ngrams(wording)) for family, wordings in TEMPLATES.items() for wording in wordings)
+#: Words of the longest template: a notice reaches no farther from any of its lines.
+_REACH = max(len(_WORD.findall(wording)) for wordings in TEMPLATES.values() for wording in wordings)
+
+
 class LicenceModel(NamedTuple):
     """Weights of the n-grams that matter, by class; the last class is ``unknown``."""
 
@@ -87,7 +93,66 @@ class LicenceModel(NamedTuple):
 def template_similarity(paragraph: str, family: str) -> float:
     """Largest share of a template of ``family`` that the paragraph holds, in n-grams."""
     held = ngrams(paragraph)
-    return max(len(held & own) / len(own) for own in map(ngrams, TEMPLATES[family]))
+    return max(len(held & own) / len(own) for name, own in _TEMPLATE_NGRAMS if name == family)
+
+
+def _wrapped(lines: Sequence[str], at: int) -> Iterator[tuple[int, int, str]]:
+    """First line, last line and family of the templates that line ``at`` and its neighbours hold together.
+
+    Lines without words end a paragraph, and so a notice.
+    """
+    ends = []
+    for step in (-1, 1):
+        end, words = at, 0
+        while words < _REACH and 0 <= end + step < len(lines) and (more := len(_WORD.findall(lines[end + step].lower()))):
+            end, words = end + step, words + more
+        ends.append(end)
+    whole = ngrams(" ".join(lines[ends[0] : ends[1] + 1])) if ends[0] < ends[1] else set()
+    for family, own in _TEMPLATE_NGRAMS:
+        least = CONFIRMED * len(own)
+        if len(whole & own) < least:
+            continue
+
+        def held(first: int, last: int) -> int:
+            return len(ngrams(" ".join(lines[first : last + 1])) & own)
+
+        last = ends[0]
+        for first in range(ends[0], ends[1] + 1):
+            last = max(first, last)
+            while last < ends[1] and held(first, last) < least:
+                last += 1
+            if held(first, last) >= least > held(first + 1, last):
+                a, b = first, last  # the shortest that will do, and then the rest of the notice
+                while b < ends[1] and held(a, b + 1) > held(a, b):
+                    b += 1
+                while a > ends[0] and held(a - 1, b) > held(a, b):
+                    a -= 1
+                if a < b:
+                    yield a, b, family
+
+
+def notices(text: str, model: LicenceModel, telling: re.Pattern) -> list[tuple[int, int, str, float, float, bool]]:
+    """First line, number of lines, family, probability, similarity and confirmation of a text's notices."""
+    lines = text.split("\n")
+    marked = [i for i, line in enumerate(lines) if telling.search(line)]
+    alone, sure = [], []
+    for i in marked:
+        family, chance = model.classify(lines[i])
+        if family != UNKNOWN:
+            near = template_similarity(lines[i], family)
+            (sure if near >= CONFIRMED else alone).append((i, 1, family, chance, near, near >= CONFIRMED))
+
+    def known(first: int, last: int, family: str) -> bool:
+        return any(f == family and a <= last and first < a + n for a, n, f, *_ in sure)
+
+    for i in marked:
+        for first, last, family in _wrapped(lines, i):
+            if not known(first, last, family):
+                whole = " ".join(lines[first : last + 1])
+                best, chance = model.classify(whole)
+                if best == family:
+                    sure.append((first, last - first + 1, family, chance, template_similarity(whole, family), True))
+    return sorted(sure + [row for row in alone if not known(row[0], row[0], row[2])])
 
 
 def _notices(rng: random.Random, ordinary: Sequence[str], copies: int = 60) -> list[tuple[str, str]]:
@@ -148,8 +213,9 @@ def train_licences(ordinary: Sequence[str], seed: int = 1) -> LicenceModel:
 def find_licences(docs: DataFrame, model: LicenceModel) -> DataFrame:
     """One row per licence notice: ``doc_id``, ``paragraph`` number from 0, ``family`` and more.
 
-    Paragraphs are the lines of a text. ``probability`` is the model's; ``similarity`` is the
-    share of the family's nearest template found in the paragraph, and ``confirmed`` says
+    Paragraphs are the lines of a text; a notice that only several lines together hold has the
+    number of its first, and ``lines`` counts them. ``probability`` is the model's; ``similarity``
+    is the share of the family's nearest template found in the notice, and ``confirmed`` says
     whether that is most of it. Paragraphs of the unknown class give no row, and neither do
     null or empty texts.
     """
@@ -158,20 +224,15 @@ def find_licences(docs: DataFrame, model: LicenceModel) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
         telling = re.compile(r"\b(?:" + "|".join(map(re.escape, known.telling)) + r")\b", re.IGNORECASE)
-        schema = pa.schema({"doc_id": pa.int64(), "paragraph": pa.int64(), "family": pa.string(), "probability": pa.float64(), "similarity": pa.float64(), "confirmed": pa.bool_()})
+        schema = pa.schema({"doc_id": pa.int64(), "paragraph": pa.int64(), "lines": pa.int64(), "family": pa.string(), "probability": pa.float64(), "similarity": pa.float64(), "confirmed": pa.bool_()})
         for batch in batches:
             out = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                for number, paragraph in enumerate((text.as_py() or "").split("\n")):
-                    if telling.search(paragraph):
-                        family, chance = known.classify(paragraph)
-                        if family != UNKNOWN:
-                            near = template_similarity(paragraph, family)
-                            out.append((doc_id.as_py(), number, family, chance, near, near >= CONFIRMED))
-            yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*out) if out else [[]] * 6, schema)], schema=schema)
+                out += [(doc_id.as_py(), *notice) for notice in notices(text.as_py() or "", known, telling)]
+            yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*out) if out else [[]] * 7, schema)], schema=schema)
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return rows.mapInArrow(run, "doc_id long, paragraph long, family string, probability double, similarity double, confirmed boolean")
+    return rows.mapInArrow(run, "doc_id long, paragraph long, lines long, family string, probability double, similarity double, confirmed boolean")
 
 
 def ordinary_paragraphs(docs: DataFrame, sample: int = SAMPLE) -> list[str]:
