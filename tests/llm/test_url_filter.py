@@ -1,6 +1,8 @@
 import re
 
-from tidewater.llm.url_filter import RULES, host_reputations, judge_pages, url_verdicts
+from pyspark.sql import functions as F
+
+from tidewater.llm.url_filter import RULES, host_reputations, judge_pages, registered_domain, url_verdicts
 
 ODD_URLS = [
     None, "", "no scheme", "HTTP://WWW.Example.COM/en/1?x=/y", "http://example.com/en/", "http://a.example.com/en/2#f",
@@ -50,3 +52,25 @@ def test_hosts_lean_on_their_domain(spark):
     assert got["new.good.org"].share > 0.9 > 0.6 > got["elsewhere.info"].share > 0.4 > 0.1 > got["new.poor.org"].share
     assert got["h1.poor.org"].bound < 0.5 < got["one.good.org"].share < got["h1.good.org"].share
     assert all(r.share < r.bound for r in got.values())
+
+
+def test_registered_domains(spark):
+    hosts = {
+        "a.b.site.co.uk": ("site.co.uk", "co.uk"), "site.co.uk": ("site.co.uk", "co.uk"), "co.uk": ("co.uk", "co.uk"),
+        "www.site.uk": ("site.uk", "uk"), "a.example.com": ("example.com", "com"), "localhost": ("localhost", "localhost"),
+        "x.y.any.ck": ("y.any.ck", "any.ck"), "x.www.ck": ("www.ck", "ck"), "": ("", ""),
+    }
+    table = spark.createDataFrame([(h,) for h in hosts], "host string")
+    found = registered_domain(F.col("host"), ["com", "uk", "co.uk", "*.ck", "!www.ck"])
+    assert {r[0]: (r[1], r[2]) for r in table.select("host", *found).collect()} == hosts
+
+
+def test_a_large_poor_host_leaves_its_neighbours_alone(spark):
+    # Made-up labels: one large host with a tenth of good pages beside 50 small ones with nine tenths.
+    large = spark.range(100_000).select(F.lit("www.large.co.uk").alias("host"), (F.col("id") % 10 == 0).alias("good"))
+    rows = [(f"www.small{i}.co.uk", k > 0) for i in range(50) for k in range(10)]
+    rows += [("new.co.uk", None), ("new.small1.co.uk", None), ("new.large.co.uk", None)]
+    got = {r.host: r for r in host_reputations(large.union(spark.createDataFrame(rows, large.schema))).collect()}
+    assert got["www.large.co.uk"].bound < 0.5
+    assert all(got[h].share > 0.5 for h in ("new.co.uk", "new.small1.co.uk", "www.small2.co.uk"))
+    assert got["new.large.co.uk"].share < got["new.co.uk"].share

@@ -22,6 +22,23 @@ GOOD_SHARE = 0.5
 BOUND = 1.645
 
 
+#: Suffixes of two labels under which sites are registered, by country. Callers that judge hosts
+#: of other registries pass the rules of the whole public suffix list instead.
+SUFFIXES = tuple(
+    f"{second}.{country}"
+    for country, seconds in {
+        "ar": "com edu gob net org", "au": "asn com edu gov id net org", "br": "com edu gov net org", "cn": "ac com edu gov net org",
+        "co": "com edu gov net org", "hk": "com edu gov net org", "id": "ac co go or sch web", "il": "ac co gov net org",
+        "in": "ac co edu gov net org", "jp": "ac ad co ed go gr lg ne or", "ke": "ac co go or", "kr": "ac co go ne or re",
+        "mx": "com edu gob net org", "my": "com edu gov net org", "ng": "com edu gov net org", "nz": "ac co govt net org school",
+        "pe": "com edu gob net org", "ph": "com edu gov net org", "pk": "com edu gov net org", "sg": "com edu gov net org",
+        "th": "ac co go in or", "tr": "com edu gov net org", "tw": "com edu gov net org", "ua": "com edu gov net org",
+        "uk": "ac co gov ltd me net nhs org plc police", "vn": "com edu gov net org", "za": "ac co gov net org",
+    }.items()
+    for second in seconds.split()
+)
+
+
 class Rule(NamedTuple):
     """Allow or block a host, its subdomains and the paths that start with ``path``."""
 
@@ -56,6 +73,26 @@ def matching_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     return found
 
 
+def registered_domain(host: Column, suffixes: Sequence[str] = SUFFIXES) -> tuple[Column, Column]:
+    """Registered domain of a host, and the public suffix that it has one label more than.
+
+    ``suffixes`` are rules as the public suffix list writes them: ``co.uk``, ``*.ck`` for any
+    label before ``ck``, ``!www.ck`` for an exception from that. The longest that fits counts;
+    without one the suffix is the last label.
+    """
+    suffix = F.substring_index(host, ".", -1)
+    for n in sorted({rule.count(".") + 1 for rule in suffixes} - {1}):
+        own = [rule for rule in suffixes if rule.count(".") + 1 == n]
+        end, parent = F.substring_index(host, ".", -n), F.substring_index(host, ".", 1 - n)
+        fits = end.isin([rule for rule in own if rule[0] not in "*!"])
+        if any(rule[0] == "*" for rule in own):
+            other = ~end.isin([rule[1:] for rule in own if rule[0] == "!"])
+            fits = fits | (parent.isin([rule[2:] for rule in own if rule[0] == "*"]) & other)
+        suffix = F.when(fits, end).otherwise(suffix)
+    labels = F.size(F.split(suffix, r"\.")) + 1
+    return F.call_function("substring_index", host, F.lit("."), -labels), suffix
+
+
 def _strength(groups: DataFrame) -> float:
     """How many labels the prior of a level is worth, from how far its groups' shares spread.
 
@@ -69,25 +106,37 @@ def _strength(groups: DataFrame) -> float:
     return 1 / min(max(alike, 1e-3), 0.5) - 1
 
 
-def host_reputations(outcomes: DataFrame) -> DataFrame:
+def _together(groups: DataFrame, parent: str, *above: str) -> DataFrame:
+    """Labels of each ``parent``, where a group counts for less the more labels it has.
+
+    Labels of one group repeat each other as far as groups differ, so a large one does not
+    speak for all others.
+    """
+    means = groups.groupBy(parent).agg(((F.sum("good") + 1) / (F.sum("labels") + 2)).alias("prior"))
+    alike = 1 / (_strength(groups.join(means, parent)) + 1)
+    part = 1 / (1 + F.greatest(F.col("labels") - 1, F.lit(0)) * alike)
+    return groups.groupBy(parent, *above).agg(F.sum(F.col("labels") * part).alias("labels"), F.sum(F.col("good") * part).alias("good"))
+
+
+def host_reputations(outcomes: DataFrame, suffixes: Sequence[str] = SUFFIXES) -> DataFrame:
     """Posterior ``share`` of good pages and its upper ``bound`` for every host.
 
     ``outcomes`` holds ``host`` and ``good`` (true, false or null for a page without a
-    label). Hosts without labels get what their domain, suffix or all pages suggest.
+    label). Hosts without labels get what their domain, suffix or all pages suggest; see
+    ``registered_domain`` for ``suffixes``.
     """
     hosts = outcomes.groupBy("host").agg(
         F.count("good").alias("labels"), F.coalesce(F.sum(F.col("good").cast("long")), F.lit(0)).alias("good")
     )
-    hosts = stored(
-        hosts.withColumn("domain", F.substring_index("host", ".", -2)).withColumn("suffix", F.substring_index("host", ".", -1)),
-        "hosts",
-    )
+    domain, suffix = registered_domain(F.col("host"), suffixes)
+    hosts = stored(hosts.withColumn("domain", domain).withColumn("suffix", suffix), "hosts")
+    domains = stored(_together(hosts, "domain", "suffix"), "domains")
+    levels = {"host": hosts, "domain": domains, "suffix": stored(_together(domains, "suffix"), "suffixes")}
     total = hosts.agg(F.sum("good"), F.sum("labels")).first()
     above = ((total[0] or 0) + 1) / ((total[1] or 0) + 2)
     parents = None
     for level, parent in (("suffix", None), ("domain", "suffix"), ("host", "domain")):
-        keys = [level] if parent is None else [level, parent]
-        groups = hosts.groupBy(*keys).agg(F.sum("labels").alias("labels"), F.sum("good").alias("good"))
+        groups = levels[level]
         groups = groups.withColumn("prior", F.lit(above)) if parents is None else groups.join(parents, parent)
         strength = _strength(groups)
         share = (F.col("good") + strength * F.col("prior")) / (F.col("labels") + strength)
@@ -99,18 +148,20 @@ def host_reputations(outcomes: DataFrame) -> DataFrame:
     return parents.select("host", F.col("prior").alias("share"), (F.col("prior") + BOUND * deviation).alias("bound"))
 
 
-def judge_pages(pages: DataFrame, labels: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
+def judge_pages(
+    pages: DataFrame, labels: DataFrame, rules: Sequence[Rule] = RULES, suffixes: Sequence[str] = SUFFIXES
+) -> DataFrame:
     """Verdict on the URL of every row of ``pages``: that of the longest rule, else of its host.
 
     ``labels`` holds ``page_id`` and ``good``; a page with several labels is good if all are.
     Returns ``page_id``, ``host``, ``path``, ``rule``, ``verdict`` (allow or block) and the
     host's ``good_share`` and its upper bound. URLs that are null or lack ``://`` have an empty
-    host, which is judged like any other.
+    host, which is judged like any other. ``registered_domain`` explains ``suffixes``.
     """
     host, path = url_parts(F.col("url"))
     parts = pages.select("page_id", host.alias("host"), path.alias("path"))
     marks = labels.where("page_id is not null").groupBy("page_id").agg(F.min("good").alias("good"))
-    known = host_reputations(parts.join(marks, "page_id", "left").select("host", "good"))
+    known = host_reputations(parts.join(marks, "page_id", "left").select("host", "good"), suffixes)
     found = matching_rule(F.col("host"), F.col("path"), rules)
     method = F.when(F.col("bound") < GOOD_SHARE, "block").otherwise("allow")
     return parts.withColumn("found", found).join(known, "host").select(
