@@ -21,8 +21,12 @@ def test_hilbert_neighbours_touch():
         assert (np.abs(np.diff(points[order], axis=0)).sum(1) == 1).all()
 
 
+#: Made up: letters that only compose in upper case, and a special token in the wrong case.
+CASED_TEXTS = ["J\u030c", "a W\u030a b", "\u03aa\u0301", "x <|ENDOFTEXT|> y", "x <|endoftext|> y", "ΟΔΟΣ ΣΑΣ."]
+
+
 def test_word_tokens_equal_the_library(spark, small_dir):
-    texts = ODD_TEXTS + [r.text for r in spark.read.parquet(f"{small_dir}/documents.parquet").collect()]
+    texts = ODD_TEXTS + CASED_TEXTS + [r.text for r in spark.read.parquet(f"{small_dir}/documents.parquet").collect()]
     flat, counts = WordTokens(tokenizer_file()).encode(pa.array(texts))
     plain = Tokenizer.from_file(tokenizer_file())
     for got, text in zip(np.split(flat, np.cumsum(counts)[:-1]), texts):

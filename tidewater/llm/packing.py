@@ -19,7 +19,7 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, normalizers
+from tokenizers import Tokenizer
 
 from tidewater.llm.staging import documents, ragged, stored
 
@@ -61,20 +61,19 @@ def hilbert_index(points: np.ndarray, bits: int) -> np.ndarray:
 class WordTokens:
     """Token ids of texts, computing each distinct space-delimited word of a block once.
 
-    The tokenizer must treat white space only as a separator. Its normaliser's steps (NFC,
-    lower case) are applied here to the distinct words, which is faster and gives the same ids.
+    The tokenizer must treat white space only as a separator. It normalises the distinct words
+    itself, after it has looked for special tokens in them as they are.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.normalizer = normalizers.Sequence([normalizers.NFC()])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order, and the number of ids of each text (null: none)."""
         pieces = pc.split_pattern(texts.cast(pa.large_string()).fill_null(""), " ")
         words = pieces.flatten().dictionary_encode()
         codes = words.indices.to_numpy()
-        ids, counts = self._distinct([w.replace("Σ", "σ").lower() for w in words.dictionary.to_pylist()])
+        ids, counts = self._distinct(words.dictionary.to_pylist())
         lengths = counts[codes]
         before = np.concatenate(([0], np.cumsum(lengths)))
         edges = pieces.offsets.to_numpy() - pieces.offsets[0].as_py()
