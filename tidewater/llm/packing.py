@@ -14,21 +14,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from tidewater.llm.staging import documents, ragged, stored
+from tidewater.llm.staging import documents, stored
+from tidewater.llm.word_tokens import WordTokens, blocks, encoded, texts_by_id
 
 #: Hilbert curve: dimensions, and bits of each.
 DIMENSIONS, BITS = 4, 12
 #: Buckets of the hashed term vector.
 TERMS = 256
-#: Characters tokenised together; a larger block repeats more words.
-BLOCK_CHARS = 12_000_000
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
@@ -58,54 +54,6 @@ def hilbert_index(points: np.ndarray, bits: int) -> np.ndarray:
     return index
 
 
-class WordTokens:
-    """Token ids of texts, computing each distinct space-delimited word of a block once.
-
-    The tokenizer must treat white space only as a separator. It normalises the distinct words
-    itself, after it has looked for special tokens in them as they are.
-    """
-
-    def __init__(self, path: str):
-        self.tokenizer = Tokenizer.from_file(path)
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All ids in order, and the number of ids of each text (null: none)."""
-        pieces = pc.split_pattern(texts.cast(pa.large_string()).fill_null(""), " ")
-        words = pieces.flatten().dictionary_encode()
-        codes = words.indices.to_numpy()
-        ids, counts = self._distinct(words.dictionary.to_pylist())
-        lengths = counts[codes]
-        before = np.concatenate(([0], np.cumsum(lengths)))
-        edges = pieces.offsets.to_numpy() - pieces.offsets[0].as_py()
-        return ids[ragged((np.cumsum(counts) - counts)[codes], lengths)], np.diff(before[edges])
-
-    def _distinct(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        for at in range(0, len(words), 256):
-            block = words[at : at + 256]
-            found = self.tokenizer.encode(" ".join(block), add_special_tokens=False)
-            ends = np.cumsum([len(w) + 1 for w in block])
-            first = np.array([a for a, _ in found.offsets], np.int64)
-            ids.append(np.array(found.ids, np.int64))
-            counts.append(np.bincount(np.searchsorted(ends, first, "right"), minlength=len(block)))
-        return np.concatenate(ids), np.concatenate(counts)
-
-
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``BLOCK_CHARS`` bytes of text."""
-    held, size = [], 0
-    for batch in batches:
-        rows = max(1, int(len(batch) * BLOCK_CHARS / max(1, batch.nbytes)))
-        for at in range(0, len(batch), rows):
-            held.append(batch.slice(at, rows))
-            size += held[-1].nbytes
-            if size >= BLOCK_CHARS:
-                yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
-                held, size = [], 0
-    if size:
-        yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
-
-
 def curve_positions(ids: list[np.ndarray], vocabulary: int) -> np.ndarray:
     """Hilbert index of each document's hashed, damped and normalised term vector."""
     random = np.random.default_rng(11)
@@ -124,26 +72,22 @@ def tokenized(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordTokens(tokenizer_file)
-        vocabulary = max(words.tokenizer.get_vocab_size(), end_id + 1)
-        width = np.dtype("<u2" if vocabulary <= 65536 else "<u4")
         pack = zstandard.ZstdCompressor(level=1).compress
-        for batch in _blocks(batches):
-            flat, counts = words.encode(batch["text"])
-            ids = [np.append(x, end_id).astype(width) for x in np.split(flat, np.cumsum(counts)[:-1])]
+        for batch in blocks(batches):
+            ids = encoded(words, batch, end_id)
             for at in range(0, len(ids), 1000):
                 some = ids[at : at + 1000]
                 yield pa.record_batch(
                     [
                         batch["doc_id"].slice(at, 1000),
-                        pa.array(curve_positions(some, vocabulary)),
+                        pa.array(curve_positions(some, max(len(words.last), end_id + 1))),
                         pa.array([len(x) for x in some], pa.int64()),
                         pa.array([pack(x.tobytes()) for x in some], pa.binary()),
                     ],
                     ["doc_id", "curve", "tokens", "ids"],
                 )
 
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return rows.mapInArrow(run, "doc_id long, curve long, tokens long, ids binary")
+    return texts_by_id(docs).mapInArrow(run, "doc_id long, curve long, tokens long, ids binary")
 
 
 class _Sequences:
