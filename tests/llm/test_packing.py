@@ -6,7 +6,8 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from tests.llm.rows import ODD_TEXTS, docs
-from tidewater.llm.packing import WordTokens, hilbert_index, pack_documents, packed_sequences
+from tidewater.llm.packing import hilbert_index, pack_documents, packed_sequences
+from tidewater.llm.word_tokens import WordTokens
 
 
 def tokenizer_file():
@@ -21,8 +22,10 @@ def test_hilbert_neighbours_touch():
         assert (np.abs(np.diff(points[order], axis=0)).sum(1) == 1).all()
 
 
-#: Made up: letters that only compose in upper case, and a special token in the wrong case.
-CASED_TEXTS = ["J\u030c", "a W\u030a b", "\u03aa\u0301", "x <|ENDOFTEXT|> y", "x <|endoftext|> y", "ΟΔΟΣ ΣΑΣ."]
+#: Made up: letters that only compose in upper case, special tokens, contractions and odd signs.
+CASED_TEXTS = [
+    "J\u030c", "a W\u030a b", "\u03aa\u0301", "x <|ENDOFTEXT|> y", "x <|endoftext|> y", "ΟΔΟΣ ΣΑΣ.",
+    "Größe ßß%% STRASSE", "''ll 'dd 'tt's IT'S", "a×b÷c 12³ µº", "a\x1cb \x85 c\xa0d"]
 
 
 def test_word_tokens_equal_the_library(spark, small_dir):

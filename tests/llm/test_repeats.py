@@ -75,6 +75,8 @@ def test_texts_are_cut_in_place_and_odd_rows_pass(spark):
     assert (got[1].text, got[1].n_chars, got[1].row, got[0].text, got[2].text) == ("xy", 2, "kept", copy, "")
     halved = without_repeats(docs(spark, ["x" * 49 + "é", "y" + "x" * 49 + "è!"])).orderBy("doc_id").collect()
     assert [(r.text, r.n_chars) for r in halved] == [("x" * 49 + "é", 50), ("y!", 2)]
+    genuine = without_repeats(docs(spark, ["x" * 49 + "é", "\ufffd" + "x" * 49 + "è!\ufffd"])).orderBy("doc_id").collect()
+    assert genuine[1].text == "\ufffd!\ufffd"
     assert cut_repeats(docs(spark, [])).count() == 0
     loose = spark.createDataFrame([(None, copy), (None, copy), (3, copy), (3, copy)], "doc_id long, text string")
     assert sorted(r.n_removed for r in cut_repeats(loose).collect()) == [0, 0, 120, 120]

@@ -74,7 +74,7 @@ def test_long_chain_is_one_component(spark):
 def test_documents_and_odd_rows(spark):
     base = " ".join(f"word{i}" for i in range(400))
     texts = ODD_TEXTS + [base, base.upper(), base + " tail", "something else entirely here"]
-    table = docs(spark, texts, fingerprint="clash", component_id="clash")
+    table = docs(spark, texts, fingerprint="clash", component_id="clash", first_id="clash")
     got = {r.doc_id: r for r in near_copy_groups(table).collect()}
     marks = [plain_fingerprint(t) for t in texts]
     label = reachable(marks, lambda a, b: (a ^ b).bit_count() <= 2)

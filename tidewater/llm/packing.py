@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.llm.staging import documents, stored
-from tidewater.llm.word_tokens import WordTokens, blocks, encoded, texts_by_id
+from tidewater.llm.word_tokens import blocks, encoded, texts_by_id, word_tokens
 
 #: Hilbert curve: dimensions, and bits of each.
 DIMENSIONS, BITS = 4, 12
@@ -71,7 +71,7 @@ def tokenized(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
     """``doc_id``, ``curve`` position, number of ``tokens`` and compressed ``ids`` of each row."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordTokens(tokenizer_file)
+        words = word_tokens(tokenizer_file)
         pack = zstandard.ZstdCompressor(level=1).compress
         for batch in blocks(batches):
             ids = encoded(words, batch, end_id)

@@ -269,7 +269,15 @@ def _compare_texts(table: pa.Table) -> pa.Table:
     return _table(out, _HITS)
 
 
-def _cut(table: pa.Table, hits: pa.Table) -> pa.Table:
+def _whole_characters(data: np.ndarray, gone: np.ndarray) -> np.ndarray:
+    """``gone`` extended to all bytes of each UTF-8 character that it touches."""
+    character = np.cumsum(data & 0xC0 != 0x80)
+    touched = np.zeros(len(data) + 1, bool)
+    touched[character[gone]] = True
+    return touched[character]
+
+
+def _cut(table: pa.Table, hits: pa.Table, characters: bool) -> pa.Table:
     chunk = _Chunk(table)
     first, _ = chunk.merged()
     bits = np.zeros(len(first), np.uint32)
@@ -285,6 +293,8 @@ def _cut(table: pa.Table, hits: pa.Table) -> pa.Table:
     change[found] += 1
     change[found + SPAN] -= 1
     gone = np.cumsum(change)[:-1] > 0
+    if characters:
+        gone = _whole_characters(chunk.data, gone)
     kept, removed, spans = [], [], []
     for a, b in zip(chunk.offsets[:-1], chunk.offsets[1:]):
         cut = gone[a:b]
@@ -297,13 +307,14 @@ def _cut(table: pa.Table, hits: pa.Table) -> pa.Table:
     return pa.table(columns, ["row", "kept_text", "n_removed", "removed"])
 
 
-def cut_repeats(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+def cut_repeats(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES, characters: bool = False) -> DataFrame:
     """Remove from every text the bytes inside 50-byte strings that a smaller doc_id also holds.
 
     Texts are compared as UTF-8 bytes and as given, not as cut; matches may overlap but never
     cross documents. Returns one row per input row: ``row`` (its columns without ``text``),
     ``kept_text`` (the bytes that are left), ``n_removed`` and ``removed`` (spans of byte
-    offsets). Null texts are empty. A missing doc_id counts as larger than all others; rows
+    offsets). With ``characters``, the rest of a character that is cut goes too.
+    Null texts are empty. A missing doc_id counts as larger than all others; rows
     that repeat a doc_id do not cut each other. An empty table gives an empty result.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -320,7 +331,7 @@ def cut_repeats(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     texts = rows.groupBy("chunk").cogroup(shared.groupBy("chunk")).applyInArrow(_send_texts(chunks), _spark_schema(_TEXTS))
     hits = texts.groupBy("bucket").applyInArrow(_compare_texts, _spark_schema(_HITS))
     kept = f"row {rows.schema['row'].dataType.simpleString()}, kept_text binary, n_removed long, removed array<struct<start:long,end:long>>"
-    return rows.groupBy("chunk").cogroup(hits.groupBy("chunk")).applyInArrow(_cut, kept)
+    return rows.groupBy("chunk").cogroup(hits.groupBy("chunk")).applyInArrow(lambda table, found: _cut(table, found, characters), kept)
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
@@ -328,9 +339,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
     A cut can fall inside a character; what is left of that character goes too.
     """
-    kept = F.col("kept_text").cast("string")
-    text = F.when(F.is_valid_utf8(kept), kept).otherwise(F.replace(F.make_valid_utf8(kept), F.lit("\ufffd"), F.lit("")))
-    cut = cut_repeats(docs).select("row", text.alias("new_text"))
+    cut = cut_repeats(docs, characters=True).select("row", F.col("kept_text").cast("string").alias("new_text"))
     new = {"text": F.col("new_text"), "n_chars": F.length("new_text").cast("long")}
     return cut.select(*[new.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
 

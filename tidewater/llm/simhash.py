@@ -145,7 +145,7 @@ def drop_near_copies(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
     """
     first = near_copy_groups(docs, words).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
     first = first.select(F.col("doc_id").alias("first_id")).distinct()
-    return docs.join(first, docs["doc_id"].eqNullSafe(F.col("first_id")), "left_semi")
+    return docs.join(first, docs["doc_id"].eqNullSafe(first["first_id"]), "left_semi")
 
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:

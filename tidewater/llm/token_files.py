@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.staging import documents, stored
-from tidewater.llm.word_tokens import WordTokens, blocks, encoded, texts_by_id
+from tidewater.llm.word_tokens import blocks, encoded, texts_by_id, word_tokens
 from tidewater.session import run_folder
 
 #: Bits of the longest code. Rare ids of a large vocabulary need more than 16.
@@ -144,7 +144,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     spark = docs.sparkSession
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, pack = WordTokens(tokenizer_file), zstandard.ZstdCompressor(level=1).compress
+        words, pack = word_tokens(tokenizer_file), zstandard.ZstdCompressor(level=1).compress
         for batch in blocks(batches):
             ids = encoded(words, batch, end_id)
             packed = pa.array([pack(x.tobytes()) for x in ids], pa.binary())

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +16,8 @@ from tokenizers import Tokenizer
 from tidewater.llm.staging import ragged
 
 #: Bytes of text tokenised together; a larger block repeats more words.
-BLOCK_BYTES = 12_000_000
-#: Distinct pieces whose ids a task remembers. Beyond that it starts afresh.
+BLOCK_BYTES = 10_000_000
+#: Distinct pieces whose ids are remembered. Beyond that the memory starts afresh.
 REMEMBERED = 600_000
 #: Characters whose normal form is their lower case, whatever stands beside them.
 _PLAIN = re.compile(r"[\t\n\r !-~À-ÖØ-öø-ÿ]*")
@@ -100,6 +101,12 @@ class WordTokens:
         self.ids = np.concatenate((self.ids, ids))
 
 
+@lru_cache(1)
+def word_tokens(path: str) -> WordTokens:
+    """The :class:`WordTokens` of a tokenizer file, which a worker process keeps for its next tasks."""
+    return WordTokens(path)
+
+
 def blocks(batches: Iterator[pa.RecordBatch], size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``size`` bytes."""
     held, bytes_held = [], 0
