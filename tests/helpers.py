@@ -12,7 +12,7 @@ import pandas as pd
 
 TABLES = [
     "device_log", "videos", "videos_by_actor", "movies", "playlists_by_user", "ratings_by_video",
-    "click_feed", "feed_lines", "title_lines", "catalog_csv", "featured_titles", "reading_types",
+    "click_feed", "feed_lines", "title_lines", "catalog_csv", "featured_titles", "reading_types", "video_details",
 ]
 
 
@@ -54,6 +54,8 @@ def _as_utc(value, zone):
     """Spark hands timestamps to Python as naive times in the session time zone."""
     if isinstance(value, dt.datetime) and value.tzinfo is None:
         return value.replace(tzinfo=zone)
+    if hasattr(value, "asDict"):
+        return {name: _as_utc(v, zone) for name, v in value.asDict().items()}
     if isinstance(value, (list, tuple)):
         return type(value)(_as_utc(v, zone) for v in value)
     return value

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.packets import float32_from_bits
 from tidewater.functions.text import jvm_split, one_decimal_label, strip_wrapping_quotes, trim_control
+from tidewater.functions.timeparts import epoch_seconds_floor, floor_to_seconds
 from tidewater.functions.uuids import is_uuid, time_based_uuid
 from tidewater.operators.records import decode_packets, format_labels, parse_envelopes, stamp_clicks
 
@@ -161,3 +162,12 @@ def test_format_labels(spark):
         "A (2001) []",
         None,
     ]
+
+
+def test_instants_are_cut_exactly_in_any_year(spark):
+    second = 10**6
+    micros = [s * second + m for s in (-62_135_596_800, -3600, 0, 10_413_792_000 + 3599, 253_402_300_799) for m in (0, 1, 999_999)]
+    cut = spark.createDataFrame([(m,) for m in micros], "m long").select("m", F.timestamp_micros("m").alias("t"))
+    hour = F.unix_micros(floor_to_seconds("t", 3600)).alias("hour")
+    for row in cut.select("m", hour, epoch_seconds_floor("t").alias("s")).collect():
+        assert row.hour == row.m // (3600 * second) * 3600 * second and row.s == row.m // second

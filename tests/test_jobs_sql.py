@@ -9,6 +9,7 @@ from tests.helpers import assert_same_bag, duck, duck_rows, spark_rows
 from tidewater.plans import activity as V
 from tidewater.plans import catalog as K
 from tidewater.plans import clicks as C
+from tidewater.plans import devices as D
 from tidewater.plans import feeds as F
 from tidewater.plans import lines as L
 from tidewater.plans import streams as S
@@ -45,6 +46,13 @@ CASES = {
     "ratings_per_video_mean": (V.ratings_per_video_mean, V.RATINGS_PER_VIDEO_MEAN_SQL),
     "ratings_table_summary": (V.ratings_table_summary, V.RATINGS_TABLE_SUMMARY_SQL),
     "ratings_first_row": (V.ratings_first_row, V.RATINGS_FIRST_ROW_SQL),
+    "actor_listing_store": (K.actor_listing_store, K.ACTOR_LISTING_STORE_SQL),
+    "related_videos": (V.related_videos, V.RELATED_VIDEOS_SQL),
+    "favorite_movies_refresh": (K.favorite_movies_refresh, K.FAVORITE_MOVIES_REFRESH_SQL),
+    "device_state_timeline": (D.device_state_timeline, D.DEVICE_STATE_TIMELINE_SQL),
+    "device_daily_energy": (D.device_daily_energy, D.DEVICE_DAILY_ENERGY_SQL),
+    "low_charge_alerts": (D.low_charge_alerts, D.LOW_CHARGE_ALERTS_SQL),
+    "feed_echoes": (S.feed_echoes, S.FEED_ECHOES_SQL),
     "video_activity_union_all": (V.video_activity_union_all, V.VIDEO_ACTIVITY_UNION_ALL_SQL),
     "video_activity_shared_keys": (V.video_activity_shared_keys, V.VIDEO_ACTIVITY_SHARED_KEYS_SQL),
     "video_activity_grouped_join": (V.video_activity_grouped_join, V.VIDEO_ACTIVITY_GROUPED_JOIN_SQL),

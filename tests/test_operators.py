@@ -44,37 +44,43 @@ def test_latest_per_key_ties_break_on_values(spark):
 
 
 def test_upsert_nested_two_partial_writes(spark):
-    target = spark.createDataFrame([], "title string, genres array<string>, details struct<country:string,runtime:int>")
+    kind = "title string, genres array<string>, details struct<country:string,runtime:int>"
+    target = spark.createDataFrame([("Salt Harbour", ["Old"], ("SE", 70)), ("Untouched", None, None)], kind)
     updates = spark.createDataFrame(
-        [("Alice in Wonderland", ["Family", "Adventure", "Family"], "USA", 108)],
+        [("Salt Harbour", ["Noir", None, "Comedy", "Noir"], None, 95), ("Nine Kites", None, "PT", None)],
         "title string, genres array<string>, country string, runtime int",
     )
     merged = upsert_nested(target, updates, ["title"], sets=["genres"], structs={"details": ["country", "runtime"]})
-    rows = merged.collect()
-    assert len(rows) == 1
-    assert rows[0]["genres"] == ["Adventure", "Family"] and rows[0]["details"]["runtime"] == 108
+    got = {r.title: (r.genres, tuple(r.details) if r.details else None) for r in merged.collect()}
+    assert got == {
+        "Salt Harbour": (["Comedy", "Noir"], (None, 95)), "Nine Kites": (None, ("PT", None)), "Untouched": (None, None),
+    }
 
 
 def test_split_by_membership_sends_null_to_other(spark):
-    df = spark.createDataFrame([("Alice in Wonderland",), ("Other",), (None,)], "title string")
-    members = spark.createDataFrame([("Alice in Wonderland",), ("...",)], "title string")
+    df = spark.createDataFrame([("b",), ("b ",), ("B",), (None,), ("b",), ("c",)], "title string")
+    members = spark.createDataFrame([("b",), ("b",), (None,), ("c",), ("absent",)], "title string")
     flagged = split_by_membership(df, "title", members, "title")
-    assert bag(flagged) == rows(("Alice in Wonderland", True), ("Other", False), (None, False))
-    listed = split_by_membership(df, "title", ["Alice in Wonderland", "..."])
-    assert flagged.where("is_member").count() + flagged.where("NOT is_member").count() == 3
-    assert listed.where("is_member").count() == 1
+    assert bag(flagged) == rows(("b", True), ("b", True), ("c", True), ("b ", False), ("B", False), (None, False))
+    assert bag(split_by_membership(df, "title", ["c"])) == rows(
+        ("c", True), ("b", False), ("b", False), ("b ", False), ("B", False), (None, False)
+    )
 
 
 def test_filters(spark):
     df = spark.createDataFrame(
-        [(1, "Taxi Driver", ["Drama"], "A", "Shrek, 2001"), (2, None, None, "A", "X, 02010"), (3, "RIVERSIDE", [], "B", "TBA")],
+        [
+            (1, "Old lamp road", ["Noir", None], "x", "One, two, 1999"), (2, "LAMPS", None, "x", "1999, 2000,,"),
+            (3, None, ["noir"], None, "n, 01999 "), (4, "Lam p", [], "y", "n, 1999x"),
+        ],
         "id int, title string, genres array<string>, k string, line string",
     )
-    assert [r.id for r in P.search_text(df, "title", "river").orderBy("id").collect()] == [1, 3]
-    assert [r.id for r in P.filter_has_element(df, "genres", "Drama").collect()] == [1]
-    assert bag(P.lookup_key(df, "k", "A", "title", "n/a")) == [("Taxi Driver",), ("n/a",)]
-    assert [r.id for r in P.filter_trailing_int(df, "line", 2010).collect()] == [2]
-    assert P.drop_missing(df, ["title"]).count() == 2
+    assert [r.id for r in P.search_text(df, "title", "lamp").orderBy("id").collect()] == [1, 2]
+    assert [r.id for r in P.filter_has_element(df, "genres", "Noir").collect()] == [1]
+    assert bag(P.lookup_key(df, "k", "x", "title", "untitled")) == [("LAMPS",), ("Old lamp road",)]
+    assert bag(P.lookup_key(df, "k", "y", "genres", None)) == [([],)]
+    assert [r.id for r in P.filter_trailing_int(df, "line", 1999).orderBy("id").collect()] == [1, 3]
+    assert P.drop_missing(df, ["title", "genres"]).count() == 2
 
 
 def test_joins(spark):

@@ -23,12 +23,12 @@ def test_scan_text_keeps_raw_lines(spark):
 def test_stream_lines_reads_text_files(spark):
     folder = tempfile.mkdtemp(prefix="lines-")
     with open(os.path.join(folder, "part-0.txt"), "w") as fh:
-        fh.write("Frozen, 2013\nShrek, 2001\n")
+        fh.write("last line has no end\n\n two  blanks \r\nécru")
     out = tempfile.mkdtemp(prefix="lines-out-")
     stream = stream_lines(spark, "text", path=folder)
     query = stream.writeStream.format("parquet").option("checkpointLocation", f"{out}/c").trigger(availableNow=True).start(f"{out}/t")
     run_to_end(query)
-    assert sorted(r.value for r in spark.read.parquet(f"{out}/t").collect()) == ["Frozen, 2013", "Shrek, 2001"]
+    assert sorted(r.value for r in spark.read.parquet(f"{out}/t").collect()) == ["", " two  blanks ", "last line has no end", "écru"]
 
 
 def test_ensure_table_is_idempotent(spark):

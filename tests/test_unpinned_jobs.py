@@ -6,8 +6,8 @@ import math
 
 import pytest
 
-from tests.helpers import duck
-from tidewater.plans import catalog, clicks, feeds, telemetry
+from tests.helpers import duck, duck_rows, spark_rows
+from tidewater.plans import activity, catalog, clicks, feeds, telemetry
 
 
 def _check_distinct(approx: dict, exact: dict):
@@ -71,3 +71,18 @@ def test_favorite_nested_upsert_round_trip(spark, sf_dir):
         row = got[title]
         assert (row.genres or None) == (genres or None) or (row.genres == [] and genres is None)
         assert (row.details_type, row.details_mpaa_rating, row.details_release_date) == (kind, mpaa, release_date)
+
+
+def test_genre_reach_is_near_the_exact_count_and_grows_by_day(spark, sf_dir, tmp_path):
+    exact = {tuple(r[:3]): r[3] for r in duck_rows(duck(sf_dir), activity.GENRE_REACH_EXACT_SQL)}
+
+    def check(frame):
+        got = {tuple(r[:3]): r[3] for r in spark_rows(frame)}
+        assert got.keys() == exact.keys()
+        assert all(got[k] == n if n < 100 else abs(got[k] - n) <= 0.05 * n for k, n in exact.items())
+
+    check(activity.genre_reach_approx(spark, sf_dir))
+    rated, videos, out = activity.ratings(spark, sf_dir), spark.read.parquet(f"{sf_dir}/videos.parquet"), str(tmp_path / "daily")
+    for part in ("rated_at < '2024-06-15 12:00:00'", "rated_at >= '2024-06-15 12:00:00'", "rated_at > '2025-01-01'"):
+        activity.daily_genre_raters(rated.where(part), videos).write.mode("append").parquet(out)
+    check(activity.genre_reach(spark.read.parquet(out)))

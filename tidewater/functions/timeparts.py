@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 def floor_to_seconds(ts: Column | str, seconds: int) -> Column:
     """Truncate an instant to a multiple of ``seconds`` since the epoch (UTC hours, days...)."""
     col = F.col(ts) if isinstance(ts, str) else ts
-    step = seconds * 1_000_000
-    return F.timestamp_micros(F.floor(F.unix_micros(col) / F.lit(step)).cast("long") * F.lit(step))
+    micros = F.unix_micros(col)
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(seconds * 1_000_000)))
 
 
 def epoch_seconds_floor(ts: Column | str) -> Column:
     """Whole epoch seconds of an instant, rounded down."""
     col = F.col(ts) if isinstance(ts, str) else ts
-    return F.floor(F.unix_micros(col) / F.lit(1_000_000)).cast("long")
+    return F.unix_seconds(col)
 
 
 _ORDER = "decimal(38,0)"

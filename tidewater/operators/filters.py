@@ -56,5 +56,5 @@ def trailing_int(column: Column | str, sep: str = ",") -> Column:
 
 
 def filter_trailing_int(df: DataFrame, column: str, value: int, sep: str = ",") -> DataFrame:
-    """Lines such as ``"Shrek, 2001"`` whose last field is the number ``value``."""
+    """Lines such as ``"a title, 1999"`` whose last field is the number ``value``."""
     return df.where(F.coalesce(trailing_int(column, sep) == F.lit(value), F.lit(False)))

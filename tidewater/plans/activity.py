@@ -6,18 +6,21 @@ Tables: ``ratings_by_video`` (one row per rating, repeats possible), ``playlists
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import trim_control
 from tidewater.operators import aggregates as A
 from tidewater.operators import joins as J
 from tidewater.operators import setops as U
+from tidewater.operators.timelines import floor_divide
 from tidewater.operators.topk import first_row
 from tidewater.session import run_folder
 from tidewater.sources.sinks import write_table
 from tidewater.sources.tables import read_table
 
+#: Binary logarithm of a sketch's registers: its estimates are within 2 % in all but freak cases.
+SKETCH_BITS = 15
 PLAYLIST_COLUMNS = ["user_id", "playlist_name", "movie_id", "release_year", "title", "genres", "rating"]
 
 
@@ -172,6 +175,66 @@ def video_activity_grouped_join(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def daily_genre_raters(rated: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """One summary per genre and UTC day of the users who rated a video of the genre."""
+    genres = catalogue.select("video_id", F.explode("genres").alias("genre")).where("genre is not null")
+    day = floor_divide("unix_seconds(rated_at)", 86_400).cast("int")
+    daily = rated.select("video_id", "user_id", day.alias("day")).join(genres, "video_id")
+    return daily.groupBy("genre", "day").agg(F.hll_sketch_agg("user_id", SKETCH_BITS).alias("raters"))
+
+
+def genre_reach(daily: DataFrame) -> DataFrame:
+    """Different raters per genre for each day, each month and overall, from daily summaries alone.
+
+    A genre and day may have several summaries, as when a day's later ratings were added.
+    """
+    date = F.date_from_unix_date("day")
+    periods = [("day", date), ("month", F.trunc(date, "MM").cast("date")), ("all", F.lit(None).cast("date"))]
+    period = F.explode(F.array(*[F.struct(F.lit(name).alias("period"), start.alias("start")) for name, start in periods]))
+    found = daily.select("genre", "raters", period.alias("p")).groupBy("genre", "p.period", "p.start").agg(F.hll_union_agg("raters").alias("raters"))
+    start = F.timestamp_seconds(F.unix_date("start").cast("long") * 86_400)
+    return found.select("genre", "period", start.alias("period_start"), F.hll_sketch_estimate("raters").alias("approx_raters"))
+
+
+def genre_reach_approx(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Unique raters per genre for each day, each month and overall.
+
+    Daily summaries are appended to the table at ``out``; months and the overall figure come from all
+    that are stored there, so a call with further days does not read earlier ratings again.
+    Summaries of the same ratings may be added twice without effect.
+    """
+    out = out or run_folder(spark, "genre_reach_approx")
+    write_table(daily_genre_raters(ratings(spark, folder), read_table(spark, folder, "videos")), out, mode="append")
+    return genre_reach(spark.read.parquet(out))
+
+
+def related_videos(spark: SparkSession, folder: str, k: int = 10, min_common: int = 2) -> DataFrame:
+    """For each video the ``k`` others whose raters overlap most with its own.
+
+    Similarity is the number of users who rated both videos over the number who rated either.
+    Videos are paired user by user, so a popular video's raters are spread over all tasks, and
+    its pairs are counted before they are brought together. A user with very many ratings gives the
+    square of them in pairs; their rows are split by the adaptive join.
+    """
+    known = read_table(spark, folder, "videos").select("video_id")
+    rated = ratings(spark, folder).select("video_id", "user_id").where("user_id is not null").distinct()
+    rated = rated.join(known, "video_id", "left_semi")
+    raters = rated.groupBy("video_id").agg(F.count("*").alias("raters")).where(F.col("raters") >= min_common)
+    rated = rated.join(raters, "video_id").select("user_id", F.struct("video_id", "raters").alias("video"))
+    other = rated.select("user_id", F.col("video").alias("related"))
+    pairs = rated.join(other, "user_id").where("video.video_id < related.video_id")
+    pairs = pairs.groupBy("video", "related").agg(F.count("*").alias("n_common")).where(F.col("n_common") >= min_common)
+    both = pairs.select("n_common", F.explode(F.array(F.struct("video", "related"), F.struct(F.col("related").alias("video"), F.col("video").alias("related")))).alias("pair"))
+    either = F.col("pair.video.raters") + F.col("pair.related.raters") - F.col("n_common")
+    both = both.select(
+        F.col("pair.video.video_id").alias("video_id"), F.col("pair.related.video_id").alias("related_id"),
+        "n_common", (F.col("n_common") / either).alias("similarity"),
+    )
+    order = Window.partitionBy("video_id").orderBy(F.desc("similarity"), F.desc("n_common"), "related_id")
+    ranked = both.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.select("video_id", "rank", "related_id", "n_common", "similarity")
+
+
 # ---------------------------------------------------------------- the results stated in SQL (DuckDB)
 
 RATING_ORPHANS_SQL = """
@@ -245,3 +308,31 @@ SELECT e.user_id, n.spelling AS playlist_name, e.movie_id, e.release_year, e.tit
 FROM entries e JOIN names n
   ON e.user_id IS NOT DISTINCT FROM n.user_id AND e.name IS NOT DISTINCT FROM n.name AND n.place = 1
 WHERE e.place = 1"""
+
+GENRE_REACH_EXACT_SQL = """
+WITH rated AS (
+  SELECT DISTINCT user_id, rated_at, unnest(genres) AS genre FROM ratings_by_video JOIN videos USING (video_id)
+), periods AS (
+  SELECT genre, user_id, 'day' AS period, date_trunc('day', rated_at) AS period_start FROM rated
+  UNION ALL SELECT genre, user_id, 'month', date_trunc('month', rated_at) FROM rated
+  UNION ALL SELECT genre, user_id, 'all', NULL FROM rated
+)
+SELECT genre, period, period_start::TIMESTAMPTZ AS period_start, count(DISTINCT user_id) AS raters
+FROM periods WHERE genre IS NOT NULL GROUP BY ALL"""
+
+RELATED_VIDEOS_SQL = """
+WITH rated AS (
+  SELECT DISTINCT video_id, user_id FROM ratings_by_video
+  WHERE user_id IS NOT NULL AND video_id IN (SELECT video_id FROM videos)
+), raters AS (
+  SELECT video_id, count(*) AS n FROM rated GROUP BY video_id
+), pairs AS (
+  SELECT a.video_id, b.video_id AS related_id, count(*) AS n_common
+  FROM rated a JOIN rated b ON a.user_id = b.user_id AND a.video_id <> b.video_id
+  GROUP BY ALL HAVING count(*) >= 2
+), scored AS (
+  SELECT p.*, n_common / (x.n + y.n - n_common) AS similarity
+  FROM pairs p JOIN raters x ON x.video_id = p.video_id JOIN raters y ON y.video_id = p.related_id
+)
+SELECT video_id, row_number() OVER w AS rank, related_id, n_common, similarity FROM scored
+WINDOW w AS (PARTITION BY video_id ORDER BY similarity DESC, n_common DESC, related_id) QUALIFY rank <= 10"""

@@ -7,11 +7,12 @@ genre or type are arguments with the catalogue's usual values as defaults.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, FloatType, IntegerType, LongType, StringType, StructField, StructType
 
 from tidewater.functions.text import trim_control
 from tidewater.functions.uuids import is_uuid
@@ -22,8 +23,8 @@ from tidewater.operators.layout import cluster_by_key
 from tidewater.operators.records import format_labels
 from tidewater.operators.topk import latest_n
 from tidewater.session import run_folder
-from tidewater.sources.sinks import copy_rows, latest_per_key, split_by_membership, upsert_nested, write_table
-from tidewater.sources.tables import read_table, scan_table, scan_text, scan_typed
+from tidewater.sources.sinks import copy_rows, latest_per_key, split_by_membership, upsert, upsert_nested, write_table
+from tidewater.sources.tables import ensure_table, read_table, replace_rows, scan_table, scan_text, scan_typed
 
 FEATURED_ACTOR = "Marlow Quennick"
 VIDEO_COLUMNS = ["video_id", "title", "release_year", "release_date", "type", "genres", "avg_rating", "mpaa_rating"]
@@ -300,6 +301,91 @@ def actor_favorites_copy(spark: SparkSession, folder: str, actor: str = FEATURED
     return spark.read.parquet(f"{out}/favorite_movies").select("title", "added_date", "description")
 
 
+_DETAILS = StructType().add("country", StringType()).add("language", StringType()).add("runtime", IntegerType())
+FAVORITE_MOVIES = StructType([
+    *[StructField(c, StringType()) for c in ("title", "added_date", "description", "release_date", "mpaa_rating")],
+    StructField("genres", ArrayType(StringType())),
+    StructField("details", _DETAILS),
+])
+
+
+def favorite_movies_refresh(
+    spark: SparkSession, folder: str, table: str | None = None, actor: str = FEATURED_ACTOR
+) -> DataFrame:
+    """Bring the catalog table ``table`` of favourite movies up to date in three partial writes.
+
+    The table is created if absent; without a name, a new one is made. The first write sets
+    ``added_date`` and ``description`` from an actor's listing. The second sets ``release_date``,
+    ``mpaa_rating`` and ``genres`` of featured titles, and the third ``details`` of all titles that
+    have any, both from the video with the greatest id of a title. Each write adds missing titles
+    and leaves all other columns alone, so a second run changes nothing.
+    """
+    table = table or f"favorite_movies_{uuid.uuid4().hex}"
+    out = run_folder(spark, "favorite_movies_refresh")
+    ensure_table(spark, table, FAVORITE_MOVIES, location=f"{out}/created")
+
+    def video_of(titles: DataFrame, columns: Sequence[str]) -> DataFrame:
+        found = videos(spark, folder).join(titles.select("title"), "title", "left_semi")
+        return latest_per_key(found, ["title"], ["video_id"], ["video_id", *columns])
+
+    listing = read_table(spark, folder, "videos_by_actor")
+    replace_rows(copy_actor_favorites(listing, spark.table(table), actor), table, f"{out}/listed")
+    described = ["release_date", "mpaa_rating", "genres"]
+    featured = video_of(read_table(spark, folder, "featured_titles"), described).drop("video_id")
+    replace_rows(upsert(spark.table(table), featured, ["title"], described, updates_unique=True), table, f"{out}/featured")
+    details = video_of(spark.table(table), []).join(read_table(spark, folder, "video_details"), "video_id")
+    details = details.select("title", "details")
+    return replace_rows(upsert(spark.table(table), details, ["title"], ["details"], updates_unique=True), table, f"{out}/detailed")
+
+
+ACTOR_LISTING = StructType([
+    StructField("actor", StringType()), StructField("position", LongType()),
+    *[StructField(c, StringType()) for c in ("added_date", "title", "description")],
+    StructField("release_year", IntegerType()), StructField("rating", FloatType()),
+])
+
+
+def positioned_listing(listing: DataFrame) -> DataFrame:
+    """Rows of the actor listing with their ``position`` on the actor's page: newest first, then by title.
+
+    Equal dates and titles share a position. Rows are ordered within one date of an actor, and
+    dates by their number of rows, so no task orders all rows of a busy actor.
+    """
+    page = Window.partitionBy("actor").orderBy(F.desc_nulls_last("added_date"))
+    newer = F.sum("n").over(page.rowsBetween(Window.unboundedPreceding, -1))
+    dates = listing.groupBy("actor", "added_date").agg(F.count("*").alias("n"))
+    dates = dates.select(F.col("actor").alias("_actor"), F.col("added_date").alias("_date"), F.coalesce(newer, F.lit(0)).alias("newer"))
+    within = F.rank().over(Window.partitionBy("actor", "added_date").orderBy(F.asc_nulls_last("title")))
+    same = F.col("actor").eqNullSafe(F.col("_actor")) & F.col("added_date").eqNullSafe(F.col("_date"))
+    placed = listing.withColumn("within", within).join(dates, same)
+    return placed.withColumn("position", F.col("newer") + F.col("within")).select(ACTOR_LISTING.fieldNames())
+
+
+def actor_listing_store(
+    spark: SparkSession, folder: str, table: str | None = None, row_group_bytes: int = 8 * 1024 * 1024
+) -> DataFrame:
+    """Store the actor listing so that one actor's page is read without the other actors' rows.
+
+    The rows go to the catalog table ``table``, which is created if absent; without a name, a new
+    one is made. They are sorted by actor and position over all files and lie in small row groups,
+    most of which a read of one actor skips by their range of actors. Storing the same listing
+    again leaves the same rows. Read a page with :func:`actor_page`.
+    """
+    table = table or f"actor_listing_{uuid.uuid4().hex}"
+    out = run_folder(spark, "actor_listing_store")
+    ensure_table(spark, table, ACTOR_LISTING, location=f"{out}/created")
+    rows = positioned_listing(read_table(spark, folder, "videos_by_actor"))
+    order = ["actor", "position"]
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return replace_rows(ordered, table, f"{out}/stored", {"parquet.block.size": str(row_group_bytes)})
+
+
+def actor_page(stored: DataFrame, actor: str, first: int = 1, rows: int = 20) -> DataFrame:
+    """Rows of an actor's page from position ``first`` on: ``rows`` positions, in order."""
+    page = stored.where((F.col("actor") == actor) & F.col("position").between(first, first + rows - 1))
+    return page.orderBy("position")
+
+
 def favorite_nested_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Write genre sets and a details record into favourites in two partial writes.
 
@@ -456,6 +542,24 @@ SELECT title, added_date, description FROM (
     row_number() OVER (PARTITION BY title ORDER BY added_date DESC, description DESC NULLS LAST) AS rn
   FROM videos_by_actor WHERE actor = {_ACTOR}) WHERE rn = 1"""
 
+ACTOR_LISTING_STORE_SQL = """
+SELECT actor, rank() OVER (PARTITION BY actor ORDER BY added_date DESC NULLS LAST, title NULLS LAST) AS position,
+  added_date, title, description, release_year, rating
+FROM videos_by_actor"""
+
+FAVORITE_MOVIES_REFRESH_SQL = f"""
+WITH listed AS ({ACTOR_FAVORITES_COPY_SQL}
+), titled AS (
+  SELECT * FROM videos WHERE title IS NOT NULL QUALIFY row_number() OVER (PARTITION BY title ORDER BY video_id DESC) = 1
+), featured AS (
+  SELECT title, release_date, mpaa_rating, genres FROM titled WHERE title IN (SELECT title FROM featured_titles)
+), named AS (
+  SELECT title FROM listed UNION SELECT title FROM featured
+)
+SELECT n.title, l.added_date, l.description, f.release_date, f.mpaa_rating, f.genres, d.details
+FROM named n LEFT JOIN listed l USING (title) LEFT JOIN featured f USING (title)
+LEFT JOIN titled t USING (title) LEFT JOIN video_details d ON d.video_id = t.video_id"""
+
 VIDEOS_CLUSTERED_BY_RELEASE_DATE_SQL = """
 SELECT video_id, title, release_year, release_date, type, genres, avg_rating, mpaa_rating FROM videos"""
 

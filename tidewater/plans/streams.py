@@ -18,6 +18,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 from tidewater.operators.records import stamp_clicks
 from tidewater.plans import clicks, telemetry
 from tidewater.session import run_folder
+from tidewater.sources.keyed_batches import open_table, read_batches, write_batch
 from tidewater.sources.streams import stream_table
 from tidewater.sources.tables import read_table, table_path
 from tidewater.streaming import counts as C
@@ -215,6 +216,36 @@ def feed_enriched_counts(
     return _run_update(spark, result, "feed_enriched_counts", schema, ["window_start", "video_id"], out)
 
 
+ECHOES = [
+    ("seq", LongType()), ("value", StringType()), ("arrived_at", TimestampType()),
+    ("echo_seq", LongType()), ("echo_arrived_at", TimestampType()),
+]
+
+
+def feed_echoes(
+    spark: SparkSession, folder: str, max_files: int | None = None, out: str | None = None, max_late: str = "2 days"
+) -> DataFrame:
+    """For each main-feed line, the first equal line that follows on the second feed within 4 seconds.
+
+    Each micro-batch stores the first match it found per line; the earliest of them counts. The
+    matches and the checkpoint stay under ``out``, where a later call goes on with new lines.
+    """
+    out = out or run_folder(spark, "feed_echoes")
+    lines = [main_feed(spark, folder, max_files, channel) for channel in (MAIN_CHANNEL, SECOND_CHANNEL)]
+    folder_of_matches = open_table(spark, f"{out}/result")
+
+    def first(matches: DataFrame) -> DataFrame:
+        echo = F.min(F.struct("echo_arrived_at", "echo_seq")).alias("echo")
+        return matches.groupBy("seq", "value", "arrived_at").agg(echo).select("seq", "value", "arrived_at", "echo.*")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(first(batch), folder_of_matches, batch_id)
+
+    matches = C.stream_first_matches(*lines, "4 seconds", max_late)
+    run_to_end(start(matches, handle, f"{out}/checkpoint", "append", available_now=True))
+    return first(read_batches(spark, f"{out}/result", _schema(ECHOES))).select([name for name, _ in ECHOES])
+
+
 # ---------------------------------------------------------------- the results stated in SQL (DuckDB)
 
 _WINDOW_4S = "make_timestamp(epoch_us(arrived_at) // 4000000 * 4000000)"
@@ -256,3 +287,10 @@ SELECT DISTINCT seq, video_id, click_id, arrived_at AS clicked_at FROM clicks WH
 
 CLICK_RUNNING_COUNTS_SQL = clicks.STAMPED_CLICKS_SQL + """
 SELECT video_id, count(DISTINCT seq) AS n FROM clicks WHERE ok GROUP BY video_id"""
+
+FEED_ECHOES_SQL = """
+WITH lines AS (SELECT DISTINCT * FROM feed_lines)
+SELECT m.seq, m.value, m.arrived_at, e.seq AS echo_seq, e.arrived_at AS echo_arrived_at
+FROM lines m JOIN lines e ON e.value = m.value AND e.arrived_at BETWEEN m.arrived_at AND m.arrived_at + INTERVAL 4 SECOND
+WHERE m.channel = 9999 AND e.channel = 9998
+QUALIFY row_number() OVER (PARTITION BY m.seq ORDER BY e.arrived_at, e.seq) = 1"""

@@ -13,6 +13,7 @@ key; the float is rebuilt from the bits at the end.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from tidewater.functions.timeparts import epoch_seconds_floor, floor_to_seconds,
 from tidewater.operators.aggregates import pivot_readings
 from tidewater.operators.layout import spread
 from tidewater.operators.records import decode_packets, parse_envelopes
+from tidewater.operators.timelines import floor_divide
 from tidewater.session import run_folder
 from tidewater.sources.sinks import upsert, write_table
 from tidewater.sources.tables import read_table
@@ -54,16 +56,17 @@ def with_value_from_bits(df: DataFrame) -> DataFrame:
     return df.withColumn("data_value", float32_from_bits(F.col("value_bits")))
 
 
-def latest_readings(records: DataFrame) -> DataFrame:
+def latest_readings(records: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """One row per reading key, from the record with the greatest (received_at, seq).
 
-    Returns the key, ``value_bits``, ``data_crc`` and the winning ``received_at``/``seq``.
+    Returns the key, ``value_bits``, ``data_crc``, the winning ``received_at``/``seq`` and its
+    ``carried`` columns.
     Every aggregate is a ``max_by`` over one fixed-width ordering (the pair packed into a
     decimal), so Spark runs a hash aggregate with a partial step before the shuffle.
     """
     order = instant_sequence_order("received_at", "seq")
     return records.groupBy(*READING_KEY).agg(
-        *[F.max_by(c, order).alias(c) for c in ["value_bits", "data_crc", *ARRIVAL_ORDER]]
+        *[F.max_by(c, order).alias(c) for c in ["value_bits", "data_crc", *ARRIVAL_ORDER, *carried]]
     )
 
 
@@ -176,11 +179,6 @@ def readings_wide_pivot(spark: SparkSession, folder: str) -> DataFrame:
     return wide.select("device_id", "sample_time", *[float32_from_bits(F.col(n)).alias(n) for n in names])
 
 
-def floor_divide(column: str, by: int) -> Column:
-    """``floor(column / by)`` of a bigint, exact over its whole range."""
-    return F.expr(f"{column} div {by} - if({column} % {by} < 0, 1, 0)")
-
-
 def device_daily_reading_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Daily count, min, max and mean of current readings per device and type, NaN ignored."""
     readings = with_value_from_bits(current_readings(spark, folder))
@@ -218,6 +216,11 @@ def sample_seconds(column: str) -> Column:
     return F.expr(f"if({column} >= 100000000000, {column} div 1000, {column})")
 
 
+def whole_seconds(column: str) -> Column:
+    """A sample time in seconds, where values above the 32-bit range are taken as milliseconds."""
+    return F.expr(f"if({column} > 2147483647, {column} div 1000, {column})")
+
+
 def device_reading_gaps(spark: SparkSession, folder: str, bucket_seconds: int = 86400) -> DataFrame:
     """Per device and reading type: samples, first and last sample time, and the longest gap
     between consecutive current sample times (null with fewer than two samples).

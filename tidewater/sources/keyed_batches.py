@@ -39,7 +39,7 @@ def open_table(spark: SparkSession, path: str, reset: bool = False) -> str:
     return folder
 
 
-def write_batch(df: DataFrame, folder: str, batch_id: int, sole: bool = False) -> None:
+def write_batch(df: DataFrame, folder: str, batch_id: int, sole: bool = False, partition_by: Sequence[str] = ()) -> None:
     """Write the output of one micro-batch in a folder given by :func:`open_table`.
 
     A replayed batch whose output was committed before (its ``_SUCCESS`` marker exists)
@@ -54,7 +54,7 @@ def write_batch(df: DataFrame, folder: str, batch_id: int, sole: bool = False) -
     target = f"{folder.rstrip('/')}/{WRITER}={writer}/{BATCH_COLUMN}={batch_id}"
     if _file_exists(df.sparkSession, f"{target}/_SUCCESS"):
         return
-    df.write.mode("overwrite").parquet(target)
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(target)
 
 
 def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

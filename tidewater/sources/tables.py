@@ -90,3 +90,17 @@ def ensure_table(
         ddl += f" LOCATION '{location}'"
     spark.sql(ddl)
     return name
+
+
+def replace_rows(rows: DataFrame, name: str, location: str, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Give the catalog table ``name`` new rows, which may come from the table itself.
+
+    The rows are written to ``location``, a new folder, and the table then points there. So the
+    old rows stay in place until the new ones are complete, and for readers that still use them.
+    ``options`` go to the parquet writer.
+    """
+    spark = rows.sparkSession
+    rows.select(spark.table(name).columns).write.mode("errorifexists").options(**(options or {})).parquet(location)
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+    spark.catalog.refreshTable(name)
+    return spark.table(name)

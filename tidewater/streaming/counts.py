@@ -88,3 +88,18 @@ def stream_enrich_counts(
     counts = stream_count_values(stream.where(F.col(key).isNotNull()), key, ts, width, watermark)
     joined = counts.join(table, counts[key] == table["_dk"], "inner")
     return joined.select("window_start", F.col("_dk").alias(dim_key), *attributes, "n")
+
+
+def stream_first_matches(left: DataFrame, right: DataFrame, max_wait: str, max_late: str) -> DataFrame:
+    """Rows of ``left`` with every row of ``right`` that has their ``value`` and follows within ``max_wait``.
+
+    Both streams have ``seq``, ``value`` and ``arrived_at``; the matching row's are ``echo_seq`` and
+    ``echo_arrived_at``. A row is remembered until none that comes at most ``max_late`` behind
+    the newest one can match it, so the state holds no more than that span of both streams.
+    """
+    left = left.select("seq", "value", "arrived_at").withWatermark("arrived_at", max_late)
+    right = right.select(
+        F.col("seq").alias("echo_seq"), F.col("value").alias("echo_value"), F.col("arrived_at").alias("echo_arrived_at")
+    ).withWatermark("echo_arrived_at", max_late)
+    follows = F.expr(f"echo_arrived_at >= arrived_at and echo_arrived_at <= arrived_at + interval {max_wait}")
+    return left.join(right, (F.col("value") == F.col("echo_value")) & follows).drop("echo_value")

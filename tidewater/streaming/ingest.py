@@ -24,7 +24,7 @@ from pyspark.sql.types import (
 from tidewater.operators.records import decode_packets, parse_envelopes, stamp_clicks
 from tidewater.plans.telemetry import latest_readings, readings_table
 from tidewater.operators.layout import spread
-from tidewater.sources.keyed_batches import BATCH_COLUMN, open_table, read_batches, read_latest, write_batch
+from tidewater.sources.keyed_batches import BATCH_COLUMN, WRITER, open_table, read_batches, read_latest, write_batch
 from tidewater.sources.sinks import latest_per_key
 from tidewater.streaming.runner import DEFAULT_TRIGGER, split_writer, start
 
@@ -50,6 +50,9 @@ STORED_READINGS = StructType(
     ]
 )
 
+# A snapshot also names the micro-batch that each reading came from.
+SNAPSHOT = StructType([*STORED_READINGS.fields, StructField("source", StringType()), StructField("source_batch", LongType())])
+
 REJECTS = StructType(
     [
         StructField("seq", LongType(), True),
@@ -147,15 +150,24 @@ def stream_upsert(
 
 
 def compact_readings(spark: SparkSession, readings_path: str, target: str) -> DataFrame:
-    """Fold all micro-batch folders of a readings table into one snapshot at ``target``.
+    """Fold the micro-batches of a readings table into a new snapshot under ``target``, and return it.
 
-    Readers of the snapshot no longer merge batches; the stream keeps appending batches to
-    ``readings_path``, and a later compaction folds them again into a new ``target``
-    (an existing one is never overwritten).
+    Only batches that came after the newest snapshot are read, and joined with it; without any, that
+    snapshot is returned. Earlier snapshots stay for their readers. The stream may go on meanwhile.
     """
-    latest = latest_readings(read_batches(spark, readings_path, STORED_READINGS))
-    latest.write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target)
+    folder = open_table(spark, target)
+    snapshots = read_batches(spark, target, SNAPSHOT)
+    newest = snapshots.agg(F.max(BATCH_COLUMN)).first()[0]
+    last = snapshots.where(F.col(BATCH_COLUMN) == newest).drop(BATCH_COLUMN)
+    batches = read_batches(spark, readings_path, StructType([*STORED_READINGS.fields, StructField(WRITER, StringType())]))
+    batches = batches.withColumnsRenamed({WRITER: "source", BATCH_COLUMN: "source_batch"})
+    for row in last.groupBy("source").agg(F.max("source_batch").alias("n")).collect():  # one row per checkpoint
+        batches = batches.where((F.col("source") != row["source"]) | (F.col("source_batch") > row["n"]))
+    if newest is None or not batches.isEmpty():
+        newest = 0 if newest is None else newest + 1
+        rows = last.unionByName(batches)
+        write_batch(latest_readings(rows, ["source", "source_batch"]).select(SNAPSHOT.fieldNames()), folder, newest)
+    return read_batches(spark, target, SNAPSHOT).where(F.col(BATCH_COLUMN) == newest).select(STORED_READINGS.fieldNames())
 
 
 def read_readings(spark: SparkSession, readings_path: str) -> DataFrame:
