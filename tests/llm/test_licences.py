@@ -1,7 +1,10 @@
 import random
+import time
+
+import pytest
 
 from tests.llm.rows import ODD_TEXTS, docs
-from tidewater.llm.licences import TEMPLATES, document_licences, find_licences, train_licences
+from tidewater.llm.licences import TEMPLATES, document_licences, find_licences, notices, train_licences
 
 
 def made_up_prose(n, seed):
@@ -62,3 +65,51 @@ def test_odd_rows(spark):
     got = find_licences(docs(spark, texts, family="clash", paragraph="clash"), model).collect()
     assert [(r.doc_id, r.paragraph, r.family) for r in got if r.confirmed] == [(len(ODD_TEXTS), 2, "all rights reserved")]
     assert find_licences(docs(spark, []), model).count() == 0
+
+
+@pytest.fixture(scope="module")
+def model():
+    return train_licences(made_up_prose(800, 1))
+
+
+def families(text, model):
+    return [(n[2], n[5]) for n in notices(text, model)]
+
+
+def test_every_wording_is_confirmed_as_its_own_family(model):
+    for family, wordings in TEMPLATES.items():
+        for wording in wordings:
+            assert families(f"A stone by the river.\n{wording}", model) == [(family, True)], wording
+
+
+def test_related_licences_are_told_apart(model):
+    program = "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU {} Public License as published by\nthe Free Software Foundation"
+    for kind, family in (("General", "GPL"), ("Lesser General", "LGPL"), ("Affero General", "AGPL")):
+        assert families(program.format(kind), model) == [(family, True)]
+    assert ("GPL", True) not in families(program.format("Library General"), model)
+    assert families("This text is licensed under CC BY-NC-SA 4.0, as are the pictures.", model) == [("CC-BY-NC-SA", True)]
+    for other in ("CC BY-XX", "CC BY-NC-XX"):  # made up: no licence of these names
+        assert ("CC-BY-NC-SA", True) not in families(f"Licensed under {other} 4.0.", model)
+
+
+def test_denied_notices_are_none(model):
+    assert families("This work is not licensed under the GNU General Public License, version 3.", model) == []
+    assert families("The tool was never released under the MIT License.", model) == []
+    assert families("It is not large. Released under the MIT License.", model) == [("MIT", True)]
+
+
+def test_common_words_of_a_notice_do_not_hide_it():
+    prose = made_up_prose(600, 3) + ["rights of way reserved for all licensed boats"] * 60 + ["released and reserved rights"] * 60
+    assert families("All rights reserved.", train_licences(prose)) == [("all rights reserved", True)]
+
+
+def test_time_grows_with_the_text(model):
+    wrapped = "Redistribution and use\nin source and binary\nforms, with or without\nmodification, are\npermitted\n"
+
+    def seconds(copies):
+        start = time.process_time()
+        assert families(wrapped * copies, model) == [("BSD", True)] * copies
+        return time.process_time() - start
+
+    seconds(50)
+    assert seconds(4000) < 10 * seconds(1000)

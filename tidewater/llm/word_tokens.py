@@ -18,7 +18,7 @@ from tidewater.llm.staging import ragged
 #: Bytes of text tokenised together; a larger block repeats more words.
 BLOCK_BYTES = 10_000_000
 #: Distinct pieces whose ids are remembered. Beyond that the memory starts afresh.
-REMEMBERED = 600_000
+REMEMBERED = 450_000
 #: Characters whose normal form is their lower case, whatever stands beside them.
 _PLAIN = re.compile(r"[\t\n\r !-~À-ÖØ-öø-ÿ]*")
 #: Pieces of plain text that the tokenizer encodes on their own, and the blank between words.
@@ -118,6 +118,7 @@ def blocks(batches: Iterator[pa.RecordBatch], size: int = BLOCK_BYTES) -> Iterat
             if bytes_held >= size:
                 yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
                 held, bytes_held = [], 0
+                pa.default_memory_pool().release_unused()  # a worker process is reused, and its memory limited
     if bytes_held:
         yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
 
