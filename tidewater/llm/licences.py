@@ -364,7 +364,11 @@ def ordinary_paragraphs(docs: DataFrame, sample: int = SAMPLE, longest: int = SA
     Those of more than ``longest`` characters are left out, which bounds what reaches the driver.
     """
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line")).where(F.length("line").between(1, longest))
-    chosen = lines.orderBy(F.xxhash64("doc_id", "at"), "line").limit(sample)
+    # Twice as many as wanted are drawn on average, so that each task sends only a few to the driver.
+    share = min(1.0, 2 * sample / max(lines.count(), 1))
+    place = F.xxhash64("doc_id", "at", "line")
+    drawn = lines.where(place.bitwiseAND(F.lit((1 << 40) - 1)) <= int(share * (1 << 40)))
+    chosen = drawn.orderBy(place, "line").limit(sample)
     return sorted({row["line"] for row in chosen.collect()})
 
 
