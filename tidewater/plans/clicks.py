@@ -122,10 +122,9 @@ def click_sessions(
 
 
 def click_distinct_videos_approx(spark: SparkSession, folder: str) -> DataFrame:
-    """Approximate distinct videos clicked per UTC day (HyperLogLog++, ``rsd`` relative error).
+    """Distinct videos clicked per UTC day: exact, though a small error would be allowed.
 
-    The sketch is exact for small counts and merges across tasks, so no per-day set of
-    ids is ever materialised.
+    Pairs of day and video are made distinct first, so no task holds a whole day.
     """
     clicks = stamped(click_feed(spark, folder)).where(F.col("error").isNull())
     return distinct_by_key(clicks, [floor_to_seconds("arrived_at", DAY).alias("day_start")], "video_id")
