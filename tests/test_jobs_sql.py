@@ -10,6 +10,7 @@ from tidewater.plans import activity as V
 from tidewater.plans import catalog as K
 from tidewater.plans import clicks as C
 from tidewater.plans import devices as D
+from tidewater.plans import discovery as W
 from tidewater.plans import feeds as F
 from tidewater.plans import lines as L
 from tidewater.plans import streams as S
@@ -52,6 +53,10 @@ CASES = {
     "device_state_timeline": (D.device_state_timeline, D.DEVICE_STATE_TIMELINE_SQL),
     "device_daily_energy": (D.device_daily_energy, D.DEVICE_DAILY_ENERGY_SQL),
     "low_charge_alerts": (D.low_charge_alerts, D.LOW_CHARGE_ALERTS_SQL),
+    "reading_anomalies": (D.reading_anomalies, D.READING_ANOMALIES_SQL),
+    "genre_charts": (W.genre_charts, W.GENRE_CHARTS_SQL),
+    "trending_videos": (W.trending_videos, W.TRENDING_VIDEOS_SQL),
+    "catalog_search_index": (W.catalog_search_index, W.CATALOG_SEARCH_INDEX_SQL),
     "feed_echoes": (S.feed_echoes, S.FEED_ECHOES_SQL),
     "video_activity_union_all": (V.video_activity_union_all, V.VIDEO_ACTIVITY_UNION_ALL_SQL),
     "video_activity_shared_keys": (V.video_activity_shared_keys, V.VIDEO_ACTIVITY_SHARED_KEYS_SQL),

@@ -1,12 +1,12 @@
-"""Devices over time: their state at every sample, their daily energy, and spells of low charge.
+"""Devices over time: their state at every sample, daily energy, faulty readings and spells of low charge.
 
-All three start from the same readings: sample times are brought to whole seconds, and the
+All start from the same readings: sample times are brought to whole seconds, and the
 record that arrived last counts for each device, second and reading type.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.packets import float32_from_bits
@@ -70,6 +70,39 @@ def device_daily_energy(
     )
 
 
+def reading_anomalies(
+    spark: SparkSession, folder: str, days: int = 7, min_readings: int = 20, deviations: float = 4.0
+) -> DataFrame:
+    """Readings far from what the device reported for that reading type over the ``days`` before.
+
+    A reading is far if it lies more than ``deviations`` standard deviations from the mean of at
+    least ``min_readings`` readings; its own day is left out. Readings are summed up by day, and
+    these few figures are combined, so no task orders or holds a device's history.
+    """
+    records = valid_records(device_log(spark, folder)).join(read_table(spark, folder, "reading_types"), "data_type", "left_semi")
+    latest = latest_readings(records.withColumn("sample_time", whole_seconds("sample_time")))
+    value = float32_from_bits(F.col("value_bits"))
+    rows = latest.select("device_id", "data_type", F.col("sample_time").alias("sample_second"), value.alias("data_value"))
+    rows = rows.where(F.abs("data_value") < float("inf")).withColumn("day", floor_divide("sample_second", DAY))
+    exact = F.col("data_value").cast("double")
+    key = ["device_id", "data_type", "day"]
+    daily = rows.groupBy(*key).agg(F.count("*").alias("n"), F.avg(exact).alias("mean"), F.var_pop(exact).alias("variance"))
+    before = Window.partitionBy("device_id", "data_type").orderBy("day").rangeBetween(-days, -1)
+    known = daily.select(*key, F.collect_list(F.struct("n", "mean", "variance")).over(before).alias("past"))
+
+    def total(term):
+        return F.aggregate("past", F.lit(0.0), lambda found, day: found + day["n"] * term(day))
+
+    known = known.withColumn("n_baseline", total(lambda day: F.lit(1)).cast("long")).where(F.col("n_baseline") >= min_readings)
+    known = known.withColumn("baseline_mean", total(lambda day: day["mean"]) / F.col("n_baseline"))
+    spread = total(lambda day: day["variance"] + F.pow(day["mean"] - F.col("baseline_mean"), F.lit(2)))
+    known = known.select(*key, "n_baseline", "baseline_mean", F.sqrt(spread / F.col("n_baseline")).alias("baseline_sd"))
+    found = rows.join(known, key).where(F.abs(exact - F.col("baseline_mean")) > deviations * F.col("baseline_sd"))
+    return found.select(
+        "device_id", "sample_second", F.col("data_type").cast("int"), "data_value", "n_baseline", "baseline_mean", "baseline_sd"
+    )
+
+
 def low_charge_alerts(spark: SparkSession, folder: str, max_files: int | None = None, out: str | None = None) -> DataFrame:
     """Stream the device log and return every spell of low charge: start, depth and recovery.
 
@@ -124,6 +157,21 @@ SELECT device_id, day, sum(seconds)::BIGINT AS measured_seconds,
   coalesce(sum(watts * seconds / 3600) FILTER (watts < 0), 0) AS negative_wh
 FROM cut GROUP BY ALL"""
 
+READING_ANOMALIES_SQL = _CURRENT_SQL + """, finite AS (
+  SELECT device_id, sample_second, data_type, data_value, floor(sample_second / 86400) AS day FROM readings
+  WHERE isfinite(data_value) AND data_type IN (SELECT data_type FROM reading_types)
+), days AS (
+  SELECT DISTINCT device_id, data_type, day FROM finite
+), baselines AS (
+  SELECT d.*, count(*) AS n_baseline, avg(CAST(b.data_value AS DOUBLE)) AS baseline_mean,
+    stddev_pop(CAST(b.data_value AS DOUBLE)) AS baseline_sd
+  FROM days d JOIN finite b ON b.device_id = d.device_id AND b.data_type = d.data_type AND b.day BETWEEN d.day - 7 AND d.day - 1
+  GROUP BY ALL HAVING count(*) >= 20
+)
+SELECT device_id, sample_second, data_type, data_value, n_baseline, baseline_mean, baseline_sd
+FROM finite JOIN baselines USING (device_id, data_type, day)
+WHERE abs(CAST(data_value AS DOUBLE) - baseline_mean) > 4 * baseline_sd"""
+
 LOW_CHARGE_ALERTS_SQL = _CURRENT_SQL + """, charge AS (
   SELECT device_id, sample_second AS s, data_value AS v FROM readings WHERE data_type = 5 AND NOT isnan(data_value)
 ), runs AS (
