@@ -1,7 +1,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from tidewater.llm.neighbours import Codebooks, embedding_neighbours, nearest
+from tidewater.llm.neighbours import Codebooks, blocks_of_cells, embedding_neighbours, nearest
 
 
 def test_cells_are_visited_in_order_of_distance():
@@ -15,6 +15,27 @@ def test_cells_are_visited_in_order_of_distance():
         assert set(np.flatnonzero(books.visited(query, sizes, wanted))) == set(order[:n])
 
 
+def test_blocks_are_bounded_and_hold_neighbouring_cells():
+    sizes = np.array([3, 4, 0, 5, 25, 1, 0, 10, 11, 2, 2])
+    first, count = blocks_of_cells(sizes, 10)
+    assert count.tolist() == [1, 1, 1, 1, 3, 1, 1, 1, 2, 1, 1]
+    assert first.tolist() == [0, 0, 0, 1, 2, 5, 5, 6, 7, 9, 9]
+
+
+def test_repeated_vectors_tie(spark):
+    rng = np.random.default_rng(8)
+    base = rng.normal(size=(30, 24))
+    rows = [(i, base[i % 30].tolist()) for i in range(300)]
+    found = nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") < 30, k=9, share=1.0)
+    got = {}
+    for r in found.orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append(r.vec_id)
+    for query, near in got.items():
+        score = np.repeat((base @ base[query])[None], 10, 0).round(9).ravel()
+        score[query] = -np.inf
+        assert near == np.lexsort((np.arange(300), -score))[:9].tolist()
+
+
 def test_recall_and_exact_scores(spark, sf_dir):
     rows = {r.vec_id: np.array(r.embedding, float) for r in spark.read.parquet(f"{sf_dir}/../sf0.1/embeddings.parquet").collect()}
     ids, matrix = np.array(list(rows)), np.stack(list(rows.values()))

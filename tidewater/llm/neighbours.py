@@ -2,8 +2,9 @@
 
 Both halves of every vector are quantised on their own, so two small codebooks make a fine
 grid of cells. A query visits the cells in order of their summed distance, which a heap yields
-from the two sorted lists of centroids, until they hold the wanted share of all vectors. The
-vectors in those cells are then ranked by their exact score.
+from the two sorted lists of centroids, until they hold the wanted share of all vectors. Only the
+vectors in those cells are scored, and ranked by their exact score: vectors are stored in blocks of
+neighbouring cells, and a query goes only to the blocks that it visits.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewater.llm.staging import stored
+from tidewater.llm.staging import ragged, stored
 
 #: Centroids of each half, and most vectors they are fitted on.
 CENTROIDS, SAMPLE = 64, 20_000
@@ -84,11 +85,37 @@ def usable(vector: Column) -> Column:
     return F.coalesce(vector.isNotNull() & finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def _scores(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """Inner products, added up in the same order for every pair so that equal vectors tie."""
-    found = np.zeros((len(queries), len(vectors)))
-    for a, b in zip(queries.T, np.ascontiguousarray(vectors.T)):
-        found += a[:, None] * b
+def blocks_of_cells(sizes: np.ndarray, most: int = BLOCK_VECTORS) -> tuple[np.ndarray, np.ndarray]:
+    """First block and number of blocks of every cell.
+
+    Small cells share a block with their neighbours, and large ones are split, so that blocks
+    hold about ``most`` vectors at the highest.
+    """
+    first, count = np.zeros(len(sizes), np.int64), np.maximum(-(-sizes // most), 1)
+    block, held = 0, 0
+    for cell, size in enumerate(sizes.tolist()):
+        if held and held + size > most:
+            block, held = block + 1, 0
+        first[cell] = block
+        if count[cell] > 1:
+            block += int(count[cell])
+        else:
+            held += size
+    return first, count
+
+
+def _scores(queries: np.ndarray, vectors: np.ndarray, cell: np.ndarray, visited: np.ndarray) -> np.ndarray:
+    """Inner products of queries with the vectors of the cells they visit, else minus infinity.
+
+    ``vectors`` are sorted by ``cell``. Every product is added up in the same order, so that equal
+    vectors tie.
+    """
+    found = np.full((len(queries), len(vectors)), -np.inf)
+    starts = np.flatnonzero(np.diff(cell, prepend=-1)).tolist()
+    for start, end in zip(starts, [*starts[1:], len(cell)]):
+        asking = np.flatnonzero(visited[:, cell[start]])
+        if len(asking):
+            found[asking, start:end] = np.einsum("qd,vd->qv", queries[asking], vectors[start:end])
     return found
 
 
@@ -96,21 +123,21 @@ def _search(k: int, width: int, n_cells: int):
     def run(key: tuple, block: pa.Table, queries: pa.Table) -> pa.Table:
         out: list[list[np.ndarray]] = [[np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0)]]
         if len(block) and len(queries):
-            block = block.sort_by("vec_id").combine_chunks()
+            block = block.sort_by("cell").combine_chunks()
             ids, cell = block["vec_id"].to_numpy(), block["cell"].to_numpy()
             vectors = _matrix(block["vector"].combine_chunks(), width)
-            for at in range(0, len(queries), 128):
-                some = queries.slice(at, 128).combine_chunks()
+            for at in range(0, len(queries), 512):
+                some = queries.slice(at, 512).combine_chunks()
                 own = some["query_id"].to_numpy()
-                flags = np.unpackbits(np.frombuffer(b"".join(some["cells"].to_pylist()), np.uint8).reshape(len(some), -1), axis=1, count=n_cells)
-                score = _scores(_matrix(some["vector"].combine_chunks(), width), vectors)
-                score[(flags[:, cell] == 0) | (own[:, None] == ids)] = -np.inf
+                flags = np.frombuffer(b"".join(some["cells"].to_pylist()), np.uint8).reshape(len(some), -1)
+                score = _scores(_matrix(some["vector"].combine_chunks(), width), vectors, cell, np.unpackbits(flags, axis=1, count=n_cells))
+                score[own[:, None] == ids] = -np.inf
                 if len(ids) > k:  # all that reach the k-th score, then the smallest ids of them
                     least = np.partition(score, len(ids) - k, axis=1)[:, -k]
                     row, column = np.nonzero((score >= least[:, None]) & (score > -np.inf))
                 else:
                     row, column = np.nonzero(score > -np.inf)
-                order = np.lexsort((column, -score[row, column], row))
+                order = np.lexsort((ids[column], -score[row, column], row))
                 row, column = row[order], column[order]
                 best = np.arange(len(row)) - np.searchsorted(row, row) < k
                 row, column = row[best], column[best]
@@ -152,20 +179,30 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20, share: float = SHA
     for row in index.groupBy("cell").count().collect():  # one row per cell of the grid
         sizes[row["cell"]] = row["count"]
 
+    first, count = blocks_of_cells(sizes)
+    cell_of = np.repeat(np.arange(n_cells), count)  # one entry for each block of each cell
+    owners = ragged(first, count)
+
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cells = [np.packbits(books.visited(q, sizes, share * sizes.sum() + k + 1)).tobytes() for q in _matrix(batch["vector"], width)]
-            yield pa.record_batch([batch["query_id"], batch["vector"], pa.array(cells, pa.binary())], ["query_id", "vector", "cells"])
+            found = [books.visited(q, sizes, share * sizes.sum() + k + 1) & (sizes > 0) for q in _matrix(batch["vector"], width)]
+            cells = pa.array([np.packbits(flags).tobytes() for flags in found], pa.binary())
+            blocks = pa.array([np.unique(owners[flags[cell_of]]) for flags in found], pa.list_(pa.int64()))
+            yield pa.record_batch([batch["query_id"], batch["vector"], cells, blocks], ["query_id", "vector", "cells", "blocks"])
 
     asked = index.where(queries).groupBy(F.col("vec_id").alias("query_id")).agg(F.min("vector").alias("vector"))
-    asked = stored(asked.mapInArrow(visit, "query_id long, vector array<double>, cells binary"), "visits")
-    blocks, parts = int(sizes.sum()) // BLOCK_VECTORS + 1, asked.count() // BLOCK_QUERIES + 1
-
-    def spread(n: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-
-    left = index.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")).withColumn("part", spread(parts))
-    right = asked.withColumn("part", F.pmod(F.xxhash64("query_id"), F.lit(parts)).cast("int")).withColumn("block", spread(blocks))
+    asked = stored(asked.mapInArrow(visit, "query_id long, vector array<double>, cells binary, blocks array<long>"), "visits")
+    parts = asked.count() // BLOCK_QUERIES + 1
+    # One row per cell of the grid, whatever the number of vectors.
+    layout = spark.createDataFrame(pa.table([np.arange(n_cells), first, count], ["cell", "first", "count"]))
+    left = index.join(F.broadcast(layout), "cell").select(
+        "vec_id", "vector", "cell", (F.col("first") + F.pmod(F.xxhash64("vec_id"), "count")).alias("block"),
+        F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"),
+    )
+    right = asked.select(
+        "query_id", "vector", "cells", F.explode("blocks").alias("block"),
+        F.pmod(F.xxhash64("query_id"), F.lit(parts)).cast("int").alias("part"),
+    )
     found = left.groupBy("block", "part").cogroup(right.groupBy("block", "part"))
     found = found.applyInArrow(_search(k, width, n_cells), "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
