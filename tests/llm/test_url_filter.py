@@ -59,6 +59,8 @@ def test_registered_domains(spark):
         "a.b.site.co.uk": ("site.co.uk", "co.uk"), "site.co.uk": ("site.co.uk", "co.uk"), "co.uk": ("co.uk", "co.uk"),
         "www.site.uk": ("site.uk", "uk"), "a.example.com": ("example.com", "com"), "localhost": ("localhost", "localhost"),
         "x.y.any.ck": ("y.any.ck", "any.ck"), "x.www.ck": ("www.ck", "ck"), "": ("", ""),
+        "www.site.co.uk:8080": ("site.co.uk", "co.uk"), "me:pw@a.example.com.:80": ("example.com", "com"),
+        "10.1.2.3": ("10.1.2.3", "address"), "10.1.2.3:81": ("10.1.2.3", "address"), "[2001:db8::1]:80": ("[2001:db8::1]", "address"),
     }
     table = spark.createDataFrame([(h,) for h in hosts], "host string")
     found = registered_domain(F.col("host"), ["com", "uk", "co.uk", "*.ck", "!www.ck"])

@@ -78,8 +78,11 @@ def registered_domain(host: Column, suffixes: Sequence[str] = SUFFIXES) -> tuple
 
     ``suffixes`` are rules as the public suffix list writes them: ``co.uk``, ``*.ck`` for any
     label before ``ck``, ``!www.ck`` for an exception from that. The longest that fits counts;
-    without one the suffix is the last label.
+    without one the suffix is the last label. User names, ports and closing dots do not count.
+    An IP address is its own domain, and all addresses share the suffix ``address``.
     """
+    host = F.regexp_replace(host, r"^.*@|\.*(:[0-9]*)?$", "")
+    address = host.rlike(r"^[0-9]+(\.[0-9]+){3}$|^\[")
     suffix = F.substring_index(host, ".", -1)
     for n in sorted({rule.count(".") + 1 for rule in suffixes} - {1}):
         own = [rule for rule in suffixes if rule.count(".") + 1 == n]
@@ -90,7 +93,8 @@ def registered_domain(host: Column, suffixes: Sequence[str] = SUFFIXES) -> tuple
             fits = fits | (parent.isin([rule[2:] for rule in own if rule[0] == "*"]) & other)
         suffix = F.when(fits, end).otherwise(suffix)
     labels = F.size(F.split(suffix, r"\.")) + 1
-    return F.call_function("substring_index", host, F.lit("."), -labels), suffix
+    domain = F.call_function("substring_index", host, F.lit("."), -labels)
+    return F.when(address, host).otherwise(domain), F.when(address, "address").otherwise(suffix)
 
 
 def _strength(groups: DataFrame) -> float:
