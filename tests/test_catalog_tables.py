@@ -3,6 +3,7 @@
 import uuid
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_bag, duck, duck_rows, spark_rows
 from tidewater.plans.catalog import (
@@ -12,6 +13,7 @@ from tidewater.plans.catalog import (
     FEATURED_ACTOR,
     actor_listing_store,
     actor_page,
+    featured_title_split,
     favorite_movies_refresh,
 )
 from tidewater.sources.tables import ensure_table, replace_rows
@@ -52,3 +54,12 @@ def test_a_read_of_one_actor_skips_most_row_groups(spark, sf_dir):
     rows = duck_rows(duck(sf_dir), f"{ACTOR_LISTING_STORE_SQL} QUALIFY actor = '{FEATURED_ACTOR}' AND position BETWEEN 3 AND 7")
     assert_same_bag(spark_rows(page), rows, "page")
     assert_same_bag(spark_rows(actor_listing_store(spark, sf_dir, name)), duck_rows(duck(sf_dir), ACTOR_LISTING_STORE_SQL), "stored again")
+
+
+def test_routed_titles_are_found_where_the_caller_wants_them(spark, small_dir, tmp_path):
+    out = str(tmp_path / "routed")
+    routed = featured_title_split(spark, small_dir, out=out)
+    for side in ("favorite", "other"):
+        titles = routed.where((F.col("side") == side) & F.col("title").isNotNull()).select("title").distinct()
+        assert spark.read.parquet(f"{out}/{side}_movies").select("title").exceptAll(titles).isEmpty()
+        assert titles.exceptAll(spark.read.parquet(f"{out}/{side}_movies").select("title")).isEmpty()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from tidewater.sources.sinks import copy_rows, write_table
-from tidewater.sources.streams import stream_lines
+from tidewater.sources.streams import stream_lines, stream_table
 from tidewater.sources.tables import ensure_table, scan_table, scan_text
 from tidewater.streaming.runner import run_to_end
 
@@ -60,3 +60,14 @@ def test_copy_rows_keeps_other_columns(spark):
     )
     merged = copy_rows(listing, target, ["title"], ["title", "added_date", "description"], where=F.col("actor") == "A", order=["added_date", "description"])
     assert [tuple(r) for r in merged.collect()] == [("T", "2001", "PG", "2021-01-01", "d")]
+
+
+def test_a_backlog_is_taken_in_bounded_batches(spark, tmp_path):
+    rows = spark.range(9)
+    write_table(rows, str(tmp_path / "log"), files=3)
+    stream = stream_table(spark, str(tmp_path / "log"), rows.schema, max_bytes_per_trigger=1)
+    writer = stream.writeStream.format("parquet").option("checkpointLocation", str(tmp_path / "c"))
+    query = writer.trigger(availableNow=True).start(str(tmp_path / "t"))
+    run_to_end(query)
+    assert sorted(r.id for r in spark.read.parquet(str(tmp_path / "t")).collect()) == list(range(9))
+    assert len([f for f in os.listdir(tmp_path / "c" / "commits") if f.isdigit()]) == 3

@@ -10,6 +10,7 @@ CASES = {
     "low_charge_alerts": (D.low_charge_alerts, "device_log", D.LOW_CHARGE_ALERTS_SQL),
     "feed_echoes": (S.feed_echoes, "feed_lines", S.FEED_ECHOES_SQL),
     "click_stream_store": (S.click_stream_store, "click_feed", S.CLICK_STREAM_STORE_SQL),
+    "click_running_counts": (S.click_running_counts, "click_feed", S.CLICK_RUNNING_COUNTS_SQL),
     "feed_word_counts": (S.feed_word_counts, "feed_lines", S.FEED_WORD_COUNTS_SQL),
     "feed_running_counts": (S.feed_running_counts, "feed_lines", S.FEED_RUNNING_COUNTS_SQL),
     "feed_stream_join_counts": (S.feed_stream_join_counts, "feed_lines", S.FEED_STREAM_JOIN_COUNTS_SQL),

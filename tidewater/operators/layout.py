@@ -39,8 +39,4 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     already split that finely is returned unchanged, so large tables pay no shuffle.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    try:
-        planned = df.rdd.getNumPartitions()
-    except Exception:  # the partition count is unknown; leave the layout as it is
-        return df
-    return df if planned >= target else df.repartition(target)
+    return df if df.rdd.getNumPartitions() >= target else df.repartition(target)

@@ -66,10 +66,10 @@ def backfill_playlists(playlists_df: DataFrame, movies_df: DataFrame) -> DataFra
     )
 
 
-def playlist_genre_backfill(spark: SparkSession, folder: str) -> DataFrame:
-    """Fill genres and rating onto playlists from movies and write the table to a new location."""
+def playlist_genre_backfill(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Fill genres and rating onto playlists from movies and write the table to ``out``/playlists_by_user."""
     filled = backfill_playlists(playlists(spark, folder), read_table(spark, folder, "movies"))
-    out = run_folder(spark, "playlist_genre_backfill")
+    out = out or run_folder(spark, "playlist_genre_backfill")
     write_table(filled, f"{out}/playlists_by_user")
     return spark.read.parquet(f"{out}/playlists_by_user")
 

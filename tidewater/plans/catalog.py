@@ -252,14 +252,15 @@ def write_by_title(rows: DataFrame, path: str) -> None:
     write_table(keyed.select("title", "release_date", "mpaa_rating", "genres"), path)
 
 
-def featured_title_split(spark: SparkSession, folder: str) -> DataFrame:
+def featured_title_split(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Route every video to favourites or others by featured title, and write both tables.
 
     Favourites and others are keyed by title; a title on several videos keeps the row of
-    the greatest video_id. Videos without a title are written to a report instead.
+    the greatest video_id. They are written to ``out``/favorite_movies and ``out``/other_movies, and the
+    ids of videos without a title to ``out``/untitled_videos.
     """
     routed = route_featured(videos(spark, folder), read_table(spark, folder, "featured_titles"))
-    out = run_folder(spark, "featured_title_split")
+    out = out or run_folder(spark, "featured_title_split")
     titled = routed.where(F.col("title").isNotNull())
     write_by_title(titled.where(F.col("side") == "favorite"), f"{out}/favorite_movies")
     write_by_title(titled.where(F.col("side") == "other"), f"{out}/other_movies")
@@ -292,11 +293,11 @@ def copy_actor_favorites(listing: DataFrame, favorites: DataFrame, actor: str) -
     )
 
 
-def actor_favorites_copy(spark: SparkSession, folder: str, actor: str = FEATURED_ACTOR) -> DataFrame:
-    """Copy one actor's titles into a new favourites table keyed by title."""
+def actor_favorites_copy(spark: SparkSession, folder: str, actor: str = FEATURED_ACTOR, out: str | None = None) -> DataFrame:
+    """Copy one actor's titles into a new favourites table keyed by title, ``out``/favorite_movies."""
     favorites = spark.createDataFrame([], FAVORITES)
     merged = copy_actor_favorites(read_table(spark, folder, "videos_by_actor"), favorites, actor)
-    out = run_folder(spark, "actor_favorites_copy")
+    out = out or run_folder(spark, "actor_favorites_copy")
     write_table(merged, f"{out}/favorite_movies")
     return spark.read.parquet(f"{out}/favorite_movies").select("title", "added_date", "description")
 
@@ -386,12 +387,13 @@ def actor_page(stored: DataFrame, actor: str, first: int = 1, rows: int = 20) ->
     return page.orderBy("position")
 
 
-def favorite_nested_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def favorite_nested_upsert(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write genre sets and a details record into favourites in two partial writes.
 
     Favourites are the featured videos keyed by title (greatest video_id per title).
     The first write sets ``genres`` (sorted, distinct); the second sets ``details``, a
-    record of (type, mpaa_rating, release_date), leaving ``genres`` as written.
+    record of (type, mpaa_rating, release_date), leaving ``genres`` as written. The table is
+    ``out``/favorite_movies.
     """
     routed = route_featured(videos(spark, folder), read_table(spark, folder, "featured_titles"))
     featured = routed.where((F.col("side") == "favorite") & F.col("title").isNotNull())
@@ -399,7 +401,7 @@ def favorite_nested_upsert(spark: SparkSession, folder: str) -> DataFrame:
         [], "title string, genres array<string>, details struct<type:string,mpaa_rating:string,release_date:string>"
     )
     updates = featured.select("title", "video_id", "genres", "type", "mpaa_rating", "release_date")
-    out = run_folder(spark, "favorite_nested_upsert")
+    out = out or run_folder(spark, "favorite_nested_upsert")
     write_table(upsert_nested(base, updates, ["title"], sets=["genres"], order=["video_id"]), f"{out}/genres_written")
     details = {"details": ["type", "mpaa_rating", "release_date"]}
     written = spark.read.parquet(f"{out}/genres_written")

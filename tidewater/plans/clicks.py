@@ -39,10 +39,10 @@ def stamp_click_ids(spark: SparkSession, folder: str) -> DataFrame:
     return stamped(click_feed(spark, folder)).select("seq", "arrived_at", "value", "video_id", "click_id", "error")
 
 
-def click_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Click lines whose video id is not a canonical UUID, written to a rejects table."""
+def click_rejects(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Click lines whose video id is not a canonical UUID, written to ``out``/rejects."""
     rejects = stamped(click_feed(spark, folder)).where(F.col("error").isNotNull()).select("seq", "arrived_at", "value")
-    out = run_folder(spark, "click_rejects")
+    out = out or run_folder(spark, "click_rejects")
     write_table(rejects, f"{out}/rejects")
     return spark.read.parquet(f"{out}/rejects")
 

@@ -1,11 +1,10 @@
 """Streaming jobs over a folder of tables, run to completion and read back.
 
-Each job streams a table of the folder (``availableNow``: everything present, in as
-many micro-batches as ``max_files`` allows), keeps its checkpoint and output under the
-session's checkpoint folder (or ``out``), and returns the resulting table. Windowed
-counts take an optional ``watermark`` that bounds their state in update mode; by
-default nothing is dropped. The
-same functions of :mod:`tidewater.streaming` run unbounded with a processing-time
+Each job streams a table of the folder (``availableNow``: everything present, in micro-batches
+of ``max_files`` files or of the source's default size), keeps its checkpoint and output under
+the session's checkpoint folder (or ``out``), and returns the resulting table. Windowed counts
+take an optional ``watermark`` that bounds their state in update mode; by default nothing is
+dropped. The same functions of :mod:`tidewater.streaming` run unbounded with a processing-time
 trigger in production.
 """
 
@@ -89,7 +88,7 @@ def click_stream_store(spark: SparkSession, folder: str, max_files: int | None =
     return read_clicks(spark, f"{out}/clicks")
 
 
-# ---------------------------------------------------------------- running counts (complete mode)
+# ---------------------------------------------------------------- running counts
 
 
 def running_click_counts(stream: DataFrame, dedupe_horizon: str | None = None) -> DataFrame:
@@ -97,7 +96,8 @@ def running_click_counts(stream: DataFrame, dedupe_horizon: str | None = None) -
 
     Without ``dedupe_horizon`` every seq seen stays in the dedupe state, so a copy of a
     click is dropped however late it comes. With a horizon such as ``"1 day"``, copies are
-    only recognised within that much event time, which bounds the state.
+    only recognised within that much event time, which bounds the state; clicks that come later than
+    that behind the newest one are dropped, copies or not.
     """
     clicks = stamp_clicks(stream, "value", "arrived_at", "seq").where(F.col("error").isNull())
     if dedupe_horizon:
@@ -121,13 +121,18 @@ def click_running_counts(
     out: str | None = None,
     dedupe_horizon: str | None = None,
 ) -> DataFrame:
-    """Running click count per video over the click stream."""
+    """Running click count per video over the click stream.
+
+    Each micro-batch writes the new counts of the videos clicked in it; the latest count of a video
+    is its current one.
+    """
     stream = _source(spark, folder, "click_feed", CLICK_FEED_SCHEMA, max_files)
-    return _run_complete(
+    return _run_update(
         spark,
         running_click_counts(stream, dedupe_horizon),
         "click_running_counts",
         _schema([("video_id", StringType()), ("n", LongType())]),
+        ["video_id"],
         out,
     )
 

@@ -100,9 +100,9 @@ def decode_packet_records(spark: SparkSession, folder: str) -> DataFrame:
     return records.select("seq", "device_id", "sample_time", "data_type", "data_value", "data_crc")
 
 
-def telemetry_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Quarantine: unparsable records with their reason, written to a rejects table."""
-    out = run_folder(spark, "telemetry_rejects")
+def telemetry_rejects(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Quarantine: unparsable records with their reason, written to ``out``/rejects."""
+    out = out or run_folder(spark, "telemetry_rejects")
     write_table(rejected_records(device_log(spark, folder)), f"{out}/rejects")
     return spark.read.parquet(f"{out}/rejects")
 
@@ -126,9 +126,9 @@ def ingest_batch(log: DataFrame, readings_path: str, rejects_path: str, strict_c
     write_table(rejected_records(log, strict_compat), rejects_path)
 
 
-def telemetry_batch_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Latest decoded reading per device, sample time and type; writes readings and rejects."""
-    out = run_folder(spark, "telemetry_batch_ingest")
+def telemetry_batch_ingest(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Latest decoded reading per device, sample time and type; writes ``out``/readings and ``out``/rejects."""
+    out = out or run_folder(spark, "telemetry_batch_ingest")
     ingest_batch(device_log(spark, folder), f"{out}/readings", f"{out}/rejects")
     return spark.read.parquet(f"{out}/readings")
 
@@ -154,13 +154,13 @@ def merge_readings(target: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
-def readings_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge records received from the cutoff on into the readings built before it."""
+def readings_incremental_merge(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Merge records received from the cutoff on into the readings built before it, as ``out``/readings."""
     records = valid_records(device_log(spark, folder))
     cutoff = F.lit(MERGE_CUTOFF)
     target = latest_readings(records.where(F.col("received_at") < cutoff))
     updates = records.where(F.col("received_at") >= cutoff)
-    out = run_folder(spark, "readings_incremental_merge")
+    out = out or run_folder(spark, "readings_incremental_merge")
     write_table(readings_table(merge_readings(target, updates)), f"{out}/readings")
     return spark.read.parquet(f"{out}/readings")
 
@@ -358,10 +358,10 @@ def top_devices_by_records(spark: SparkSession, folder: str, k: int = 10) -> Dat
 # ---------------------------------------------------------------- layout
 
 
-def device_log_compacted(spark: SparkSession, folder: str, files: int | None = None) -> DataFrame:
-    """Rewrite the raw log into ``files`` evenly sized files; rows are unchanged."""
+def device_log_compacted(spark: SparkSession, folder: str, files: int | None = None, out: str | None = None) -> DataFrame:
+    """Rewrite the raw log into ``files`` evenly sized files in ``out``/device_log; rows are unchanged."""
     n = files or max(1, spark.sparkContext.defaultParallelism)
-    out = run_folder(spark, "device_log_compacted")
+    out = out or run_folder(spark, "device_log_compacted")
     write_table(device_log(spark, folder), f"{out}/device_log", files=n)
     return spark.read.parquet(f"{out}/device_log")
 

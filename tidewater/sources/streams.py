@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+#: Bytes of files that one micro-batch takes from a backlog.
+BATCH_BYTES = 64 * 1024**3
+
 
 def stream_table(
     spark: SparkSession,
@@ -16,15 +19,20 @@ def stream_table(
     fmt: str = "parquet",
     max_files_per_trigger: int | None = None,
     options: Mapping[str, str] | None = None,
+    max_bytes_per_trigger: int = BATCH_BYTES,
 ) -> DataFrame:
     """Stream the files of a table folder, or one file, with a declared schema.
 
+    A micro-batch takes files until they hold ``max_bytes_per_trigger``, one at least, so that a
+    backlog never becomes a single batch; ``max_files_per_trigger`` sets a number of files instead.
     A single file is read as its folder filtered to that file name, since a file
     stream source needs a directory. Files are taken oldest first.
     """
     reader = spark.readStream.format(fmt).schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
     folder, _, name = path.rstrip("/").rpartition("/")
