@@ -77,3 +77,14 @@ def test_late_and_corrected_readings_revise_alerts(spark, folder, tmp_path):
     nothing = float("nan")
     write_log(spark, folder, [("a", s, "soc", nothing) for s in (86_390, 86_400, 86_410, 86_500)], seq=30)
     assert alerts(D.low_charge_alerts(spark, folder, out=out)) == []
+
+
+def test_clock_errors_of_a_reset_clock(spark, tmp_path):
+    # Made-up records of one device: its clock is 5 seconds behind, then runs ahead by an hour from the third day on.
+    day, rows = 1_741_305_600, []
+    for n, (at, behind) in enumerate([(day, 5), (day + 60, 90), (day + 3 * 86_400, -3600), (day + 3 * 86_400 + 9, -3000)]):
+        rows.append((n, at, f"[u'pump', u'{at - behind}', u'AA5501020592901C42F6']"))
+    log = spark.createDataFrame(rows, "seq long, at long, value string")
+    log.selectExpr("seq", "timestamp_seconds(at) as received_at", "value").write.parquet(str(tmp_path / "device_log.parquet"))
+    got = D.device_clock_errors(spark, str(tmp_path)).orderBy("day").collect()
+    assert [tuple(r) for r in got] == [("pump", day // 86_400, 5, None), ("pump", day // 86_400 + 3, -3600, -3605)]

@@ -54,6 +54,8 @@ CASES = {
     "device_daily_energy": (D.device_daily_energy, D.DEVICE_DAILY_ENERGY_SQL),
     "low_charge_alerts": (D.low_charge_alerts, D.LOW_CHARGE_ALERTS_SQL),
     "reading_anomalies": (D.reading_anomalies, D.READING_ANOMALIES_SQL),
+    "device_clock_errors": (D.device_clock_errors, D.DEVICE_CLOCK_ERRORS_SQL),
+    "viewer_retention": (V.viewer_retention, V.VIEWER_RETENTION_SQL),
     "genre_charts": (W.genre_charts, W.GENRE_CHARTS_SQL),
     "trending_videos": (W.trending_videos, W.TRENDING_VIDEOS_SQL),
     "catalog_search_index": (W.catalog_search_index, W.CATALOG_SEARCH_INDEX_SQL),

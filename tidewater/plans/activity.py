@@ -208,6 +208,24 @@ def genre_reach_approx(spark: SparkSession, folder: str, out: str | None = None)
     return genre_reach(spark.read.parquet(out))
 
 
+def viewer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of the users who first rated in a month rate again in each later one.
+
+    One row per ``first_month`` (``2024-03``, UTC) and number of months since then with any of its
+    users: ``n_active`` of the ``n_users`` and their ``share``. Ratings are reduced to one row per user
+    and month before a user's months are compared.
+    """
+    date = F.date_from_unix_date(floor_divide("second", 86_400).cast("int"))
+    rated = ratings(spark, folder).where("user_id is not null").withColumn("second", F.unix_seconds("rated_at"))
+    active = rated.select("user_id", (F.year(date) * 12 + F.month(date) - 1).alias("month")).distinct()
+    active = active.withColumn("first", F.min("month").over(Window.partitionBy("user_id")))
+    later = active.groupBy("first", (F.col("month") - F.col("first")).alias("months_later")).agg(F.count("*").alias("n_active"))
+    # All users of a cohort are active in its first month.
+    sized = later.withColumn("n_users", F.max("n_active").over(Window.partitionBy("first")))
+    name = F.format_string("%04d-%02d", F.floor(F.col("first") / 12), F.col("first") % 12 + 1)
+    return sized.select(name.alias("first_month"), "months_later", "n_active", "n_users", (F.col("n_active") / F.col("n_users")).alias("share"))
+
+
 def related_videos(spark: SparkSession, folder: str, k: int = 10, min_common: int = 2) -> DataFrame:
     """For each video the ``k`` others whose raters overlap most with its own.
 
@@ -320,6 +338,18 @@ WITH rated AS (
 SELECT genre, period, period_start::TIMESTAMPTZ AS period_start, count(DISTINCT user_id) AS raters
 FROM periods WHERE genre IS NOT NULL GROUP BY ALL"""
 
+VIEWER_RETENTION_SQL = """
+WITH active AS (
+  SELECT DISTINCT user_id, date_trunc('month', make_timestamp(epoch_us(rated_at))) AS month FROM ratings_by_video WHERE user_id IS NOT NULL
+), cohorts AS (
+  SELECT user_id, min(month) AS first FROM active GROUP BY ALL
+), sizes AS (
+  SELECT first, count(*) AS n_users FROM cohorts GROUP BY ALL
+)
+SELECT strftime(first, '%Y-%m') AS first_month, date_diff('month', first, month)::INTEGER AS months_later,
+  count(*) AS n_active, any_value(n_users) AS n_users, count(*) / any_value(n_users) AS share
+FROM active JOIN cohorts USING (user_id) JOIN sizes USING (first) GROUP BY first, month"""
+
 RELATED_VIDEOS_SQL = """
 WITH rated AS (
   SELECT DISTINCT video_id, user_id FROM ratings_by_video

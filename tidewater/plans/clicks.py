@@ -74,7 +74,7 @@ def video_click_popularity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def click_sessions(
-    spark: SparkSession, folder: str, gap_seconds: int = 1800, bucket_seconds: int = HOUR
+    spark: SparkSession, folder: str, gap_seconds: int = 1800, bucket_seconds: int = 60
 ) -> DataFrame:
     """Bursts of clicks per video: a session ends when the next click of that video comes
     more than ``gap_seconds`` later. One row per session with its first and last click and

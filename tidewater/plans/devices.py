@@ -1,4 +1,4 @@
-"""Devices over time: their state at every sample, daily energy, faulty readings and spells of low charge.
+"""Devices over time: their state at every sample, daily energy, faulty readings and clocks, and spells of low charge.
 
 All start from the same readings: sample times are brought to whole seconds, and the
 record that arrived last counts for each device, second and reading type.
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.packets import float32_from_bits
+from tidewater.functions.timeparts import epoch_seconds_floor
 from tidewater.operators.aggregates import pivot_readings
 from tidewater.operators.timelines import carry_forward, floor_divide, with_next
 from tidewater.plans.telemetry import _records_sql, device_log, latest_readings, valid_records, whole_seconds
@@ -103,6 +104,23 @@ def reading_anomalies(
     )
 
 
+def device_clock_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each device's clock lags behind the arrival of its records, per day of arrival (since 1970).
+
+    A delivery can only add to the delay of a record, so the smallest one of a day,
+    ``lag_seconds``, shows the clock: it is negative if the clock runs ahead. ``change_seconds`` is the
+    difference from the device's last day with records, null on its first: a clock that drifts changes a
+    little every day, and one that was reset changes at once. Devices have one row a day before any
+    of them are put in order.
+    """
+    records = valid_records(device_log(spark, folder)).withColumn("received", epoch_seconds_floor("received_at"))
+    delay = F.try_subtract("received", whole_seconds("sample_time"))
+    daily = records.groupBy("device_id", floor_divide("received", DAY).alias("day")).agg(F.min(delay).alias("lag_seconds"))
+    days = Window.partitionBy("device_id").orderBy("day")
+    change = F.try_subtract("lag_seconds", F.lag("lag_seconds").over(days))
+    return daily.where("lag_seconds is not null").withColumn("change_seconds", change)
+
+
 def low_charge_alerts(spark: SparkSession, folder: str, max_files: int | None = None, out: str | None = None) -> DataFrame:
     """Stream the device log and return every spell of low charge: start, depth and recovery.
 
@@ -172,6 +190,16 @@ SELECT device_id, sample_second, data_type, data_value, n_baseline, baseline_mea
 FROM finite JOIN baselines USING (device_id, data_type, day)
 WHERE abs(CAST(data_value AS DOUBLE) - baseline_mean) > 4 * baseline_sd"""
 
+DEVICE_CLOCK_ERRORS_SQL = _CURRENT_SQL + """, delays AS (
+  SELECT device_id, epoch_us(received_at) // 86400000000 AS day,
+    TRY_CAST((epoch_us(received_at) // 1000000)::HUGEINT - sample_second AS BIGINT) AS delay
+  FROM seconds
+), daily AS (
+  SELECT device_id, day, min(delay) AS lag_seconds FROM delays WHERE delay IS NOT NULL GROUP BY ALL
+)
+SELECT *, TRY_CAST(lag_seconds::HUGEINT - lag(lag_seconds) OVER (PARTITION BY device_id ORDER BY day) AS BIGINT) AS change_seconds
+FROM daily"""
+
 LOW_CHARGE_ALERTS_SQL = _CURRENT_SQL + """, charge AS (
   SELECT device_id, sample_second AS s, data_value AS v FROM readings WHERE data_type = 5 AND NOT isnan(data_value)
 ), runs AS (
