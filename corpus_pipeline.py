@@ -53,7 +53,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table of ``folder``."""
+    """Apply all stages to the ``documents`` table of ``folder``.
+
+    Returns the pieces of the packed sequences. Null and empty texts count as copies of each other,
+    so at most one of them is left, and it becomes a lone end token. Of repeated rows one stays. An
+    empty table gives no sequences. Every stage but the last keeps all columns of the documents.
+    """
     docs = documents(spark, folder)
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, folder), name.replace(" ", "_"))

@@ -31,7 +31,7 @@ def stream_table(
     reader = spark.readStream.format(fmt).schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    else:
+    elif "maxfilespertrigger" not in {k.lower() for k in options or {}}:  # a source takes one of both limits
         reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
