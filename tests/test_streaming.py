@@ -1,6 +1,7 @@
 """Streaming jobs: the result does not depend on batching and survives a restart."""
 
 import tempfile
+import time
 
 import pytest
 
@@ -123,3 +124,15 @@ def test_many_micro_batches_on_odd_rows(spark, name):
     for t in extra:
         copy_table(odd, t, folder)
     assert_same_bag(spark_rows(job(spark, folder, max_files=2)), duck_rows(duck(odd), sql), name)
+
+
+def test_echoes_of_one_very_frequent_line(spark, tmp_path):
+    # Made-up lines: one value 40,000 times within four seconds, so that comparing all pairs would take minutes.
+    rows = spark.range(40_000).selectExpr(
+        "id seq", "timestamp_micros(1740787201000000 + id * 90) arrived_at", "if(id % 2 = 0, 9999, 9998) channel", "'beta' value"
+    )
+    rows.coalesce(1).write.parquet(str(tmp_path / "feed_lines.parquet"))
+    began = time.monotonic()
+    found = S.feed_echoes(spark, str(tmp_path), out=str(tmp_path / "out"))
+    assert found.where("echo_seq = seq + 1").count() == found.count() == 20_000
+    assert time.monotonic() - began < 45

@@ -227,6 +227,10 @@ ECHOES = [
 ]
 
 
+#: Seconds within which a line of the second feed echoes one of the main feed.
+ECHO_WAIT = 4
+
+
 def feed_echoes(
     spark: SparkSession, folder: str, max_files: int | None = None, out: str | None = None, max_late: str = "2 days"
 ) -> DataFrame:
@@ -244,10 +248,10 @@ def feed_echoes(
         return matches.groupBy("seq", "value", "arrived_at").agg(echo).select("seq", "value", "arrived_at", "echo.*")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(first(batch), folder_of_matches, batch_id)
+        write_batch(first(C.first_followers(batch, ECHO_WAIT)), folder_of_matches, batch_id)
 
-    matches = C.stream_first_matches(*lines, "4 seconds", max_late)
-    run_to_end(start(matches, handle, f"{out}/checkpoint", "append", available_now=True))
+    reached = C.stream_lines_in_reach(*lines, ECHO_WAIT, max_late)
+    run_to_end(start(reached, handle, f"{out}/checkpoint", "update", available_now=True))
     return first(read_batches(spark, f"{out}/result", _schema(ECHOES))).select([name for name, _ in ECHOES])
 
 

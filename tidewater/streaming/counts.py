@@ -8,7 +8,7 @@ streams; without it nothing is dropped and every window's state is kept.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import jvm_split
@@ -90,16 +90,37 @@ def stream_enrich_counts(
     return joined.select("window_start", F.col("_dk").alias(dim_key), *attributes, "n")
 
 
-def stream_first_matches(left: DataFrame, right: DataFrame, max_wait: str, max_late: str) -> DataFrame:
-    """Rows of ``left`` with every row of ``right`` that has their ``value`` and follows within ``max_wait``.
+def stream_lines_in_reach(left: DataFrame, right: DataFrame, max_wait: int, max_late: str) -> DataFrame:
+    """Rows of both streams that have one ``value``, listed where a row of ``right`` may follow one of ``left``.
 
-    Both streams have ``seq``, ``value`` and ``arrived_at``; the matching row's are ``echo_seq`` and
-    ``echo_arrived_at``. A row is remembered until none that comes at most ``max_late`` behind
-    the newest one can match it, so the state holds no more than that span of both streams.
+    Both streams have ``seq``, ``value`` and ``arrived_at``. There is one row per value and interval, with its
+    ``lines``; every line of ``left`` is in one interval, which also holds all lines that follow it within
+    ``max_wait`` seconds. An interval is given again, with all its lines, when further ones come. It is
+    forgotten once only lines more than ``max_late`` behind the newest one could join it.
     """
-    left = left.select("seq", "value", "arrived_at").withWatermark("arrived_at", max_late)
-    right = right.select(
-        F.col("seq").alias("echo_seq"), F.col("value").alias("echo_value"), F.col("arrived_at").alias("echo_arrived_at")
-    ).withWatermark("echo_arrived_at", max_late)
-    follows = F.expr(f"echo_arrived_at >= arrived_at and echo_arrived_at <= arrived_at + interval {max_wait}")
-    return left.join(right, (F.col("value") == F.col("echo_value")) & follows).drop("echo_value")
+    lines = left.select("seq", "value", "arrived_at", F.lit(False).alias("follows")).unionByName(
+        right.select("seq", "value", "arrived_at", F.lit(True).alias("follows"))
+    )
+    # Intervals overlap by the wait, so only the lines that arrive in an overlap are held twice.
+    step = 4 * max_wait
+    reach = F.window("arrived_at", f"{step + max_wait} seconds", f"{step} seconds")
+    lines = lines.where("value is not null").withWatermark("arrived_at", max_late).withColumn("reach", reach)
+    lines = lines.where(F.col("follows") | (F.col("arrived_at") < F.col("reach.start") + F.expr(f"interval {step} seconds")))
+    return lines.groupBy("reach", "value").agg(F.collect_list(F.struct("arrived_at", "follows", "seq")).alias("lines"))
+
+
+def first_followers(reached: DataFrame, max_wait: int) -> DataFrame:
+    """The first follower of each line given by :func:`stream_lines_in_reach`: ``echo_seq``, ``echo_arrived_at``.
+
+    Lines are read once from the latest to the earliest, so the work grows with their number and
+    not with that of their pairs.
+    """
+    lines = reached.select("reach", "value", F.inline("lines"))
+    backwards = Window.partitionBy("reach", "value").orderBy(F.desc("arrived_at"), F.desc("follows"), F.desc("seq"))
+    follower = F.when(F.col("follows"), F.struct("arrived_at", "seq"))
+    nearest = F.last(follower, ignorenulls=True).over(backwards.rowsBetween(Window.unboundedPreceding, 0))
+    found = lines.withColumn("echo", nearest).where(~F.col("follows"))
+    found = found.where(F.col("echo.arrived_at") <= F.col("arrived_at") + F.expr(f"interval {max_wait} seconds"))
+    return found.select(
+        "seq", "value", "arrived_at", F.col("echo.seq").alias("echo_seq"), F.col("echo.arrived_at").alias("echo_arrived_at")
+    )
