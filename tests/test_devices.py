@@ -62,6 +62,14 @@ def test_one_busy_key_is_ordered_bucket_by_bucket(spark):
     assert len(windows) == 4 and sum("_bucket" in line.split("], [")[-2] for line in windows) == 2
 
 
+def test_the_log_is_decoded_once(spark, folder):
+    write_log(spark, folder, [("a", 0, "voltage_b", 1.0), ("a", 0, "current_b", 1.0), ("a", 3600, "soc", 5.0)])
+    energy = D.device_daily_energy(spark, folder)
+    # Later steps read the decoded samples, not the log again.
+    assert not [f for f in energy.inputFiles() if "device_log" in f]
+    assert [tuple(r) for r in energy.collect()] == [("a", 0, 3600, 1.0, 0.0)]
+
+
 def alerts(frame):
     return sorted(tuple(r) for r in frame.collect())
 

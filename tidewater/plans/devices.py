@@ -15,6 +15,7 @@ from tidewater.operators.aggregates import pivot_readings
 from tidewater.operators.timelines import carry_forward, floor_divide, with_next
 from tidewater.plans.telemetry import _records_sql, device_log, latest_readings, valid_records, whole_seconds
 from tidewater.session import run_folder
+from tidewater.sources.sinks import write_table
 from tidewater.sources.streams import stream_table
 from tidewater.sources.tables import read_table, table_path
 from tidewater.streaming.alerts import read_low_charge, stream_low_charge
@@ -25,13 +26,19 @@ DAY = 86_400
 
 
 def _states(spark: SparkSession, folder: str, bucket_seconds: int) -> tuple[DataFrame, list[str]]:
-    """Value bits of every reading type at every second with a sample, and the types' columns."""
+    """Value bits of every reading type at every second with a sample, and the types' columns.
+
+    The samples are written once, since carrying values forward reads them several times.
+    """
     types = read_table(spark, folder, "reading_types").orderBy("data_type").collect()  # a small lookup: one row per column
     codes = {int(r["data_type"]): r["column_name"] for r in types}
     records = valid_records(device_log(spark, folder)).where(F.col("data_type").isin(list(codes)))
     latest = latest_readings(records.withColumn("sample_time", whole_seconds("sample_time")))
     names = list(codes.values())
     wide = pivot_readings(latest, codes, value="value_bits").withColumnRenamed("sample_time", "sample_second")
+    path = run_folder(spark, "device_samples")
+    write_table(wide, path)
+    wide = spark.read.schema(wide.schema).parquet(path)
     return carry_forward(wide, ["device_id"], "sample_second", names, bucket_seconds), names
 
 
