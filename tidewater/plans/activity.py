@@ -226,31 +226,44 @@ def viewer_retention(spark: SparkSession, folder: str) -> DataFrame:
     return sized.select(name.alias("first_month"), "months_later", "n_active", "n_users", (F.col("n_active") / F.col("n_users")).alias("share"))
 
 
+#: Tasks over which the pairs of one user's videos are dealt.
+PAIR_PARTS = 8
+
+
 def related_videos(spark: SparkSession, folder: str, k: int = 10, min_common: int = 2) -> DataFrame:
     """For each video the ``k`` others whose raters overlap most with its own.
 
     Similarity is the number of users who rated both videos over the number who rated either.
     Videos are paired user by user, so a popular video's raters are spread over all tasks, and
-    its pairs are counted before they are brought together. A user with very many ratings gives the
-    square of them in pairs; their rows are split by the adaptive join.
+    its pairs are counted before they are brought together. Pairs hold numbers in place of ids, and
+    those of one user are dealt over several tasks, which keeps the counts that a task holds few.
     """
     known = read_table(spark, folder, "videos").select("video_id")
     rated = ratings(spark, folder).select("video_id", "user_id").where("user_id is not null").distinct()
     rated = rated.join(known, "video_id", "left_semi")
     raters = rated.groupBy("video_id").agg(F.count("*").alias("raters")).where(F.col("raters") >= min_common)
-    rated = rated.join(raters, "video_id").select("user_id", F.struct("video_id", "raters").alias("video"))
-    other = rated.select("user_id", F.col("video").alias("related"))
-    pairs = rated.join(other, "user_id").where("video.video_id < related.video_id")
+    # Numbers rise with the ids, so they also decide ties.
+    path = run_folder(spark, "rated_videos")
+    write_table(raters.orderBy("video_id").withColumn("number", F.monotonically_increasing_id()), path)
+    videos = spark.read.schema("video_id string, raters long, number long").parquet(path)
+    rated = rated.join(videos, "video_id").select("user_id", F.struct("number", "raters").alias("video"))
+    part = F.pmod(F.xxhash64("video.number"), F.lit(PAIR_PARTS)).cast("int")
+    other = rated.select("user_id", F.col("video").alias("related"), F.explode(F.sequence(F.lit(0), F.lit(PAIR_PARTS - 1))).alias("part"))
+    # A given number of tasks is not merged into one per core, each of which would count more pairs the more ratings there are.
+    tasks, key = int(spark.conf.get("spark.sql.shuffle.partitions")), ["user_id", "part"]
+    pairs = rated.withColumn("part", part).repartition(tasks, *key).join(other.repartition(tasks, *key), key).where("video.number < related.number")
     pairs = pairs.groupBy("video", "related").agg(F.count("*").alias("n_common")).where(F.col("n_common") >= min_common)
     both = pairs.select("n_common", F.explode(F.array(F.struct("video", "related"), F.struct(F.col("related").alias("video"), F.col("video").alias("related")))).alias("pair"))
     either = F.col("pair.video.raters") + F.col("pair.related.raters") - F.col("n_common")
     both = both.select(
-        F.col("pair.video.video_id").alias("video_id"), F.col("pair.related.video_id").alias("related_id"),
+        F.col("pair.video.number").alias("video"), F.col("pair.related.number").alias("related"),
         "n_common", (F.col("n_common") / either).alias("similarity"),
     )
-    order = Window.partitionBy("video_id").orderBy(F.desc("similarity"), F.desc("n_common"), "related_id")
+    order = Window.partitionBy("video").orderBy(F.desc("similarity"), F.desc("n_common"), "related")
     ranked = both.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-    return ranked.select("video_id", "rank", "related_id", "n_common", "similarity")
+    named = ranked.join(videos.select("video_id", F.col("number").alias("video")), "video")
+    named = named.join(videos.select(F.col("video_id").alias("related_id"), F.col("number").alias("related")), "related")
+    return named.select("video_id", "rank", "related_id", "n_common", "similarity")
 
 
 # ---------------------------------------------------------------- the results stated in SQL (DuckDB)
