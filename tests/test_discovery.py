@@ -96,3 +96,13 @@ def test_a_search_for_one_word_skips_most_of_the_index(spark, sf_dir, tmp_path):
     word = index.groupBy("word").count().where("count = 1").first()["word"]
     held = [g for g in groups if g.column(0).statistics.min <= word <= g.column(0).statistics.max]
     assert len(groups) > 8 and len(held) <= 2
+
+
+def test_counting_videos_per_word_does_not_move_the_entries(spark, tmp_path):
+    # Made-up entries: more than the planner would send to every task, of few words.
+    rows = spark.range(600_000).selectExpr("concat('w', id % 50) AS word", "sha2(string(id), 256) AS video_id")
+    rows.write.parquet(str(tmp_path / "entries"))
+    entries = spark.read.parquet(str(tmp_path / "entries"))
+    counted = W.with_word_counts(entries, str(tmp_path / "counts"))
+    assert "hashpartitioning" not in counted._jdf.queryExecution().executedPlan().toString()
+    assert counted.where("n_videos = 12000").count() == 600_000

@@ -165,6 +165,16 @@ def trending_videos(spark: SparkSession, folder: str, k: int = 10, hours: int =
 # ---------------------------------------------------------------- search
 
 
+def with_word_counts(entries: DataFrame, path: str) -> DataFrame:
+    """``entries`` with ``n_videos``, the number of rows of their word.
+
+    The counts are written to ``path`` first: with their size known, the entries stay where they are
+    unless there are too many words to send to every task.
+    """
+    counts = _written(entries.groupBy("word").agg(F.count("*").alias("n_videos")), path)
+    return entries.join(counts, "word")
+
+
 def catalog_search_index(spark: SparkSession, folder: str, out: str | None = None, row_group_bytes: int = 8 * 1024 * 1024) -> DataFrame:
     """Which videos a lower-case word finds, and whether by title, genre or cast.
 
@@ -185,7 +195,7 @@ def catalog_search_index(spark: SparkSession, folder: str, out: str | None = Non
     found = found.unionAll(videos.join(cast, "title").select("word", "video_id", F.lit("cast")))
     flags = [F.bool_or(F.col("kind") == kind).alias(f"in_{kind}") for kind in ("title", "genre", "cast")]
     entries = _written(found.groupBy("word", "video_id").agg(*flags), f"{out}/entries")
-    index = entries.join(entries.groupBy("word").agg(F.count("*").alias("n_videos")), "word")
+    index = with_word_counts(entries, f"{out}/counts")
     index = index.repartitionByRange("word", "video_id").sortWithinPartitions("word", "video_id")
     index.write.option("parquet.block.size", row_group_bytes).parquet(f"{out}/index")
     return spark.read.parquet(f"{out}/index")
