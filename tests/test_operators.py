@@ -163,6 +163,7 @@ def test_layout_keeps_rows(spark):
     assert bag(resize_partitions(df, 1, shuffle=False)) == bag(df)
     assert partition_profile(df).agg(F.sum("n")).collect()[0][0] == 200
     assert spread(df.coalesce(1), 4).rdd.getNumPartitions() == 4
+    assert spread(df.repartition(5), 4, per_split=3).rdd.getNumPartitions() == 15
 
 
 def test_scan_typed_renames_and_checks(spark):

@@ -32,11 +32,14 @@ def partition_profile(df: DataFrame) -> DataFrame:
     return counts.withColumn("share", F.col("n").cast("double") / total.cast("double"))
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+def spread(df: DataFrame, min_partitions: int | None = None, per_split: int = 1) -> DataFrame:
     """Round-robin rows over at least ``min_partitions`` partitions (default: the
     default parallelism) when the input arrives in fewer, as a few large unsplittable
     files do; costly per-row work after it then uses every core. An input that is
     already split that finely is returned unchanged, so large tables pay no shuffle.
+    With ``per_split`` every partition of the input becomes that many, which bounds what
+    a task after it holds however large the input is.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df if df.rdd.getNumPartitions() >= target else df.repartition(target)
+    splits = df.rdd.getNumPartitions()
+    target = max(min_partitions or df.sparkSession.sparkContext.defaultParallelism, per_split * splits)
+    return df if splits >= target else df.repartition(target)

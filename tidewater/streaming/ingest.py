@@ -28,6 +28,9 @@ from tidewater.sources.keyed_batches import BATCH_COLUMN, WRITER, open_table, re
 from tidewater.sources.sinks import latest_per_key
 from tidewater.streaming.runner import DEFAULT_TRIGGER, split_writer, start
 
+#: Tasks that share the records of one file split.
+SPLIT_TASKS = 8
+
 # Raw queue records as delivered.
 DEVICE_LOG_SCHEMA = StructType(
     [
@@ -113,7 +116,8 @@ def ingest_telemetry(
     raw = stream.select("seq", "received_at", "value")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_envelopes(spread(batch), "value", strict_compat).persist(StorageLevel.MEMORY_AND_DISK)
+        # A file split unfolds to millions of readings, nearly all with keys of their own: too many to group in one task.
+        parsed = parse_envelopes(spread(batch, per_split=SPLIT_TASKS), "value", strict_compat).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             decoded = decode_packets(parsed.where(F.col("error").isNull()), "packet", keep_bits=True)
             write_batch(latest_readings(decoded).select(*STORED_READINGS.fieldNames()), readings_folder, batch_id)
