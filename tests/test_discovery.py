@@ -2,7 +2,9 @@
 
 import os
 from collections import defaultdict
+from types import SimpleNamespace
 
+import numpy as np
 import pyarrow.parquet as pq
 
 from tidewater.plans import discovery as W
@@ -83,6 +85,33 @@ def test_recommendations_follow_tastes(spark, tmp_path):
     assert all(int(r.user_id[1:]) % 2 == int(r.video_id[1:]) % 2 for r in best)
 
 
+def test_best_unseen_items_are_found_without_scoring_every_item(spark, tmp_path):
+    # Made-up factors, most of them short; the last user has seen nearly all items, and the one before has no taste.
+    rng = np.random.default_rng(5)
+    users, items = rng.normal(size=(40, 4)).astype("float32"), rng.normal(size=(3000, 4)).astype("float32")
+    items, users[38] = items * rng.uniform(size=(3000, 1)).astype("float32") ** 4, 0
+    seen = {(u, int(i)) for u in range(39) for i in rng.integers(0, 3000, size=u)} | {(39, i) for i in range(2995)}
+
+    def factors(rows):
+        return spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(rows)], "id int, features array<float>")
+
+    def found(some, path):
+        model = SimpleNamespace(userFactors=factors(users).where(some), itemFactors=factors(items))
+        lists = defaultdict(list)
+        for r in W.unseen_best(model, spark.createDataFrame(sorted(seen), "user int, item int"), 10, str(path), shell=50).orderBy("user", "rank").collect():
+            lists[r.user].append(r.item)
+        return lists
+
+    lists = found("true", tmp_path / "all")
+    for user, scores in enumerate(users @ items.T):
+        left = [i for i in np.argsort(-scores, kind="stable").tolist() if (user, i) not in seen]
+        assert len(lists[user]) == len(set(lists[user])) == min(10, len(left)) and set(lists[user]) <= set(left)
+        assert user == 38 or lists[user] == left[:10]
+    few = found("id < 38", tmp_path / "few")
+    assert few == {user: best for user, best in lists.items() if user < 38}
+    assert len(list((tmp_path / "all" / "scores").iterdir())) == 4 and len(list((tmp_path / "few" / "scores").iterdir())) < 4
+
+
 def test_no_ratings_give_no_recommendations(spark, sf_dir, tmp_path):
     spark.read.parquet(f"{sf_dir}/ratings_by_video.parquet").limit(0).write.parquet(str(tmp_path / "ratings_by_video.parquet"))
     spark.read.parquet(f"{sf_dir}/videos.parquet").write.parquet(str(tmp_path / "videos.parquet"))

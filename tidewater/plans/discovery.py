@@ -6,7 +6,10 @@ Tables: ``videos``, ``videos_by_actor``, ``ratings_by_video`` and ``click_feed``
 from __future__ import annotations
 
 import logging
+import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -76,21 +79,72 @@ def held_back_error(rated: DataFrame) -> DataFrame:
     )
 
 
-def unseen_best(model: ALSModel, seen: DataFrame, k: int) -> DataFrame:
+def _best_scores(users: pa.Table, items: pa.Table) -> pa.Table:
+    """For each user the ``need`` highest scores among ``items``, as far as they are above the user's ``floor``."""
+
+    def factors(table: pa.Table) -> np.ndarray:
+        return table["features"].combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1)
+
+    found = [(np.empty(0, "int32"), np.empty(0, "int32"), np.empty(0, "float32"))]
+    if users.num_rows and items.num_rows:
+        users = users.sort_by("need")
+        user, need, floor, item = (t[c].to_numpy() for t, c in ((users, "user"), (users, "need"), (users, "floor"), (items, "item")))
+        left, right, need = factors(users), factors(items).T, np.minimum(need, len(item))
+        for start in range(0, len(user), 256):
+            some = slice(start, start + 256)
+            scores, most = left[some] @ right, need[some][-1]
+            best = np.argpartition(scores, -most, axis=1)[:, -most:]
+            best = np.take_along_axis(best, np.argsort(-np.take_along_axis(scores, best, axis=1), axis=1), axis=1)
+            scores = np.take_along_axis(scores, best, axis=1)
+            row, rank = np.nonzero((np.arange(most) < need[some, None]) & (scores > floor[some, None]))
+            column = best[row, rank]
+            # Products of matrices are rounded by the shape of the blocks, so the final scores are added up in order.
+            found.append((user[some][row], item[column], sum(left[some][row].T * right[:, column])))
+    return pa.table(dict(zip(("user", "item", "rating"), map(np.concatenate, zip(*found)))))
+
+
+def _blocks(rows: DataFrame, key: str, size: int, name: str) -> tuple[DataFrame, int]:
+    """``rows`` with the number ``name`` of a block of about ``size`` rows, and how many blocks there are."""
+    n = max(1, math.ceil(rows.count() / size))
+    return rows.withColumn(name, F.pmod(F.xxhash64(key), F.lit(n)).cast("int")), n
+
+
+def unseen_best(model: ALSModel, seen: DataFrame, k: int, path: str, shell: int = 1 << 14) -> DataFrame:
     """The ``k`` best items of each user of ``model`` that ``seen`` (distinct ``user``, ``item``) does not hold.
 
-    A user who has seen n items has k unseen ones among the best k + n. Users are scored in
-    classes of similar n, so that a few busy ones do not lengthen everybody's list.
+    A user who has seen n items has k unseen ones among the best k + n. No score exceeds the product
+    of both factors' lengths, so items are scored from the longest factors down, in shells that grow
+    fourfold from about ``shell`` items, and a user is done once no further item can be among the best.
+    Intermediate tables are written to ``path``.
     """
-    users = model.userFactors.select(F.col("id").alias("user"))
-    counts = users.join(seen.groupBy("user").agg(F.count("*").alias("n")), "user", "left").fillna(0, ["n"])
-    most, low, high, found = counts.agg(F.max("n")).first()[0], -1, 16, None
-    while low < most:
-        some = counts.where((F.col("n") > low) & (F.col("n") <= high)).select("user")
-        best = model.recommendForUserSubset(some, k + high).select("user", F.inline("recommendations"))
-        found = best if found is None else found.unionAll(best)
-        low, high = high, 4 * high
-    order = Window.partitionBy("user").orderBy(F.desc("rating"), "item")
+    length = F.sqrt(F.aggregate("features", F.lit(0.0), lambda total, x: total + x.cast("double") * x)).alias("length")
+    counts = seen.groupBy("user").agg(F.count("*").alias("n"))
+    users = model.userFactors.select(F.col("id").alias("user"), "features", length).join(counts, "user", "left")
+    users = users.select("user", "features", "length", (F.coalesce("n", F.lit(0)) + k).alias("need"), F.lit(-math.inf).alias("floor"))
+    users = _written(users, f"{path}/users/shell=0")
+    items = _written(model.itemFactors.select(F.col("id").alias("item"), "features", length), f"{path}/items")
+    size, shares = items.count(), []
+    while shell < size:
+        shares, shell = [*shares, shell / size], 4 * shell
+    edges = items.approxQuantile("length", [1 - share for share in shares], shares[0] / 8) if shares else []
+    order, top, found = Window.partitionBy("user").orderBy(F.desc("rating"), "item"), math.inf, None
+    for step, edge in enumerate([*edges, -1.0], 1):
+        left, n_left = _blocks(users, "user", 1 << 13, "a")
+        right, n_right = _blocks(items.where((F.col("length") <= top) & (F.col("length") > edge)), "item", 1 << 15, "b")
+        left = left.withColumn("b", F.explode(F.sequence(F.lit(0), F.lit(n_right - 1))))
+        right = right.withColumn("a", F.explode(F.sequence(F.lit(0), F.lit(n_left - 1))))
+        pairs = left.groupBy("a", "b").cogroup(right.groupBy("a", "b"))
+        scores = _written(pairs.applyInArrow(_best_scores, "user int, item int, rating float"), f"{path}/scores/shell={step}")
+        found, top = scores if found is None else found.unionAll(scores), edge
+        if edge < 0:
+            break
+        ranked = found.join(users.select("user", "need"), "user").withColumn("rank", F.row_number().over(order))
+        floors = ranked.where("rank = need").select("user", F.col("rating").cast("double").alias("floor"))
+        users = users.drop("floor").join(floors, "user", "left").fillna(-math.inf, ["floor"])
+        # A little more than the product, as scores are rounded.
+        users = _written(users.where(F.col("length") * edge * (1 + 1e-5) > F.col("floor")), f"{path}/users/shell={step}")
+        if users.isEmpty():
+            break
     unseen = found.join(seen, ["user", "item"], "left_anti").withColumn("rank", F.row_number().over(order))
     return unseen.where(F.col("rank") <= k)
 
@@ -116,7 +170,7 @@ def video_recommendations(spark: SparkSession, folder: str, k: int = 10, out: st
     error = _written(held_back_error(rated), f"{out}/error").first()
     log.info("error on %d held-back ratings: %s, of the mean: %s", error["n_ratings"], error["model_error"], error["mean_error"])
     model, mean = taste_model(rated)
-    best = unseen_best(model, rows.select("user", "item").distinct(), k)
+    best = unseen_best(model, rows.select("user", "item").distinct(), k, f"{out}/best")
     best = best.join(users, "user").join(items, "item")
     return best.select("user_id", "rank", "video_id", (F.col("rating").cast("double") + mean).alias("predicted_rating"))
 
