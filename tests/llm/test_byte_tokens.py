@@ -6,7 +6,7 @@ import pyarrow as pa
 import tiktoken
 
 from tests.llm.rows import ODD_TEXTS, docs
-from tidewater.llm.byte_tokens import SPLIT, byte_characters, byte_tokenizer, decode_documents, encode_documents, encode_texts, read_ranks, token_digests
+from tidewater.llm.byte_tokens import SPLIT, SpacedWords, byte_characters, byte_tokenizer, decode_documents, encode_documents, encode_texts, read_ranks, token_digests
 
 
 def ranks(spark):
@@ -59,3 +59,16 @@ def test_digests_of_the_whole_table(spark, small_dir):
         ids = encoding.encode_ordinary(rows[r.doc_id])
         sha = hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest()
         assert (r.n_tokens, r.ids_sha256, r.decoded_sha256) == (len(ids), sha, hashlib.sha256(rows[r.doc_id].encode()).hexdigest())
+
+
+def test_each_word_is_tokenised_once(spark):
+    # Made-up words; some follow white space other than a space, where they are split differently.
+    texts = [*WIDE, *ODD_TEXTS, "one\n two \nthree\t four", "end\n  x y  z", *(f"start word{i % 40} word{i}\nword{i % 7} end" for i in range(700))]
+    table = ranks(spark)
+    words = SpacedWords(byte_tokenizer(table))
+    expected = [plain(table).encode_ordinary(text or "") for text in texts]
+    for again in range(2):
+        tokenised = words.ids
+        ids, counts = encode_texts(words.tokenizer, pa.array(texts), words)
+        assert [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])] == expected
+        assert (words.ids is tokenised) == bool(again)

@@ -11,6 +11,7 @@ import base64
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 _WIDE = re.compile(r"\s (?:\s|\Z)")
 #: Bytes of text tokenised together.
 BLOCK_BYTES = 3_000_000
+#: Distinct words whose ids are remembered, eight ids each on average. Beyond that the memory starts afresh.
+REMEMBERED = 600_000
 
 
 def byte_characters() -> list[str]:
@@ -58,41 +61,96 @@ def byte_tokenizer(ranks: dict[bytes, int]) -> Tokenizer:
     return tokenizer
 
 
-def encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+class SpacedWords(dict):
+    """Numbers words in the order in which they are first looked up, and holds their ids.
+
+    The ids are those of the word with a space before it. Each distinct word is tokenised once.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.tokenizer = tokenizer
+        vocabulary = tokenizer.get_vocab()
+        self.sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)  # bytes of each token
+        self.sizes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self.forget()
+
+    def __missing__(self, word: str) -> int:
+        self.new.append(word)
+        self[word] = len(self)
+        return len(self) - 1
+
+    def forget(self) -> None:
+        self.clear()
+        self.new: list[str] = []
+        self.ids, self.ends = np.zeros(0, np.int32), np.zeros(0, np.int64)
+
+    def learn(self) -> None:
+        """Tokenise the words met for the first time, many in one text."""
+        new, self.new = self.new, []
+        if not new:
+            return
+        # White space behind a space changes how both are split: such words stand alone.
+        alone = [i for i, word in enumerate(new) if not word or word[0].isspace()]
+        cuts = sorted({*range(0, len(new), 256), len(new), *alone, *(i + 1 for i in alone)})
+        texts = [" " + " ".join(new[a:b]) for a, b in zip(cuts, cuts[1:])]
+        ids = np.concatenate([np.array(e.ids, np.int32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+        last = np.cumsum(pc.binary_length(pa.array(new, pa.large_string())).to_numpy() + 1)
+        ends = np.searchsorted(np.cumsum(self.sizes[ids]), last) + 1
+        self.ends = np.concatenate((self.ends, ends + len(self.ids)))
+        self.ids = np.concatenate((self.ids, ids))
+
+
+@lru_cache(1)
+def _spaced_words(ranks: tuple[tuple[bytes, int], ...]) -> SpacedWords:
+    """The :class:`SpacedWords` of some ranks, which a worker process keeps for its next tasks."""
+    return SpacedWords(byte_tokenizer(dict(ranks)))
+
+
+def encode_texts(tokenizer: Tokenizer, texts: pa.Array, words: SpacedWords | None = None) -> tuple[np.ndarray, np.ndarray]:
     """All ids in order, and the number of ids of each text (null: none).
 
     A text is cut before its spaces and each distinct part tokenised once: the split pattern
     never looks across a space between two other characters. Texts with wider white space,
-    where it does, are tokenised whole.
+    where it does, are tokenised whole. ``words`` remembers parts from one call to the next.
     """
+    words = SpacedWords(tokenizer) if words is None else words
     whole = texts.cast(pa.large_string()).fill_null("")
-    wide = [bool(_WIDE.search(t)) for t in whole.to_pylist()]
+    listed = whole.to_pylist()
+    wide = [bool(_WIDE.search(t)) for t in listed]
     pieces = pc.split_pattern(pc.if_else(pa.array(wide, pa.bool_()), "", whole), " ")
-    words = pieces.flatten().dictionary_encode()
+    parts = pieces.flatten().dictionary_encode()
     edges = pieces.offsets.to_numpy() - pieces.offsets[0].as_py()
-    codes, distinct = words.indices.to_numpy().astype(np.int64), words.dictionary.to_pylist()
-    firsts = [t if w else distinct[c] for t, w, c in zip(whole.to_pylist(), wide, codes[edges[:-1]])]
-    codes[edges[:-1]] = len(distinct) + np.arange(len(firsts))  # no space before these
-    found = [e.ids for e in tokenizer.encode_batch_fast([f" {w}" for w in distinct] + firsts, add_special_tokens=False)]
-    counts = np.array([len(x) for x in found], np.int64)
-    ids = np.fromiter((i for x in found for i in x), np.int32, int(counts.sum()))
+    codes, distinct = parts.indices.to_numpy(), parts.dictionary.to_pylist()
+    firsts = [t if w else distinct[c] for t, w, c in zip(listed, wide, codes[edges[:-1]])]
+    codes = np.fromiter(map(words.__getitem__, distinct), np.int64, len(distinct))[codes]
+    words.learn()
+    codes[edges[:-1]] = len(words) + np.arange(len(firsts))  # no space before these
+    found = [e.ids for e in tokenizer.encode_batch_fast(firsts, add_special_tokens=False)]
+    ids = np.concatenate((words.ids, np.fromiter((i for x in found for i in x), np.int32)))
+    ends = np.concatenate((words.ends, len(words.ids) + np.cumsum([len(x) for x in found], dtype=np.int64)))
+    if max(len(words), len(words.ids) // 8) > REMEMBERED:
+        words.forget()
+    counts = np.diff(ends, prepend=0)
     lengths = counts[codes]
     before = np.concatenate(([0], np.cumsum(lengths)))
-    return ids[ragged((np.cumsum(counts) - counts)[codes], lengths)], np.diff(before[edges])
+    return ids[ragged((ends - counts)[codes], lengths)], np.diff(before[edges])
 
 
-def _token_bytes(ranks: dict[bytes, int]) -> list[bytes]:
+def _token_bytes(ranks: dict[bytes, int]) -> pa.Array:
     table = [b""] * (max(ranks.values()) + 1)
     for token, rank in ranks.items():
         table[rank] = token
-    return table
+    return pa.array(table, pa.binary())
 
 
-def decode_ids(table: list[bytes], lists: pa.ListArray) -> pa.Array:
+def decode_ids(table: pa.Array, lists: pa.ListArray) -> pa.Array:
     """The bytes of each list of ids, by the table of token bytes (null: none)."""
     ids = lists.fill_null([]) if lists.null_count else lists
-    found, edges = list(map(table.__getitem__, ids.flatten().to_numpy().tolist())), np.cumsum(pc.list_value_length(ids).to_numpy()).tolist()
-    return pa.array([b"".join(found[a:b]) for a, b in zip([0, *edges], edges)], pa.binary())
+    found = table.take(ids.flatten())  # the bytes of all tokens lie one behind the other
+    edges = np.concatenate(([0], np.cumsum(pc.list_value_length(ids).to_numpy())))
+    offsets = np.frombuffer(found.buffers()[1], np.int32)[found.offset + edges] if len(found) else np.zeros(len(edges), np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(offsets), found.buffers()[2]])
 
 
 def encode_documents(docs: DataFrame, ranks: dict[bytes, int], check: bool = False) -> DataFrame:
@@ -106,14 +164,14 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], check: bool = Fal
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core
-        tokenizer, table = byte_tokenizer(shared.value), _token_bytes(shared.value)
-        begun = np.array([sum(b & 0xC0 != 0x80 for b in t) for t in table])
-        inside = np.array([t[:1] >= b"\x80" and t[:1] < b"\xc0" for t in table])
+        words, table = _spaced_words(tuple(shared.value.items())), _token_bytes(shared.value)
+        begun = np.array([sum(b & 0xC0 != 0x80 for b in t) for t in table.to_pylist()])
+        inside = np.array([t[:1] >= b"\x80" and t[:1] < b"\xc0" for t in table.to_pylist()])
         for batch in batches:
             rows = max(1, len(batch) * BLOCK_BYTES // max(1, batch.nbytes))
             for at in range(0, len(batch), rows):
                 block = batch.slice(at, rows)
-                ids, counts = encode_texts(tokenizer, block["text"])
+                ids, counts = encode_texts(words.tokenizer, block["text"], words)
                 edges = np.concatenate(([0], np.cumsum(counts)))
                 before = np.concatenate(([0], np.cumsum(begun[ids])))
                 offsets = before[:-1] - np.repeat(before[edges[:-1]], counts) - inside[ids]
