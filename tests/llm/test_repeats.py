@@ -2,9 +2,10 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from tests.llm.rows import ODD_TEXTS, docs
-from tidewater.llm.repeats import cut_repeats, equal_windows, repeated_passages, without_repeats
+from tidewater.llm.repeats import _Chunk, cut_repeats, equal_windows, repeated_passages, without_repeats
 
 
 def plain(texts):
@@ -80,3 +81,18 @@ def test_texts_are_cut_in_place_and_odd_rows_pass(spark):
     assert cut_repeats(docs(spark, [])).count() == 0
     loose = spark.createDataFrame([(None, copy), (None, copy), (3, copy), (3, copy)], "doc_id long, text string")
     assert sorted(r.n_removed for r in cut_repeats(loose).collect()) == [0, 0, 120, 120]
+
+
+def test_only_passages_around_one_anchor_are_compared_within_a_chunk(monkeypatch):
+    # Made-up texts: a passage that two documents share, between random letters.
+    rng = random.Random(3)
+    noise = ["".join(rng.choices("abcdefghij ", k=5000)) for _ in range(4)]
+    texts = [noise[0], noise[1] + noise[3][:200], noise[3][:200] + noise[2]]
+    chunk = _Chunk(pa.table({"doc_id": pa.array([1, 2, 3], pa.int64()), "text": pa.array([t.encode() for t in texts], pa.binary())}))
+    compared, stretches = [], chunk.stretches
+    monkeypatch.setattr(chunk, "stretches", lambda which: compared.extend(np.arange(len(chunk.starts))[which]) or stretches(which))
+    first, heads = chunk.merged()
+    later = np.flatnonzero(first != np.arange(len(first)))
+    assert len(later) and set(chunk.doc[later]) == {2} and set(chunk.doc[first[later]]) == {1}
+    assert len(heads) + len(later) == len(first)
+    assert len(set(compared)) < len(first) / 10

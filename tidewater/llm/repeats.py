@@ -31,6 +31,8 @@ WIDTH = SPAN + WINDOWS - 1
 CHUNK_BYTES = 2_000_000
 #: Stretches of text sorted together, which bounds the memory of a task.
 SORTED = 16_384
+#: Window starts handled at once in the search for anchors: few enough for a processor's cache.
+_BLOCK = 1 << 14
 _LAST = np.iinfo(np.int64).max
 _ODD = np.random.default_rng(5).integers(0, 1 << 62, 16).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -54,7 +56,8 @@ def _mixed(columns: list[np.ndarray]) -> np.ndarray:
     """A 64-bit hash of each row of unsigned 64-bit columns."""
     found = np.zeros(len(columns[0]), np.uint64)
     for column, odd in zip(columns, _ODD):
-        found = (found ^ column) * odd
+        found ^= column
+        found *= odd
         found ^= found >> np.uint64(29)
     return found
 
@@ -62,12 +65,13 @@ def _mixed(columns: list[np.ndarray]) -> np.ndarray:
 def _anchors(data: np.ndarray) -> np.ndarray:
     """For each window start, the offset of the anchor that its ``SPAN`` bytes name."""
     found = [np.zeros(0, np.int64)]
-    for at in range(0, len(data) - SPAN + 1, 1 << 19):
-        block = data[at : at + (1 << 19) + SPAN - 1]
+    for at in range(0, len(data) - SPAN + 1, _BLOCK):
+        block = data[at : at + _BLOCK + SPAN - 1]
         words = np.ndarray(len(block) - 7, "<u8", np.ascontiguousarray(block), strides=(1,)).astype(np.uint64)
         n = len(block) - ANCHOR + 1
         low = _mixed([words[:n], words[8 : n + 8], words[12 : n + 12]])
-        low = low >> np.uint64(20) << np.uint64(20) | np.arange(n, dtype=np.uint64)
+        low &= ~np.uint64((1 << 20) - 1)
+        low |= np.arange(n, dtype=np.uint64)
         for step in (1, 2, 4, 8, WINDOWS - 16):
             low = np.minimum(low[:-step], low[step:])
         found.append((low & np.uint64((1 << 20) - 1)).astype(np.int64) + at)
@@ -100,6 +104,7 @@ class _Chunk:
         self.anchor = _mixed([words[at], words[at + 8], words[at + 12]])
         self.inside = (at - self.starts).astype(np.uint8)
         self.padded = padded
+        self.by_anchor = np.argsort(self.anchor, kind="stable")  # and by document, as the stretches are
 
     def stretches(self, which: np.ndarray) -> np.ndarray:
         """Bytes of some stretches, one row each, filled up with zeros."""
@@ -108,18 +113,23 @@ class _Chunk:
 
     def merged(self) -> tuple[np.ndarray, np.ndarray]:
         """For each stretch, the equal one with the smallest doc_id; and all those."""
-        if not len(self.starts):
-            return self.starts, self.starts
-        group = np.concatenate([_hashed(self.stretches(slice(i, i + 50_000)), self.counts[i : i + 50_000]) for i in range(0, len(self.starts), 50_000)])
-        order = np.lexsort((self.doc, group))  # documents are in order of doc_id
-        new = np.concatenate(([True], group[order][1:] != group[order][:-1]))
+        first = np.arange(len(self.starts))
+        # Equal stretches have the same anchor, so those with one of their own are left out.
+        anchor = self.anchor[self.by_anchor]
+        same = np.concatenate(([False], anchor[1:] == anchor[:-1], [False]))
+        some = np.sort(self.by_anchor[(same[1:] | same[:-1])[: len(first)]])
+        if not len(some):
+            return first, first
+        group = np.concatenate([_hashed(self.stretches(x), self.counts[x]) for x in np.split(some, range(50_000, len(some), 50_000))])
+        by_group = np.argsort(group, kind="stable")  # documents are in order of doc_id
+        order, group = some[by_group], group[by_group]
+        new = np.concatenate(([True], group[1:] != group[:-1]))
         for i in range(0, len(order) - 1, 50_000):  # equal hashes must hold equal bytes
             a, b = order[i : i + 50_000], order[i + 1 : i + 50_001]
             same = np.flatnonzero(~new[i + 1 : i + 1 + len(b)])
             new[i + 1 + same] = (self.stretches(a[: len(b)][same]) != self.stretches(b[same])).any(1)
-        first = np.empty_like(order)
         first[order] = order[np.flatnonzero(new)][np.cumsum(new) - 1]
-        return first, np.sort(order[new])
+        return first, np.flatnonzero(first == np.arange(len(first)))
 
 
 def _hashed(rows: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -157,8 +167,7 @@ def _spark_schema(schema: dict[str, pa.DataType]) -> str:
 
 def _distinct_anchors(chunk: _Chunk) -> tuple[np.ndarray, np.ndarray]:
     """The chunk's anchors in order, and whether several of its documents hold each."""
-    order = np.lexsort((chunk.doc, chunk.anchor))
-    anchor, doc = chunk.anchor[order], chunk.doc[order]
+    anchor, doc = chunk.anchor[chunk.by_anchor], chunk.doc[chunk.by_anchor]
     first = np.flatnonzero(np.concatenate(([True], anchor[1:] != anchor[:-1]))[: len(anchor)])
     last = np.append(first[1:], len(anchor))[: len(first)] - 1
     return anchor[first], doc[first] != doc[last]
@@ -286,8 +295,9 @@ def _cut(table: pa.Table, hits: pa.Table, characters: bool) -> pa.Table:
     bits = bits[first]
     ids = chunk.doc_ids[chunk.doc]
     bits[ids > ids[first]] = (1 << 32) - 1  # a smaller doc_id of this chunk holds all of it
-    owner = np.repeat(np.arange(len(bits)), chunk.counts)
-    step = ragged(np.zeros(len(bits), np.int64), chunk.counts)
+    hit = np.flatnonzero(bits)
+    owner = np.repeat(hit, chunk.counts[hit])
+    step = ragged(np.zeros(len(hit), np.int64), chunk.counts[hit])
     found = (chunk.starts[owner] + step)[(bits[owner] >> step.astype(np.uint32) & 1).astype(bool)]
     change = np.zeros(len(chunk.data) + 1, np.int32)
     change[found] += 1
@@ -295,11 +305,15 @@ def _cut(table: pa.Table, hits: pa.Table, characters: bool) -> pa.Table:
     gone = np.cumsum(change)[:-1] > 0
     if characters:
         gone = _whole_characters(chunk.data, gone)
-    kept, removed, spans = [], [], []
-    for a, b in zip(chunk.offsets[:-1], chunk.offsets[1:]):
+    kept, spans = [], []
+    removed = np.diff(np.concatenate(([0], np.cumsum(gone)))[chunk.offsets])
+    for a, b, some in zip(chunk.offsets[:-1].tolist(), chunk.offsets[1:].tolist(), removed.tolist()):
+        if not some:
+            kept.append(chunk.data[a:b].tobytes())
+            spans.append([])
+            continue
         cut = gone[a:b]
         kept.append(chunk.data[a:b][~cut].tobytes())
-        removed.append(int(cut.sum()))
         edge = np.flatnonzero(np.diff(np.concatenate(([0], cut.view(np.int8), [0])))).tolist()
         spans.append([{"start": x, "end": y} for x, y in zip(edge[::2], edge[1::2])])
     pair = pa.struct([("start", pa.int64()), ("end", pa.int64())])
